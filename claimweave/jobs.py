@@ -15,7 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
-from claimweave.plans import attribution, claims, cohort, patient
+from claimweave.plans import (attribution, changes, claims, cohort, comorbidity, kpi, master,
+                              matching, patient, payer, quality)
 from claimweave.plans.workspace import Workspace
 from claimweave.session import output_dir
 from claimweave.sources import sinks
@@ -26,6 +27,40 @@ def _ws(spark: SparkSession, base: str) -> Workspace:
     return Workspace(spark, base)
 
 
+def _territory(ws: Workspace) -> DataFrame:
+    return master.zip_territory_assign(ws.t.providers, ws.t.zip_territory)
+
+
+def _matches(ws: Workspace) -> DataFrame:
+    return comorbidity.code_set_match(ws.base, ws.t.code_map, ws.p)
+
+
+def _diagnosed(ws: Workspace) -> DataFrame:
+    return comorbidity.diagnosed_patients(ws.study_events)
+
+
+def _matrix(ws: Workspace) -> DataFrame:
+    return comorbidity.condition_matrix(_matches(ws), _diagnosed(ws),
+                                        comorbidity.condition_list(ws.t.code_map))
+
+
+def _names(ws: Workspace) -> DataFrame:
+    return matching.normalize_names(ws.t.providers, ws.t.shipments)
+
+
+def _patient_level(ws: Workspace) -> DataFrame:
+    return payer.payer_patient_level(ws.unified, ws.cohort, ws.t.plans, ws.primary,
+                                     _territory(ws), ws.p)
+
+
+def _rollup(ws: Workspace) -> DataFrame:
+    return payer.payer_rollup(_patient_level(ws), ws.demographics, ws.primary, ws.unified, ws.p)
+
+
+def _lives(ws: Workspace) -> DataFrame:
+    return payer.total_lives(ws.unified, ws.t.plans, _territory(ws), ws.p)
+
+
 # -- flagship ---------------------------------------------------------------
 def run_primary_provider_attribution(spark: SparkSession, base: str, out_dir: str,
                                      params: StudyParams = DEFAULT_PARAMS) -> DataFrame:
@@ -254,3 +289,357 @@ def latest_site_of_care(spark, base):
 
 def quarterly_frequency(spark, base):
     return patient.quarterly_frequency(_ws(spark, base).events)
+
+
+# -- comorbidity ------------------------------------------------------------
+def code_set_match(spark, base):
+    return _matches(_ws(spark, base))
+
+
+def comorbidity_profile(spark, base):
+    return comorbidity.comorbidity_profile(_matches(_ws(spark, base)))
+
+
+def prevalence_by_band(spark, base):
+    ws = _ws(spark, base)
+    return comorbidity.prevalence_by_band(_matches(ws), _diagnosed(ws), ws.demographics)
+
+
+def age_at_onset(spark, base):
+    ws = _ws(spark, base)
+    return comorbidity.age_at_onset(_matches(ws), _diagnosed(ws), ws.demographics)
+
+
+def symptoms_by_age(spark, base):
+    ws = _ws(spark, base)
+    return comorbidity.symptoms_by_age(_matches(ws), _diagnosed(ws), ws.demographics)
+
+
+def recurrence_distribution(spark, base):
+    ws = _ws(spark, base)
+    return comorbidity.recurrence_distribution(_matches(ws), _diagnosed(ws))
+
+
+def condition_matrix(spark, base):
+    return _matrix(_ws(spark, base))
+
+
+def burden_distribution(spark, base):
+    return comorbidity.burden_distribution(_matrix(_ws(spark, base)))
+
+
+def co_occurrence(spark, base):
+    return comorbidity.co_occurrence(_matrix(_ws(spark, base)))
+
+
+def top_combinations(spark, base):
+    return comorbidity.top_combinations(_matrix(_ws(spark, base)))
+
+
+def patient_clusters(spark, base, k: int = 4):
+    ws = _ws(spark, base)
+    conds = comorbidity.condition_list(ws.t.code_map)
+    return comorbidity.kmeans_assign(spark, _matrix(ws), conds, k)
+
+
+def cluster_profiles(spark, base, k: int = 4):
+    ws = _ws(spark, base)
+    conds = comorbidity.condition_list(ws.t.code_map)
+    matrix = _matrix(ws)
+    assignment = comorbidity.kmeans_assign(spark, matrix, conds, k)
+    return comorbidity.cluster_profiles(assignment, matrix, conds)
+
+
+# -- payer ------------------------------------------------------------------
+def payer_canonicalize(spark, base):
+    return payer.payer_canonicalize(Tables(spark, base).plans)
+
+
+def payer_patient_level(spark, base):
+    return _patient_level(_ws(spark, base))
+
+
+def total_lives(spark, base):
+    return _lives(_ws(spark, base))
+
+
+def total_lives_approx(spark, base):
+    ws = _ws(spark, base)
+    return payer.total_lives(ws.unified, ws.t.plans, _territory(ws), ws.p, approximate=True)
+
+
+def new_patient_flags(spark, base):
+    ws = _ws(spark, base)
+    return payer.new_patient_flags(ws.study_events, ws.p)
+
+
+def fill_outcome_rates(spark, base):
+    ws = _ws(spark, base)
+    return payer.fill_outcome_rates(ws.t.pharmacy, ws.p)
+
+
+def payer_rollup(spark, base):
+    return _rollup(_ws(spark, base))
+
+
+def market_share_rank(spark, base):
+    ws = _ws(spark, base)
+    return payer.market_share_rank(_lives(ws), _rollup(ws))
+
+
+def payer_provider_detail(spark, base):
+    ws = _ws(spark, base)
+    return payer.payer_provider_detail(_patient_level(ws), ws.primary, ws.t.providers,
+                                       ws.unified, ws.events, ws.p)
+
+
+def payer_mix(spark, base):
+    ws = _ws(spark, base)
+    return payer.payer_mix(ws.unified, ws.cohort, ws.t.plans, ws.demographics, ws.p)
+
+
+def payer_360_master(spark, base):
+    ws = _ws(spark, base)
+    lives, rollup = _lives(ws), _rollup(ws)
+    return payer.payer_360_master(rollup, lives, payer.market_share_rank(lives, rollup),
+                                  _patient_level(ws), payer.new_patient_flags(ws.study_events,
+                                                                              ws.p),
+                                  ws.t.pharmacy, ws.p)
+
+
+# -- provider master data and matching --------------------------------------
+def zip_territory_assign(spark, base):
+    return _territory(_ws(spark, base))
+
+
+def best_affiliation(spark, base):
+    t = Tables(spark, base)
+    return master.best_affiliation(t.providers, t.affiliations)
+
+
+def primary_affiliation(spark, base):
+    t = Tables(spark, base)
+    return master.primary_affiliation(t.providers, t.affiliations)
+
+
+def affiliation_spread(spark, base):
+    ws = _ws(spark, base)
+    return master.affiliation_spread(ws.t.providers, ws.t.affiliations, _territory(ws))
+
+
+def resolve_parent(spark, base):
+    return master.resolve_parent(Tables(spark, base).providers)
+
+
+def expand_children(spark, base):
+    ws = _ws(spark, base)
+    return master.expand_children(ws.t.providers, ws.base, ws.p)
+
+
+def hco_hierarchy_closure(spark, base):
+    from claimweave.session import shared_dir
+    shared_dir(spark)
+    return master.hco_hierarchy_closure(Tables(spark, base).providers)
+
+
+def standardize_names(spark, base):
+    t = Tables(spark, base)
+    return master.standardize_names(t.change_requests, t.providers)
+
+
+def specialty_roster(spark, base):
+    ws = _ws(spark, base)
+    return master.specialty_roster(ws.t.providers, ws.t.affiliations, _territory(ws))
+
+
+def source_overlap(spark, base):
+    t = Tables(spark, base)
+    return master.source_overlap(t.medical, t.pharmacy, t.providers)
+
+
+def normalize_names(spark, base):
+    return _names(_ws(spark, base))
+
+
+def keyword_tag_all(spark, base):
+    return matching.keyword_tag_all(_names(_ws(spark, base)))
+
+
+def keyword_tag_best(spark, base):
+    return matching.keyword_tag_best(_names(_ws(spark, base)))
+
+
+def edit_distance_match(spark, base):
+    return matching.edit_distance_match(_names(_ws(spark, base)))
+
+
+def match_shortlist(spark, base):
+    return matching.match_shortlist(_names(_ws(spark, base)))
+
+
+def run_token_match_blocked(spark: SparkSession, base: str, export_path: str) -> DataFrame:
+    """Match accounts to organisations within a ZIP and export accepted matches as CSV."""
+    matches = matching.token_match_blocked(_names(_ws(spark, base)))
+    sinks.export_csv(matches, export_path)
+    return spark.read.option("header", True).schema(matches.schema).csv(export_path)
+
+
+def token_match_blocked(spark, base):
+    return run_token_match_blocked(spark, base,
+                                   os.path.join(output_dir(spark, "token_match"), "matches.csv"))
+
+
+def token_match_rerank(spark, base):
+    return matching.token_match_rerank(_names(_ws(spark, base)))
+
+
+def canonical_lookup(spark, base):
+    ws = _ws(spark, base)
+    return matching.canonical_lookup(ws.t.shipments, _names(ws))
+
+
+def person_name_lookup(spark, base):
+    ws = _ws(spark, base)
+    return matching.person_name_lookup(ws.t.change_requests, ws.t.providers, _territory(ws))
+
+
+def dq_near_duplicates(spark, base):
+    return matching.near_duplicates(_names(_ws(spark, base)))
+
+
+# -- KPIs and time series ---------------------------------------------------
+def metric_fact(spark, base):
+    ws = _ws(spark, base)
+    return kpi.metric_fact(ws.study_events, _territory(ws),
+                           payer.new_patient_flags(ws.study_events, ws.p), ws.t.shipments,
+                           ws.t.zip_territory, ws.p)
+
+
+def period_to_date(spark, base):
+    ws = _ws(spark, base)
+    return kpi.period_to_date(ws.events, _territory(ws), ws.t.zip_territory, ws.p)
+
+
+def account_order_windows(spark, base):
+    ws = _ws(spark, base)
+    return kpi.account_order_windows(ws.t.shipments, ws.p)
+
+
+def first_order_accounts(spark, base):
+    ws = _ws(spark, base)
+    return kpi.first_order_accounts(ws.t.shipments, ws.p)
+
+
+def channel_split(spark, base):
+    ws = _ws(spark, base)
+    return kpi.channel_split(ws.t.shipments, ws.p)
+
+
+def net_dispensed(spark, base):
+    t = Tables(spark, base)
+    return kpi.net_dispensed(t.shipments, t.zip_territory)
+
+
+def target_account_activity(spark, base):
+    ws = _ws(spark, base)
+    return kpi.target_account_activity(ws.t.shipments, ws.p)
+
+
+def dense_time_series(spark, base):
+    ws = _ws(spark, base)
+    return kpi.dense_time_series(ws.events, _territory(ws), ws.t.zip_territory, ws.p)
+
+
+def cumulative_to_daily(spark, base):
+    return kpi.cumulative_to_daily(Tables(spark, base).events)
+
+
+def web_metrics(spark, base):
+    return kpi.web_metrics(Tables(spark, base).events)
+
+
+# -- change requests --------------------------------------------------------
+def change_request_control_tower(spark, base):
+    return changes.control_tower(Tables(spark, base).change_requests)
+
+
+def change_line_attribute_log(spark, base):
+    return changes.attribute_log(Tables(spark, base).change_lines)
+
+
+def route_changes(spark, base):
+    t = Tables(spark, base)
+    return changes.route_changes(changes.attribute_log(t.change_lines),
+                                 changes.control_tower(t.change_requests))
+
+
+def status_transitions(spark, base):
+    return changes.status_transitions(changes.attribute_log(Tables(spark, base).change_lines))
+
+
+def completion_rollup(spark, base):
+    t = Tables(spark, base)
+    return changes.completion_rollup(
+        changes.control_tower(t.change_requests),
+        changes.status_transitions(changes.attribute_log(t.change_lines)))
+
+
+def change_request_flow(spark, base):
+    t = Tables(spark, base)
+    return changes.run_change_request_flow(spark, t.change_requests, t.change_lines,
+                                           output_dir(spark, "change_request_flow"))
+
+
+def weighted_match(spark, base):
+    ws = _ws(spark, base)
+    return changes.weighted_match(ws.t.change_requests, ws.t.providers, _territory(ws))
+
+
+def match_decision(spark, base):
+    ws = _ws(spark, base)
+    scored = changes.weighted_match(ws.t.change_requests, ws.t.providers, _territory(ws))
+    return changes.match_decision(ws.t.change_requests, scored)
+
+
+# -- data quality -----------------------------------------------------------
+def dq_schema(spark, base):
+    t = Tables(spark, base)
+    frames = [quality.dq_schema(spark, name, t.read(name).columns, cols)
+              for name, cols in quality.EXPECTED_COLUMNS.items()]
+    return frames[0].unionByName(frames[1])
+
+
+def dq_row_rules(spark, base):
+    return quality.dq_row_rules(Tables(spark, base).medical)
+
+
+def dq_unique_grain(spark, base):
+    t = Tables(spark, base)
+    return quality.dq_unique_grain({name: t.read(name) for name in quality.GRAINS})
+
+
+def dq_freshness(spark, base):
+    t = Tables(spark, base)
+    return quality.dq_freshness(t.medical, t.pharmacy)
+
+
+def dq_dependencies(spark, base):
+    t = Tables(spark, base)
+    return quality.dq_dependencies({n: t.read(n) for n in
+                                    ("zip_territory", "shipments", "affiliations")})
+
+
+def dq_reconcile(spark, base):
+    ws = _ws(spark, base)
+    return quality.dq_reconcile(_lives(ws), _rollup(ws), ws.cohort, ws.unified,
+                                ws.p.history_start, ws.p.as_of)
+
+
+def dq_claims_checks(spark, base):
+    t = Tables(spark, base)
+    return quality.run_claims_checks(spark, t.medical, t.pharmacy,
+                                     os.path.join(output_dir(spark, "dq"), "dq_results"))
+
+
+def dq_report(spark, base):
+    return quality.dq_report(dq_claims_checks(spark, base))
