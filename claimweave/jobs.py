@@ -643,3 +643,36 @@ def dq_claims_checks(spark, base):
 
 def dq_report(spark, base):
     return quality.dq_report(dq_claims_checks(spark, base))
+
+
+# -- wide marts -------------------------------------------------------------
+def run_patient_360_mart(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Build the Patient 360 mart and write it once as a new table snapshot."""
+    ws = _ws(spark, base)
+    matches = _matches(ws)
+    features = [
+        ("primary", ws.primary.drop("dx_visits", "tx_visits")),
+        ("journey", patient.journey_milestones(ws.study_events, ws.cohort)),
+        ("roles", ws.first_last),
+        ("therapy", ws.therapy),
+        ("switch", patient.therapy_switch(ws.study_events)),
+        ("demo", ws.demographics),
+        ("geo", ws.geography),
+        ("insurance", patient.latest_insurance(ws.unified, ws.cohort, ws.t.plans, ws.p)),
+        ("payer", _patient_level(ws).drop("insurance_group")),
+        ("severity", ws.severity),
+        ("category", patient.patient_category(ws.cohort, ws.demographics, ws.severity)),
+        ("comorbidity", comorbidity.comorbidity_profile(
+            matches.join(ws.cohort.select("patient_id"), "patient_id", "left_semi"))),
+    ]
+    mart = patient.patient_360(ws.cohort, features)
+    return spark.read.parquet(sinks.write_snapshot(mart, os.path.join(out_dir, "patient_360")))
+
+
+def patient_360_mart(spark, base):
+    return run_patient_360_mart(spark, base, output_dir(spark, "patient_360"))
+
+
+def account_360(spark, base):
+    ws = _ws(spark, base)
+    return master.account_360(ws.t.providers, ws.t.affiliations, _territory(ws), ws.base, ws.p)

@@ -278,3 +278,36 @@ def source_overlap(medical: DataFrame, pharmacy: DataFrame, providers: DataFrame
                     .when(F.col("claim_rows").isNotNull(), "LEFT_ONLY").otherwise("RIGHT_ONLY")
                     .alias("presence"),
                     F.coalesce("claim_rows", F.lit(0)).cast("bigint").alias("claim_rows"))
+
+
+def account_360(providers: DataFrame, affiliations: DataFrame, territory: DataFrame,
+                base: DataFrame, p) -> DataFrame:
+    """One row per organisation: parent, territory, affiliated individuals and patients.
+
+    Patient counts come from medical claims billed by the organisation and
+    from claims of its affiliated individuals, each reduced to distinct
+    (organisation, patient) pairs before counting.
+    """
+    orgs = organizations(providers).select(
+        "npi", F.trim("organization_name").alias("organization_name"),
+        F.col("primary_specialty").alias("hco_type"))
+    parent = resolve_parent(providers)
+    links = current_links(affiliations).select(
+        F.col("parent_hco_npi").alias("npi"), F.col("entity_npi").alias("hcp_npi")).distinct()
+    hcps = links.groupBy("npi").agg(F.count("*").alias("affiliated_hcps"))
+    window = base.where(F.col("event_date").between(F.lit(p.history_start), F.lit(p.as_of)))
+    billed = (window.where(F.col("billing_npi").isNotNull())
+              .select(F.col("billing_npi").alias("npi"), "patient_id").distinct())
+    via_hcp = (window.where(F.col("npi").isNotNull())
+               .select(F.col("npi").alias("hcp_npi"), "patient_id").distinct()
+               .join(links, "hcp_npi").select("npi", "patient_id").distinct())
+    billed_n = billed.groupBy("npi").agg(F.count("*").alias("billed_patients"))
+    hcp_n = via_hcp.groupBy("npi").agg(F.count("*").alias("affiliated_patients"))
+    out = (orgs.join(parent, "npi", "left")
+           .join(territory.select("npi", "zip5", "territory_id", "region_id"), "npi", "left")
+           .join(hcps, "npi", "left").join(billed_n, "npi", "left").join(hcp_n, "npi", "left"))
+    return out.select("npi", "organization_name", "hco_type", "parent_npi", "parent_level",
+                      "parent_name", "zip5", "territory_id", "region_id",
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
+                        ("affiliated_hcps", "billed_patients", "affiliated_patients")],
+                      (F.coalesce("billed_patients", F.lit(0)) > 0).alias("is_treating_site"))

@@ -230,3 +230,16 @@ def quarterly_frequency(events: DataFrame) -> DataFrame:
     return (dx.groupBy("patient_id",
                        F.trunc("event_date", "quarter").alias("quarter_start"))
             .agg(F.count_distinct("event_date").alias("dx_dates")))
+
+
+def patient_360(cohort: DataFrame, features: list[tuple[str, DataFrame]]) -> DataFrame:
+    """One wide row per cohort patient from unique-keyed feature frames.
+
+    Each feature frame is keyed by patient_id (one row per patient), so the
+    left joins never fan out; its columns are prefixed with its name.
+    """
+    out = cohort
+    for prefix, frame in features:
+        cols = [F.col(c).alias(f"{prefix}_{c}") for c in frame.columns if c != "patient_id"]
+        out = out.join(frame.select("patient_id", *cols), "patient_id", "left")
+    return out
