@@ -10,9 +10,11 @@ wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
 from claimweave.plans import (attribution, changes, claims, cohort, comorbidity, kpi, master,
@@ -101,6 +103,35 @@ def select_claims(spark, base):
     return _ws(spark, base).events
 
 
+def run_claims_ingest(spark: SparkSession, base: str, out_dir: str,
+                      valid_from: dt.date = dt.date(2019, 1, 1),
+                      valid_to: dt.date = dt.date(2024, 4, 15)) -> DataFrame:
+    """Validate both feeds, quarantine bad rows and write one clean claims table.
+
+    Clean claims are written partitioned by event month as a new snapshot
+    (replacing the previous output), quarantined rows go to their own table
+    with the reason, and row counts are appended to the run log.
+    """
+    t = Tables(spark, base)
+    clean, quarantined = claims.validate_claims(t.medical, t.pharmacy, valid_from, valid_to)
+    q_path = sinks.write_snapshot(quarantined, os.path.join(out_dir, "claims_quarantine"))
+    written = sinks.write_snapshot(
+        clean.withColumn("event_month", F.date_format("event_date", "yyyy-MM")),
+        os.path.join(out_dir, "claims"), partition_by=["event_month"])
+    result = spark.read.parquet(written).select(*claims.UNIFIED_COLUMNS)
+    n_read = t.medical.count() + t.pharmacy.count()
+    n_quarantined = spark.read.parquet(q_path).count()
+    n_written = result.count()
+    sinks.log_counts(spark, os.path.join(out_dir, "run_log"), "claims_ingest", {
+        "rows_read": n_read, "rows_quarantined": n_quarantined, "rows_written": n_written,
+        "rows_repeated": n_read - n_quarantined - n_written})
+    return result
+
+
+def claims_ingest(spark, base):
+    return run_claims_ingest(spark, base, output_dir(spark, "claims_ingest"))
+
+
 def classify_claims(spark, base):
     ws = _ws(spark, base)
     return claims.classify_claims(ws.base, ws.p)
@@ -560,28 +591,30 @@ def web_metrics(spark, base):
 
 # -- change requests --------------------------------------------------------
 def change_request_control_tower(spark, base):
-    return changes.control_tower(Tables(spark, base).change_requests)
+    return changes.run_control_tower(spark, Tables(spark, base).change_requests,
+                                     output_dir(spark, "control_tower"))
 
 
 def change_line_attribute_log(spark, base):
-    return changes.attribute_log(Tables(spark, base).change_lines)
+    return changes.run_attribute_log(spark, Tables(spark, base).change_lines,
+                                     output_dir(spark, "attribute_log"))
 
 
 def route_changes(spark, base):
     t = Tables(spark, base)
-    return changes.route_changes(changes.attribute_log(t.change_lines),
-                                 changes.control_tower(t.change_requests))
+    return changes.run_route_changes(spark, t.change_requests, t.change_lines,
+                                     output_dir(spark, "route_changes"))
 
 
 def status_transitions(spark, base):
-    return changes.status_transitions(changes.attribute_log(Tables(spark, base).change_lines))
+    return changes.run_status_transitions(spark, Tables(spark, base).change_lines,
+                                          output_dir(spark, "status_transitions"))
 
 
 def completion_rollup(spark, base):
     t = Tables(spark, base)
-    return changes.completion_rollup(
-        changes.control_tower(t.change_requests),
-        changes.status_transitions(changes.attribute_log(t.change_lines)))
+    return changes.run_completion_rollup(spark, t.change_requests, t.change_lines,
+                                         output_dir(spark, "completion_rollup"))
 
 
 def change_request_flow(spark, base):

@@ -46,7 +46,8 @@ def reporting_cutoff(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
         .alias("cutoff_date"))
 
 
-def claims_base(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
+def claims_base(medical: DataFrame, pharmacy: DataFrame,
+                keep_blank_patients: bool = False) -> DataFrame:
     """Unified claims plus medical-only columns used by provider reports.
 
     ``tx_npi`` is the treating (rendering) npi used by treatment events;
@@ -54,7 +55,10 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
     place of service are NULL on pharmacy rows.  Blank patient ids are
     dropped; repeated rows stay.
     """
-    med = medical.where(blank_to_null("patient_id").isNotNull()).select(
+    if not keep_blank_patients:
+        medical = medical.where(blank_to_null("patient_id").isNotNull())
+        pharmacy = pharmacy.where(blank_to_null("patient_id").isNotNull())
+    med = medical.select(
         F.lit(MEDICAL).alias("source"),
         F.col("medical_event_id").alias("claim_id"),
         F.col("patient_id"),
@@ -71,7 +75,7 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
         F.col("billing_npi_confidence"),
         F.col("place_of_service"),
     )
-    rx = pharmacy.where(blank_to_null("patient_id").isNotNull()).select(
+    rx = pharmacy.select(
         F.lit(PHARMACY).alias("source"),
         F.col("pharmacy_event_id").alias("claim_id"),
         F.col("patient_id"),
@@ -92,6 +96,29 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
     return med.unionByName(rx)
 
 
+def quarantine_reason(valid_from: dt.date, valid_to: dt.date) -> F.Column:
+    """First failed validation of a unified claim row, or NULL when it is clean."""
+    d = F.col("event_date")
+    return (F.when(blank_to_null("patient_id").isNull(), "NO_PATIENT")
+            .when(d.isNull(), "NO_DATE")
+            .when((d < F.lit(valid_from)) | (d > F.lit(valid_to)), "OUT_OF_RANGE"))
+
+
+def validate_claims(medical: DataFrame, pharmacy: DataFrame, valid_from: dt.date,
+                    valid_to: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Split every input row into clean claims and quarantined rows with a reason.
+
+    Clean claims keep one row per (source, claim_id): repeated input rows are
+    exact copies and collapse (a partial aggregate before the shuffle).
+    """
+    rows = (claims_base(medical, pharmacy, keep_blank_patients=True)
+            .withColumn("reason", quarantine_reason(valid_from, valid_to)))
+    clean = (rows.where(F.col("reason").isNull()).select(*UNIFIED_COLUMNS)
+             .dropDuplicates(["source", "claim_id"]))
+    quarantined = rows.where(F.col("reason").isNotNull()).select(*UNIFIED_COLUMNS, "reason")
+    return clean, quarantined
+
+
 def unify_claims(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
     """One row per claim of either feed with source, provider, plan, date and codes."""
     return claims_base(medical, pharmacy).select(*UNIFIED_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimweave.functions.params import StudyParams
 from claimweave.functions.text import zip5
+from claimweave.operators.ordered import previous_value
 from claimweave.operators.picks import first_per_group
 from claimweave.plans.claims import TX_KINDS, TX_NEW
 from claimweave.plans.master import territory_of_zip
@@ -248,13 +249,16 @@ def cumulative_to_daily(events: DataFrame) -> DataFrame:
     """Per-reading increments of cumulative counters per (user, event type).
 
     The first reading, or one after a null, keeps its own value; decreases
-    stay negative.
+    stay negative.  The previous reading comes from a range-partitioned scan
+    in (user, event type, ts, event_id) order, so one very active user is
+    spread over many tasks instead of one window partition.
     """
-    w = Window.partitionBy("user_id", "event_type").orderBy("ts", "event_id")
-    prev = F.lag("value").over(w)
-    return events.select("event_id", "user_id", "event_type", "ts", "value",
-                         F.when(prev.isNull(), F.col("value"))
-                         .otherwise(F.col("value") - prev).alias("delta"))
+    cols = ["event_id", "user_id", "event_type", "ts", "value"]
+    with_prev = previous_value(events.select(*cols), ["user_id", "event_type"],
+                               ["ts", "event_id"], "value", "prev")
+    prev = F.col("prev")
+    return with_prev.select(*cols, F.when(prev.isNull(), F.col("value"))
+                            .otherwise(F.col("value") - prev).alias("delta"))
 
 
 # Web analytics feeds carved out of the event stream: (feed, event types).
@@ -288,3 +292,29 @@ def web_metrics(events: DataFrame) -> DataFrame:
     for c in ("clicks", "downloads", "form_submissions"):
         out = out.withColumn(f"{c}_delta", F.col(c) - F.coalesce(F.lag(c).over(w), F.lit(0)))
     return out
+
+
+# DuckDB statement of the account order windows (cutoff 2024-02-29, last
+# Saturday 2024-02-24).
+ACCOUNT_ORDER_WINDOWS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice_number
+                                 ORDER BY ingestion_date DESC, quantity_shipped DESC) AS rn
+    FROM shipments) WHERE rn = 1
+)
+SELECT account_id,
+       sum(quantity_shipped)::BIGINT AS units_to_date,
+       coalesce(sum(quantity_shipped) FILTER (
+         WHERE order_date BETWEEN DATE '2024-02-18' AND DATE '2024-02-24'), 0)::BIGINT
+         AS units_last_week,
+       coalesce(sum(quantity_shipped) FILTER (
+         WHERE order_date BETWEEN DATE '2024-01-26' AND DATE '2024-02-24'), 0)::BIGINT
+         AS units_30d,
+       coalesce(sum(quantity_shipped) FILTER (
+         WHERE order_date BETWEEN DATE '2023-11-27' AND DATE '2024-02-24'), 0)::BIGINT
+         AS units_90d
+FROM latest
+WHERE order_date IS NOT NULL AND order_date <= DATE '2024-02-29'
+GROUP BY account_id
+"""

@@ -287,3 +287,27 @@ def payer_360_master(rollup: DataFrame, lives: DataFrame, share: DataFrame,
         .withColumn("level", F.lit("TERRITORY_PAYER"))
     return (rollup.join(lives, keys, "left").join(_label_levels(extra), keys, "left")
             .join(sh, keys, "left"))
+
+
+# DuckDB statement of the fill-outcome report (default dates and drug codes).
+FILL_OUTCOME_RATES_SQL = """
+WITH fills AS (
+  SELECT DISTINCT pharmacy_event_id,
+         CASE WHEN trim(ndc11) IN ('72140011201', '72140011205') THEN 'INCUMBENT'
+              WHEN trim(ndc11) IN ('81766020101', '81766020110') THEN 'NEW' END AS therapy,
+         upper(trim(transaction_result)) AS outcome
+  FROM pharmacy_events
+  WHERE fill_date BETWEEN DATE '2019-01-01' AND DATE '2024-02-29'
+)
+SELECT therapy,
+       count(*) FILTER (WHERE outcome = 'PAID') AS paid,
+       count(*) FILTER (WHERE outcome = 'REJECTED') AS rejected,
+       count(*) FILTER (WHERE outcome = 'REVERSED') AS reversed,
+       count(*) AS total,
+       CASE WHEN count(*) FILTER (WHERE outcome IN ('PAID', 'REJECTED', 'REVERSED')) = 0
+            THEN 0.0
+            ELSE round(100.0 * count(*) FILTER (WHERE outcome = 'REJECTED')
+                       / count(*) FILTER (WHERE outcome IN ('PAID', 'REJECTED', 'REVERSED')),
+                       2) END AS denial_rate_pct
+FROM fills WHERE therapy IS NOT NULL GROUP BY therapy
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
 from claimweave.plans import attribution, claims, cohort, patient
@@ -36,8 +37,12 @@ class Workspace:
 
     @cached_property
     def events(self) -> DataFrame:
-        """Disease/therapy events over the diagnosis history window."""
-        return claims.select_claims(self.base, self.p, self.p.history_start, self.p.as_of)
+        """Disease/therapy events over the diagnosis history window.
+
+        A filter of the study-period events (same distinct rows restricted to
+        the later window), so both windows share one scan of the claims.
+        """
+        return self.study_events.where(F.col("event_date") >= F.lit(self.p.history_start))
 
     @cached_property
     def study_events(self) -> DataFrame:

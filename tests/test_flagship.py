@@ -37,3 +37,14 @@ def test_flagship_job_writes_and_matches(spark, sf_small):
     cutoff = jobs.reporting_cutoff(spark, sf_small).first()["cutoff_date"]
     assert isinstance(cutoff, dt.date)
     assert out.count() == out.select("patient_id").distinct().count()
+
+
+def test_fill_outcome_rates_matches_sql(spark, sf):
+    from claimweave.plans.payer import FILL_OUTCOME_RATES_SQL
+    assert_same_rows(jobs.fill_outcome_rates(spark, sf), duckdb_rows(sf, FILL_OUTCOME_RATES_SQL))
+
+
+def test_account_order_windows_matches_sql(spark, sf):
+    from claimweave.plans.kpi import ACCOUNT_ORDER_WINDOWS_SQL
+    assert_same_rows(jobs.account_order_windows(spark, sf),
+                     duckdb_rows(sf, ACCOUNT_ORDER_WINDOWS_SQL))

@@ -74,3 +74,20 @@ def test_stream_restart_equals_batch_log(spark, tmp_path):
     batch = changes.attribute_log(df)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert os.path.isdir(os.path.join(out, "_checkpoint"))
+
+
+def test_previous_value_hot_key_spans_partitions(spark):
+    from claimweave.operators.ordered import previous_value
+    # Invented counter readings: one key with most rows, a null key and a null value.
+    rows = [(i, "hot", float(i % 7) if i != 50 else None) for i in range(300)]
+    rows += [(1000 + i, "cold", float(i)) for i in range(5)]
+    rows += [(2000 + i, None, float(i)) for i in range(3)]
+    df = spark.createDataFrame(rows, "ord long, k string, v double")
+    got = {r["ord"]: r["p"] for r in
+           previous_value(df, ["k"], ["ord"], "v", "p", num_partitions=16).collect()}
+    expected = {}
+    for key in ("hot", "cold", None):
+        seq = sorted((o, v) for o, k, v in rows if k == key)
+        for i, (o, _) in enumerate(seq):
+            expected[o] = seq[i - 1][1] if i else None
+    assert got == expected
