@@ -286,3 +286,28 @@ def _tiered_cohort_sql() -> str:
 
 
 TIERED_COHORT_SQL = _tiered_cohort_sql()
+
+
+# DuckDB statement of enrollment span merging (gaps and islands over the
+# running maximum end).
+MERGE_INTERVALS_SQL = """
+WITH s AS (
+  SELECT DISTINCT patient_id, start_date, coalesce(end_date, DATE '9999-12-31') AS e
+  FROM enrollment
+  WHERE start_date IS NOT NULL AND (end_date IS NULL OR end_date >= start_date)
+),
+f AS (
+  SELECT *, max(e) OVER (PARTITION BY patient_id ORDER BY start_date, e
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM s
+),
+g AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_date - prev_end > 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY patient_id ORDER BY start_date, e
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM f
+)
+SELECT patient_id, min(start_date) AS span_start,
+       CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) END AS span_end
+FROM g GROUP BY patient_id, grp
+"""

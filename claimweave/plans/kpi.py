@@ -22,13 +22,17 @@ from claimweave.plans.master import territory_of_zip
 
 UNKNOWN = "UNKNOWN"
 TARGET_ACCOUNT_TYPES = ("HOSPITAL", "CLINIC", "HOME INFUSION")
+# Final tie-breakers between invoice versions that tie on ingestion and quantity.
+INVOICE_TIEBREAK = ("order_date", "invoice_date", "account_id", "account_type", "ndc",
+                    "ship_to_postal_code", "is_current")
 
 
 def latest_invoices(shipments: DataFrame, current_only: bool = False) -> DataFrame:
     """Latest version of each invoice: latest ingestion, then the larger quantity."""
     rows = shipments.where(F.col("is_current")) if current_only else shipments
     return first_per_group(rows, ["invoice_number"], [
-        F.col("ingestion_date").desc(), F.col("quantity_shipped").desc()])
+        F.col("ingestion_date").desc(), F.col("quantity_shipped").desc()]
+        + [F.col(c).asc_nulls_last() for c in INVOICE_TIEBREAK])
 
 
 def last_saturday(as_of: dt.date) -> dt.date:
@@ -300,7 +304,11 @@ ACCOUNT_ORDER_WINDOWS_SQL = """
 WITH latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY invoice_number
-                                 ORDER BY ingestion_date DESC, quantity_shipped DESC) AS rn
+                                 ORDER BY ingestion_date DESC, quantity_shipped DESC,
+                                          order_date ASC NULLS LAST, invoice_date ASC NULLS LAST,
+                                          account_id, account_type, ndc,
+                                          ship_to_postal_code ASC NULLS LAST,
+                                          is_current ASC NULLS LAST) AS rn
     FROM shipments) WHERE rn = 1
 )
 SELECT account_id,

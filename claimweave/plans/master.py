@@ -52,7 +52,8 @@ def link_versions(affiliations: DataFrame) -> DataFrame:
         "status_update_time")
     return first_per_group(dated, ["affiliation_id"], [
         F.col("modified_date").desc(), F.col("status_update_time").desc_nulls_last(),
-        F.col("parent_hco_npi").asc()])
+        F.col("parent_hco_npi").asc(), F.col("entity_npi").asc(),
+        F.col("status").asc_nulls_last()])
 
 
 def current_links(affiliations: DataFrame) -> DataFrame:
@@ -311,3 +312,80 @@ def account_360(providers: DataFrame, affiliations: DataFrame, territory: DataFr
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                         ("affiliated_hcps", "billed_patients", "affiliated_patients")],
                       (F.coalesce("billed_patients", F.lit(0)) > 0).alias("is_treating_site"))
+
+
+# DuckDB statement of ZIP and territory assignment.
+_ZIP5 = ("CASE WHEN regexp_full_match(trim(split_part(trim({c}), '-', 1)), '[0-9]{{1,5}}') "
+         "THEN lpad(trim(split_part(trim({c}), '-', 1)), 5, '0') END")
+ZIP_TERRITORY_ASSIGN_SQL = f"""
+WITH zt AS (
+  SELECT zipcode, territory_id, territory_name, region_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY zipcode
+                                 ORDER BY territory_id, territory_name, region_id,
+                                          region_name) AS rn
+    FROM zip_territory) WHERE rn = 1
+),
+zp AS (
+  SELECT p.npi, {_ZIP5.format(c='h.provider_zip')} AS hz, {_ZIP5.format(c='p.provider_zip')} AS oz
+  FROM providers p LEFT JOIN providers h ON h.npi = trim(p.hco_primary_npi)
+)
+SELECT npi, coalesce(hz, oz) AS zip5,
+       CASE WHEN hz IS NOT NULL THEN 'HCO' WHEN oz IS NOT NULL THEN 'OWN' END AS zip_source,
+       zt.territory_id, zt.territory_name, zt.region_id
+FROM zp LEFT JOIN zt ON zt.zipcode = TRY_CAST(coalesce(hz, oz) AS BIGINT)
+"""
+
+# DuckDB statement of each individual's reporting organisation.
+BEST_AFFILIATION_SQL = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT affiliation_id, trim(entity_npi) AS entity_npi, trim(parent_hco_npi) AS parent,
+           status, modified_date,
+           row_number() OVER (PARTITION BY affiliation_id
+                              ORDER BY modified_date DESC, status_update_time DESC NULLS LAST,
+                                       trim(parent_hco_npi), trim(entity_npi),
+                                       status ASC NULLS LAST) AS rn
+    FROM affiliations WHERE modified_date IS NOT NULL) WHERE rn = 1
+),
+cur AS (
+  SELECT * FROM (
+    SELECT entity_npi, parent, modified_date,
+           row_number() OVER (PARTITION BY entity_npi ORDER BY modified_date DESC, parent) AS rn
+    FROM v WHERE upper(trim(status)) = 'ACTIVE') WHERE rn = 1
+),
+ind AS (
+  SELECT npi, CASE WHEN upper(trim(hco_primary_npi)) IN ('', '-', 'UNKNOWN') THEN NULL
+                   ELSE trim(hco_primary_npi) END AS dir_hco
+  FROM providers WHERE upper(trim(provider_type)) = 'INDIVIDUAL'
+)
+SELECT ind.npi, coalesce(cur.parent, ind.dir_hco) AS hco_npi,
+       CASE WHEN cur.parent IS NOT NULL THEN 'AFFILIATION'
+            WHEN ind.dir_hco IS NOT NULL THEN 'DIRECTORY' END AS source,
+       cur.modified_date
+FROM ind LEFT JOIN cur ON cur.entity_npi = ind.npi
+"""
+
+# DuckDB statement of each organisation's reporting parent.
+RESOLVE_PARENT_SQL = """
+WITH org AS (SELECT * FROM providers WHERE upper(trim(provider_type)) = 'ORGANIZATION'),
+cand AS (
+  SELECT npi, 0 AS lvl, 'TOP' AS level, top_parent_npi AS raw FROM org
+  UNION ALL SELECT npi, 1, 'IMMEDIATE', immediate_parent_npi FROM org
+  UNION ALL SELECT npi, 2, 'HOSPITAL', hospital_parent_npi FROM org
+),
+cand2 AS (
+  SELECT npi, lvl, level, CASE WHEN upper(trim(raw)) IN ('', '-', 'UNKNOWN') THEN NULL
+                               ELSE trim(raw) END AS pn FROM cand
+),
+usable AS (
+  SELECT cand.npi, cand.lvl, cand.level, cand.pn, trim(p.organization_name) AS pname
+  FROM cand2 cand JOIN providers p ON p.npi = cand.pn
+),
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY npi ORDER BY lvl) AS rn FROM usable)
+  WHERE rn = 1
+)
+SELECT o.npi, coalesce(b.pn, o.npi) AS parent_npi, coalesce(b.level, 'SELF') AS parent_level,
+       CASE WHEN b.pn IS NOT NULL THEN b.pname ELSE trim(o.organization_name) END AS parent_name
+FROM org o LEFT JOIN best b ON b.npi = o.npi
+"""

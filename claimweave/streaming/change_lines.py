@@ -41,8 +41,11 @@ def upsert_latest(batch: DataFrame, table_dir: str) -> None:
     current = sinks.read_snapshot(spark, table_dir)
     incoming = _as_log(batch)
     merged = incoming if current is None else current.unionByName(incoming)
-    latest = first_per_group(merged, ["line_id"], [F.col("updated_at").desc(),
-                                                   F.col("status").asc_nulls_last()])
+    latest = first_per_group(merged, ["line_id"], [
+        F.col("updated_at").desc(), F.col("status").asc_nulls_last(),
+        F.col("dcr_id").asc_nulls_last(), F.col("source_crm_id").asc_nulls_last(),
+        F.col("attribute_name").asc_nulls_last(), F.col("new_value").asc_nulls_last(),
+        F.col("old_value").asc_nulls_last(), F.col("steward_comment").asc_nulls_last()])
     sinks.write_snapshot(latest, table_dir)
 
 
