@@ -45,11 +45,21 @@ def collapse_spaces(col) -> Column:
     return F.trim(F.regexp_replace(_c(col), r"\s+", " "))
 
 
-def diagnosis_tokens(array_col: Column) -> Column:
-    """Sorted distinct diagnosis tokens: trimmed, upper-cased, dots removed."""
-    cleaned = F.transform(F.coalesce(array_col, F.array().cast("array<string>")),
-                          lambda x: F.regexp_replace(F.upper(F.trim(x)), r"\.", ""))
-    return F.array_sort(F.array_distinct(F.filter(cleaned, lambda x: x != "")))
+def diagnosis_tokens(text, single: bool = False) -> Column:
+    """Sorted distinct diagnosis tokens: trimmed, upper-cased, dots removed.
+
+    ``text`` is a pipe-wrapped list (or one code with ``single``).  Cleaning
+    runs on the whole string and the split uses plain array functions, so the
+    expression stays inside whole-stage code generation (no per-token lambda).
+    """
+    s = F.upper(F.trim(_c(text)))
+    empty = F.array().cast("array<string>")
+    if single:
+        code = F.regexp_replace(s, r"\.", "")
+        return F.when(code.isNull() | (code == ""), empty).otherwise(F.array(code))
+    s = F.regexp_replace(F.regexp_replace(s, r" *\| *", "|"), r"\.", "")
+    tokens = F.array_remove(F.split(s, r"\|"), "")
+    return F.coalesce(F.sort_array(F.array_distinct(tokens)), empty)
 
 
 def zip5(col) -> Column:

@@ -26,6 +26,12 @@ from claimweave.sources.tables import Tables
 
 
 def _ws(spark: SparkSession, base: str) -> Workspace:
+    """Workspace of a composite report: shared intermediates are written once."""
+    return Workspace(spark, base, materialize=True)
+
+
+def _lazy(spark: SparkSession, base: str) -> Workspace:
+    """Workspace of a single-pass report: everything stays one lazy plan."""
     return Workspace(spark, base)
 
 
@@ -51,12 +57,13 @@ def _names(ws: Workspace) -> DataFrame:
 
 
 def _patient_level(ws: Workspace) -> DataFrame:
-    return payer.payer_patient_level(ws.unified, ws.cohort, ws.t.plans, ws.primary,
+    return payer.payer_patient_level(ws.cohort_claims, ws.cohort, ws.t.plans, ws.primary,
                                      _territory(ws), ws.p)
 
 
 def _rollup(ws: Workspace) -> DataFrame:
-    return payer.payer_rollup(_patient_level(ws), ws.demographics, ws.primary, ws.unified, ws.p)
+    return payer.payer_rollup(_patient_level(ws), ws.demographics, ws.primary, ws.cohort_claims,
+                              ws.p)
 
 
 def _lives(ws: Workspace) -> DataFrame:
@@ -96,11 +103,11 @@ def reporting_cutoff(spark, base):
 
 
 def unify_claims(spark, base):
-    return _ws(spark, base).unified
+    return _lazy(spark, base).unified
 
 
 def select_claims(spark, base):
-    return _ws(spark, base).events
+    return _lazy(spark, base).events
 
 
 def run_claims_ingest(spark: SparkSession, base: str, out_dir: str,
@@ -133,17 +140,17 @@ def claims_ingest(spark, base):
 
 
 def classify_claims(spark, base):
-    ws = _ws(spark, base)
+    ws = _lazy(spark, base)
     return claims.classify_claims(ws.base, ws.p)
 
 
 # -- cohorts ----------------------------------------------------------------
 def min_distinct_dates(spark, base):
-    return cohort.min_distinct_dates(_ws(spark, base).events)
+    return cohort.min_distinct_dates(_lazy(spark, base).events)
 
 
 def tiered_cohort(spark, base):
-    return _ws(spark, base).cohort
+    return _lazy(spark, base).cohort
 
 
 def active_cohort(spark, base):
@@ -174,7 +181,7 @@ def repeat_within_days(spark, base):
 
 
 def merge_intervals(spark, base):
-    return _ws(spark, base).spans
+    return _lazy(spark, base).spans
 
 
 def continuous_enrollment(spark, base):
@@ -224,7 +231,7 @@ def first_last_provider(spark, base):
 
 
 def recent_treating_provider(spark, base):
-    return attribution.recent_treating_provider(_ws(spark, base).study_events)
+    return attribution.recent_treating_provider(_lazy(spark, base).study_events)
 
 
 def top_providers_wide(spark, base):
@@ -233,12 +240,12 @@ def top_providers_wide(spark, base):
 
 def lookback_attribution(spark, base):
     ws = _ws(spark, base)
-    return attribution.lookback_attribution(ws.unified, ws.cohort, ws.p)
+    return attribution.lookback_attribution(ws.cohort_claims, ws.cohort, ws.p)
 
 
 def provider_role_counts(spark, base):
     ws = _ws(spark, base)
-    return attribution.provider_role_counts(ws.first_last, ws.top_wide, ws.unified, ws.cohort,
+    return attribution.provider_role_counts(ws.first_last, ws.top_wide, ws.cohort_claims, ws.cohort,
                                             ws.p)
 
 
@@ -262,6 +269,18 @@ def code_volume(spark, base):
     return attribution.code_volume(ws.t.medical, ws.t.code_map, ws.p)
 
 
+def account_patient_counts(spark, base):
+    ws = _ws(spark, base)
+    return attribution.account_patient_counts(ws.cohort_claims, ws.events, ws.cohort,
+                                              ws.primary, ws.t.providers, ws.p)
+
+
+def billing_provider_summary(spark, base):
+    ws = _ws(spark, base)
+    return attribution.billing_provider_summary(ws.cohort_claims, ws.cohort, _territory(ws),
+                                                ws.p)
+
+
 def patient_provider_long(spark, base):
     ws = _ws(spark, base)
     return attribution.patient_provider_long(ws.primary, ws.first_last, ws.t.providers)
@@ -283,15 +302,15 @@ def current_therapy(spark, base):
 
 
 def therapy_switch(spark, base):
-    return patient.therapy_switch(_ws(spark, base).study_events)
+    return patient.therapy_switch(_lazy(spark, base).study_events)
 
 
 def patient_demographics(spark, base):
-    return _ws(spark, base).demographics
+    return _lazy(spark, base).demographics
 
 
 def current_geography(spark, base):
-    return _ws(spark, base).geography
+    return _lazy(spark, base).geography
 
 
 def severity_flag(spark, base):
@@ -305,12 +324,12 @@ def patient_category(spark, base):
 
 def primary_secondary_payer(spark, base):
     ws = _ws(spark, base)
-    return patient.primary_secondary_payer(ws.unified, ws.cohort, ws.t.plans, ws.p)
+    return patient.primary_secondary_payer(ws.cohort_claims, ws.cohort, ws.t.plans, ws.p)
 
 
 def latest_insurance(spark, base):
     ws = _ws(spark, base)
-    return patient.latest_insurance(ws.unified, ws.cohort, ws.t.plans, ws.p)
+    return patient.latest_insurance(ws.cohort_claims, ws.cohort, ws.t.plans, ws.p)
 
 
 def latest_site_of_care(spark, base):
@@ -319,12 +338,12 @@ def latest_site_of_care(spark, base):
 
 
 def quarterly_frequency(spark, base):
-    return patient.quarterly_frequency(_ws(spark, base).events)
+    return patient.quarterly_frequency(_lazy(spark, base).events)
 
 
 # -- comorbidity ------------------------------------------------------------
 def code_set_match(spark, base):
-    return _matches(_ws(spark, base))
+    return _matches(_lazy(spark, base))
 
 
 def comorbidity_profile(spark, base):
@@ -421,12 +440,12 @@ def market_share_rank(spark, base):
 def payer_provider_detail(spark, base):
     ws = _ws(spark, base)
     return payer.payer_provider_detail(_patient_level(ws), ws.primary, ws.t.providers,
-                                       ws.unified, ws.events, ws.p)
+                                       ws.cohort_claims, ws.events, ws.p)
 
 
 def payer_mix(spark, base):
     ws = _ws(spark, base)
-    return payer.payer_mix(ws.unified, ws.cohort, ws.t.plans, ws.demographics, ws.p)
+    return payer.payer_mix(ws.cohort_claims, ws.cohort, ws.t.plans, ws.demographics, ws.p)
 
 
 def payer_360_master(spark, base):
@@ -440,7 +459,7 @@ def payer_360_master(spark, base):
 
 # -- provider master data and matching --------------------------------------
 def zip_territory_assign(spark, base):
-    return _territory(_ws(spark, base))
+    return _territory(_lazy(spark, base))
 
 
 def best_affiliation(spark, base):
@@ -489,7 +508,7 @@ def source_overlap(spark, base):
 
 
 def normalize_names(spark, base):
-    return _names(_ws(spark, base))
+    return _names(_lazy(spark, base))
 
 
 def keyword_tag_all(spark, base):
@@ -691,7 +710,7 @@ def run_patient_360_mart(spark: SparkSession, base: str, out_dir: str) -> DataFr
         ("switch", patient.therapy_switch(ws.study_events)),
         ("demo", ws.demographics),
         ("geo", ws.geography),
-        ("insurance", patient.latest_insurance(ws.unified, ws.cohort, ws.t.plans, ws.p)),
+        ("insurance", patient.latest_insurance(ws.cohort_claims, ws.cohort, ws.t.plans, ws.p)),
         ("payer", _patient_level(ws).drop("insurance_group")),
         ("severity", ws.severity),
         ("category", patient.patient_category(ws.cohort, ws.demographics, ws.severity)),

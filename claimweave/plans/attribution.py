@@ -231,9 +231,10 @@ def lookback_attribution(claims: DataFrame, cohort: DataFrame, p: StudyParams,
             .join(cohort.select("patient_id"), "patient_id", "left_semi")
             .where(F.col("event_date").between(_years_back(p.as_of, max_years), F.lit(p.as_of)))
             .select("patient_id", "npi", "event_date").distinct())
-    years = F.filter(F.sequence(F.lit(1), F.lit(max_years)),
-                     lambda y: F.col("event_date") > F.add_months(F.lit(p.as_of), -12 * y))
-    expanded = days.select("patient_id", "npi", "event_date", F.explode(years).alias("years"))
+    expanded = (days.select("patient_id", "npi", "event_date",
+                            F.explode(F.sequence(F.lit(1), F.lit(max_years))).alias("years"))
+                .where(F.col("event_date")
+                       > F.add_months(F.lit(p.as_of), F.col("years") * F.lit(-12))))
     per_npi = expanded.groupBy("patient_id", "years", "npi").agg(
         F.count("*").alias("visits"), F.max("event_date").alias("last_visit"))
     best = first_per_group(per_npi, ["patient_id", "years"], [

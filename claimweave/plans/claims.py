@@ -65,7 +65,7 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame,
         F.col("service_date").alias("event_date"),
         F.coalesce(blank_to_null("rendering_npi"), blank_to_null("referring_npi")).alias("npi"),
         blank_to_null("plan_id").alias("plan_id"),
-        diagnosis_tokens(F.split(F.col("diagnosis_codes"), r"\|")).alias("diagnosis_codes"),
+        diagnosis_tokens("diagnosis_codes").alias("diagnosis_codes"),
         clean_code("ndc11").alias("ndc11"),
         clean_code("procedure_code").alias("procedure_code"),
         F.lit(None).cast("boolean").alias("paid"),
@@ -83,7 +83,7 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame,
         blank_to_null("prescriber_npi").alias("npi"),
         F.coalesce(blank_to_null("primary_plan_id"), blank_to_null("secondary_plan_id"))
         .alias("plan_id"),
-        diagnosis_tokens(F.array(F.col("diagnosis_code"))).alias("diagnosis_codes"),
+        diagnosis_tokens("diagnosis_code", single=True).alias("diagnosis_codes"),
         clean_code("ndc11").alias("ndc11"),
         F.lit(None).cast("string").alias("procedure_code"),
         F.coalesce(F.upper(F.trim("transaction_result")) == "PAID", F.lit(False)).alias("paid"),
@@ -159,14 +159,14 @@ def tag_events(base: DataFrame, p: StudyParams, start: dt.date, end: dt.date) ->
     def tag(cond: F.Column, kind: str, npi: F.Column) -> F.Column:
         return F.when(cond, F.struct(F.lit(kind).alias("kind"), npi.alias("npi")))
 
-    tags = F.array_compact(F.array(
+    tags = F.array(
         tag(spec, DX_SPECIFIC, F.col("npi")),
         tag(unspec, DX_UNSPECIFIC, F.col("npi")),
         tag(tx_ok & (inc_ndc | inc_proc), TX_INCUMBENT, tx_npi),
         tag(tx_ok & (new_ndc | new_proc), TX_NEW, tx_npi),
-    ))
+    )
     return (dated.withColumn("_tags", tags).withColumnRenamed("npi", "claim_npi")
-            .select("*", F.explode("_tags").alias("t"))
+            .select("*", F.explode("_tags").alias("t")).where(F.col("t").isNotNull())
             .withColumn("npi", F.col("t.npi")).withColumn("kind", F.col("t.kind"))
             .drop("t", "_tags"))
 

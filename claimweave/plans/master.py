@@ -267,8 +267,8 @@ def specialty_roster(providers: DataFrame, affiliations: DataFrame, territory: D
 def source_overlap(medical: DataFrame, pharmacy: DataFrame, providers: DataFrame) -> DataFrame:
     """Provider ids found in claims, in the directory, or both, with claim-row counts."""
     def ids(df: DataFrame, cols) -> DataFrame:
-        arr = F.array_distinct(F.array_compact(F.array(*[blank_to_null(c) for c in cols])))
-        return df.select(F.explode(arr).alias("npi"))
+        arr = F.array_distinct(F.array(*[blank_to_null(c) for c in cols]))
+        return df.select(F.explode(arr).alias("npi")).where(F.col("npi").isNotNull())
 
     left = (ids(medical, ["rendering_npi", "referring_npi", "billing_npi"])
             .unionByName(ids(pharmacy, ["prescriber_npi", "pharmacy_npi"]))

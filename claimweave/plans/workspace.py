@@ -1,13 +1,22 @@
 """Wiring of raw tables to derived frames for one data folder.
 
 A ``Workspace`` opens the raw tables of a folder and builds each derived
-frame once (as a lazy plan), so reports that share inputs share one plan
-object: the unified claims, the event tables, the cohort and the primary
-provider are defined in exactly one place.
+frame once, so reports that share inputs share one definition: the unified
+claims, the event tables, the cohort and the primary provider are defined
+in exactly one place.
+
+With ``materialize=True`` the two shared intermediates that every composite
+report reads -- the disease/therapy events of the study period and all
+claims of cohort patients -- are written once as tables in the session's
+shared folder and read back.  Reports then scan those small tables instead
+of re-scanning the claim feeds once per window, and the written tables cut
+the lineage, so a lost executor never forces a rescan of the raw feeds.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +24,29 @@ from pyspark.sql import functions as F
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
 from claimweave.plans import attribution, claims, cohort, patient
+from claimweave.session import shared_dir
+from claimweave.sources import sinks
 from claimweave.sources.tables import Tables
 
 
 class Workspace:
     def __init__(self, spark: SparkSession, base_dir: str,
-                 params: StudyParams = DEFAULT_PARAMS):
+                 params: StudyParams = DEFAULT_PARAMS, materialize: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.p = params
         self.t = Tables(spark, base_dir)
+        self.materialize = materialize
+        self._store = None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once under the shared folder and read it back (when materialising)."""
+        if not self.materialize:
+            return df
+        if self._store is None:
+            self._store = os.path.join(shared_dir(self.spark), "workspace",
+                                       uuid.uuid4().hex[:12])
+        return self.spark.read.parquet(sinks.write_snapshot(df, os.path.join(self._store, name)))
 
     # -- claims -------------------------------------------------------------
     @cached_property
@@ -47,7 +69,14 @@ class Workspace:
     @cached_property
     def study_events(self) -> DataFrame:
         """Disease/therapy events over the whole study period."""
-        return claims.select_claims(self.base, self.p, self.p.study_start, self.p.as_of)
+        return self._keep(claims.select_claims(self.base, self.p, self.p.study_start,
+                                               self.p.as_of), "study_events")
+
+    @cached_property
+    def cohort_claims(self) -> DataFrame:
+        """Every claim (all base columns) of cohort patients."""
+        return self._keep(self.base.join(self.cohort.select("patient_id"), "patient_id",
+                                         "left_semi"), "cohort_claims")
 
     # -- cohort -------------------------------------------------------------
     @cached_property
@@ -85,7 +114,7 @@ class Workspace:
 
     @cached_property
     def severity(self) -> DataFrame:
-        return patient.severity_flag(self.base, self.cohort, self.t.code_map, self.p)
+        return patient.severity_flag(self.cohort_claims, self.cohort, self.t.code_map, self.p)
 
     # -- attribution --------------------------------------------------------
     @cached_property
@@ -94,8 +123,9 @@ class Workspace:
 
     @cached_property
     def first_last(self) -> DataFrame:
-        return attribution.first_last_provider(self.events, self.unified, self.cohort, self.p)
+        return attribution.first_last_provider(self.events, self.cohort_claims, self.cohort,
+                                               self.p)
 
     @cached_property
     def top_wide(self) -> DataFrame:
-        return attribution.top_providers_wide(self.unified, self.cohort, self.p)
+        return attribution.top_providers_wide(self.cohort_claims, self.cohort, self.p)
