@@ -725,6 +725,12 @@ def patient_360_mart(spark, base):
     return run_patient_360_mart(spark, base, output_dir(spark, "patient_360"))
 
 
+def provider_reference_file(spark, base):
+    ws = _ws(spark, base)
+    return master.provider_reference_file(ws.t.providers, ws.t.affiliations, _territory(ws),
+                                          ws.base, ws.t.change_requests, ws.p)
+
+
 def account_360(spark, base):
     ws = _ws(spark, base)
     return master.account_360(ws.t.providers, ws.t.affiliations, _territory(ws), ws.base, ws.p)

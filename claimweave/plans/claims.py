@@ -165,8 +165,11 @@ def tag_events(base: DataFrame, p: StudyParams, start: dt.date, end: dt.date) ->
         tag(tx_ok & (inc_ndc | inc_proc), TX_INCUMBENT, tx_npi),
         tag(tx_ok & (new_ndc | new_proc), TX_NEW, tx_npi),
     )
+    # explode_outer: a plain explode makes the optimiser infer a "non-empty
+    # array" filter and push it below this projection, which would evaluate
+    # the token parsing twice; the array always has four slots anyway.
     return (dated.withColumn("_tags", tags).withColumnRenamed("npi", "claim_npi")
-            .select("*", F.explode("_tags").alias("t")).where(F.col("t").isNotNull())
+            .select("*", F.explode_outer("_tags").alias("t")).where(F.col("t").isNotNull())
             .withColumn("npi", F.col("t.npi")).withColumn("kind", F.col("t.kind"))
             .drop("t", "_tags"))
 

@@ -389,3 +389,173 @@ SELECT o.npi, coalesce(b.pn, o.npi) AS parent_npi, coalesce(b.level, 'SELF') AS
        CASE WHEN b.pn IS NOT NULL THEN b.pname ELSE trim(o.organization_name) END AS parent_name
 FROM org o LEFT JOIN best b ON b.npi = o.npi
 """
+
+
+# -- directory records: addresses, licences, identifiers, registry ----------
+ADDRESS_SCHEMA = ("entity_npi string, entity_type string, record_state string, "
+                  "address_status string, verification_status string, address_line_1 string, "
+                  "postal_code string, modified_date timestamp")
+LICENSE_SCHEMA = ("entity_npi string, entity_type string, type string, number string, "
+                  "status string, record_state string, expiration_date date, "
+                  "status_update_time timestamp")
+IDENTIFIER_SCHEMA = "entity_npi string, id string, entity_type string, is_displayed boolean"
+
+
+def best_address(providers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Latest valid, active, verified address per organisation, else the directory's.
+
+    The fallback takes street and ZIP together from the directory row, never
+    a street from one source with a ZIP from another.
+    """
+    ok = ((F.upper(F.trim("record_state")) == "VALID")
+          & (F.upper(F.trim("address_status")) == "ACTIVE")
+          & (F.upper(F.trim("verification_status")) == "VERIFIED")
+          & empty_to_null("address_line_1").isNotNull())
+    recs = first_per_group(addresses.where(ok), ["entity_npi"], [
+        F.col("modified_date").desc_nulls_last(), F.col("address_line_1").asc(),
+        F.col("postal_code").asc_nulls_last()])
+    orgs = organizations(providers).select(
+        "npi", empty_to_null("provider_address").alias("dir_street"),
+        zip5(F.col("provider_zip")).alias("dir_zip"))
+    j = orgs.join(recs.select(F.col("entity_npi").alias("npi"),
+                              F.trim("address_line_1").alias("rec_street"),
+                              zip5(F.col("postal_code")).alias("rec_zip"),
+                              F.col("modified_date").alias("rec_date")), "npi", "left")
+    has_rec = F.col("rec_street").isNotNull()
+    return j.select("npi",
+                    F.when(has_rec, F.col("rec_street")).otherwise(F.col("dir_street"))
+                    .alias("address_line_1"),
+                    F.when(has_rec, F.col("rec_zip")).otherwise(F.col("dir_zip"))
+                    .alias("postal_code"),
+                    F.when(has_rec, "ADDRESS_RECORD")
+                    .when(F.col("dir_street").isNotNull(), "DIRECTORY").alias("source"),
+                    F.when(has_rec, F.col("rec_date")).alias("modified_date"))
+
+
+def corroborated_address(providers: DataFrame, addresses: DataFrame,
+                         territory: DataFrame) -> DataFrame:
+    """Each individual's address, preferring one whose ZIP the directory confirms."""
+    inds = providers.where(is_individual()).select("npi")
+    confirm = territory.select(F.col("npi").alias("entity_npi"), F.col("zip5").alias("dir_zip"))
+    recs = (addresses.where(empty_to_null("address_line_1").isNotNull())
+            .join(inds.select(F.col("npi").alias("entity_npi")), "entity_npi", "left_semi")
+            .join(confirm, "entity_npi", "left")
+            .withColumn("zip", zip5(F.col("postal_code")))
+            .withColumn("corroborated",
+                        F.coalesce(F.col("zip") == F.col("dir_zip"), F.lit(False))))
+    best = first_per_group(recs, ["entity_npi"], [
+        F.col("corroborated").desc(), F.col("modified_date").desc_nulls_last(),
+        F.col("address_line_1").asc(), F.col("zip").asc_nulls_last()])
+    return best.select(F.col("entity_npi").alias("npi"),
+                       F.trim("address_line_1").alias("address_line_1"),
+                       F.col("zip").alias("postal_code"), "corroborated", "modified_date")
+
+
+def best_license(licenses: DataFrame) -> DataFrame:
+    """One active licence per entity: valid first, then latest update, expiry, number."""
+    active = licenses.where(F.upper(F.trim("status")) == "ACTIVE").withColumn(
+        "valid", F.upper(F.trim("record_state")) == "VALID")
+    best = first_per_group(active, ["entity_npi"], [
+        F.col("valid").desc_nulls_last(), F.col("status_update_time").desc_nulls_last(),
+        F.col("expiration_date").desc_nulls_last(), F.col("number").asc_nulls_last()])
+    return best.select("entity_npi", "entity_type", "type", "number", "status",
+                       "expiration_date", "status_update_time")
+
+
+def id_crosswalk(identifiers: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Map every identifier of an entity to the entity's displayed identifier.
+
+    Manual overrides (entity_npi, displayed_id) win over the displayed flag;
+    among several displayed ids the smallest is kept.
+    """
+    shown = (identifiers.where(F.col("is_displayed"))
+             .groupBy("entity_npi").agg(F.min("id").alias("flag_id")))
+    j = identifiers.join(shown, "entity_npi", "left")
+    if overrides is not None:
+        j = j.join(overrides.select("entity_npi", F.col("displayed_id").alias("manual_id")),
+                   "entity_npi", "left")
+    else:
+        j = j.withColumn("manual_id", F.lit(None).cast("string"))
+    target = F.coalesce("manual_id", "flag_id")
+    return (j.where(target.isNotNull())
+            .select("entity_npi", "entity_type", F.col("id").alias("secondary_id"),
+                    target.alias("displayed_id"),
+                    F.when(F.col("manual_id").isNotNull(), "OVERRIDE").otherwise("DISPLAYED")
+                    .alias("mapping_source"))
+            .distinct())
+
+
+REGISTRY_JSON_SCHEMA = (
+    "number string, taxonomies array<struct<code:string, desc:string, primary:boolean>>, "
+    "addresses array<struct<address_purpose:string, address_1:string, city:string, "
+    "state:string, postal_code:string>>")
+
+
+def flatten_registry(records: DataFrame) -> DataFrame:
+    """Flatten stored registry JSON: primary (else first) taxonomy, addresses, counts."""
+    parsed = records.select("npi", F.from_json("json", REGISTRY_JSON_SCHEMA).alias("r"))
+    taxes = F.coalesce(F.col("r.taxonomies"),
+                       F.array().cast("array<struct<code:string,desc:string,primary:boolean>>"))
+    addrs = F.col("r.addresses")
+    primary_tax = F.coalesce(F.try_element_at(F.filter(taxes, lambda t: t["primary"]), F.lit(1)),
+                             F.try_element_at(taxes, F.lit(1)))
+
+    def purpose(name: str) -> Column:
+        return F.try_element_at(F.filter(addrs, lambda a: F.upper(a["address_purpose"]) == name),
+                                F.lit(1))
+
+    loc, mail = purpose("LOCATION"), purpose("MAILING")
+    return parsed.select(
+        "npi", primary_tax["code"].alias("taxonomy_code"),
+        primary_tax["desc"].alias("taxonomy_desc"),
+        loc["address_1"].alias("location_address"), loc["postal_code"].alias("location_zip"),
+        mail["address_1"].alias("mailing_address"), mail["postal_code"].alias("mailing_zip"),
+        F.size(taxes).alias("taxonomy_count"),
+        F.coalesce(F.size(addrs), F.lit(0)).alias("address_count"))
+
+
+def provider_reference_file(providers: DataFrame, affiliations: DataFrame,
+                            territory: DataFrame, base: DataFrame,
+                            change_requests: DataFrame, p) -> DataFrame:
+    """Provider reference table of organisations.
+
+    Directory organisations are kept; organisations that claims bill but the
+    directory lacks are backfilled; every row carries its reporting parent
+    (ids remapped to the parent), a treating-site target flag, the sources
+    that know it and its territory.
+    """
+    orgs = organizations(providers).select(
+        "npi", F.trim("organization_name").alias("name"), F.lit(True).alias("in_directory"))
+    dir_ids = providers.select("npi")
+    window = base.where(F.col("event_date").between(F.lit(p.history_start), F.lit(p.as_of)))
+    billed = (window.where(F.col("billing_npi").isNotNull())
+              .select(F.col("billing_npi").alias("npi")).distinct()
+              .withColumn("in_claims", F.lit(True)))
+    backfill = (billed.join(dir_ids, "npi", "left_anti")
+                .select("npi", F.lit(None).cast("string").alias("name"),
+                        F.lit(False).alias("in_directory")))
+    rows = orgs.unionByName(backfill)
+    crm = (change_requests.where(F.col("object_type") == "OTX-0000-HCO")
+           .select(blank_to_null("entity_npi").alias("npi")).where(F.col("npi").isNotNull())
+           .distinct().withColumn("in_crm", F.lit(True)))
+    linked = (current_links(affiliations).select(F.col("parent_hco_npi").alias("npi"))
+              .distinct().withColumn("in_affiliations", F.lit(True)))
+    targets = (tag_events(base, p, p.history_start, p.as_of)
+               .where((F.col("source") == MEDICAL) & F.col("kind").isin(*TX_KINDS))
+               .select(F.col("billing_npi").alias("npi")).where(F.col("npi").isNotNull())
+               .distinct().withColumn("is_target", F.lit(True)))
+    parents = resolve_parent(providers).select("npi", "parent_npi", "parent_level")
+    j = (rows.join(billed, "npi", "left").join(crm, "npi", "left")
+         .join(linked, "npi", "left").join(targets, "npi", "left")
+         .join(parents, "npi", "left")
+         .join(territory.select("npi", "zip5", "territory_id", "region_id"), "npi", "left"))
+    flags = {"DIRECTORY": "in_directory", "CLAIMS": "in_claims", "CRM": "in_crm",
+             "AFFILIATIONS": "in_affiliations"}
+    sources = F.concat_ws(",", *[F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(k))
+                                 for k, c in flags.items()])
+    return j.select(
+        "npi", "name", F.coalesce("parent_npi", "npi").alias("reference_npi"),
+        F.coalesce("parent_level", F.lit("SELF")).alias("parent_level"),
+        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in flags.values()],
+        F.coalesce("is_target", F.lit(False)).alias("is_target"), sources.alias("sources"),
+        "zip5", "territory_id", "region_id")
