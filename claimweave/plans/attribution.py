@@ -547,3 +547,38 @@ WHERE rn = 1
 
 
 PRIMARY_PROVIDER_SQL = _primary_provider_sql()
+
+
+def _first_last_provider_sql() -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    from claimweave.plans.cohort import TIERED_COHORT_CTE
+    roles = (("first_dx", "ev WHERE kind LIKE 'DX%'", "event_date, npi"),
+             ("first_tx", "ev WHERE kind LIKE 'TX%'", "event_date, npi"),
+             ("latest", "cl", "event_date DESC, npi"),
+             ("latest_tx", "ev WHERE kind LIKE 'TX%'", "event_date DESC, npi"))
+    picks = "\n  UNION ALL\n".join(
+        f"  SELECT '{r}' AS role, patient_id, npi, event_date, row_number() OVER "
+        f"(PARTITION BY patient_id ORDER BY {o}) AS rn FROM {src}" for r, src, o in roles)
+    cols = ",\n       ".join(
+        f"max(CASE WHEN role = '{r}' THEN npi END) AS {r}_npi, "
+        f"max(CASE WHEN role = '{r}' THEN event_date END) AS {r}_date" for r, _, _ in roles)
+    return f"""
+WITH {CLAIM_EVENTS_CTE},{TIERED_COHORT_CTE},
+ev AS (SELECT DISTINCT e.patient_id, e.npi, e.event_date, e.kind FROM events e
+       JOIN cohort c ON c.patient_id = e.patient_id
+       WHERE e.npi IS NOT NULL AND e.event_date >= DATE '2020-08-01'),
+cl AS (SELECT DISTINCT k.patient_id, k.npi, k.event_date FROM claims k
+       JOIN cohort c ON c.patient_id = k.patient_id
+       WHERE k.npi IS NOT NULL AND k.event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'),
+picks AS (
+{picks}
+)
+SELECT c.patient_id,
+       {cols}
+FROM cohort c LEFT JOIN (SELECT * FROM picks WHERE rn = 1) p ON p.patient_id = c.patient_id
+GROUP BY c.patient_id
+"""
+
+
+# DuckDB statement of the first and latest providers of cohort patients.
+FIRST_LAST_PROVIDER_SQL = _first_last_provider_sql()

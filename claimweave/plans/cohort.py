@@ -311,3 +311,36 @@ SELECT patient_id, min(start_date) AS span_start,
        CASE WHEN max(e) = DATE '9999-12-31' THEN NULL ELSE max(e) END AS span_end
 FROM g GROUP BY patient_id, grp
 """
+
+
+def _events_sql(body: str) -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    if body.startswith(","):
+        return f"WITH {CLAIM_EVENTS_CTE}{body}"
+    return f"WITH {CLAIM_EVENTS_CTE}\n{body}"
+
+
+# DuckDB statement of the two-diagnosis rule (history window).
+MIN_DISTINCT_DATES_SQL = _events_sql("""
+SELECT patient_id, count(DISTINCT event_date) AS dx_dates, min(event_date) AS first_dx_date,
+       max(event_date) AS last_dx_date
+FROM events WHERE kind = 'DX_SPECIFIC' AND event_date >= DATE '2020-08-01'
+GROUP BY patient_id HAVING count(DISTINCT event_date) >= 2
+""")
+
+# DuckDB statement of the index date and 365-day diagnosis look-back.
+INDEX_LOOKBACK_SQL = _events_sql(""",
+tx AS (
+  SELECT patient_id, min(event_date) AS idx,
+         min(CASE WHEN kind = 'TX_INCUMBENT' THEN event_date END) AS fi,
+         min(CASE WHEN kind = 'TX_NEW' THEN event_date END) AS fn
+  FROM events WHERE kind LIKE 'TX%' GROUP BY patient_id
+)
+SELECT tx.patient_id, idx AS index_date,
+       CASE WHEN fi = idx AND fn = idx THEN 'BOTH' WHEN fi = idx THEN 'INCUMBENT'
+            ELSE 'NEW' END AS index_therapy,
+       min(e.event_date) AS first_lookback_dx_date
+FROM tx JOIN events e ON e.patient_id = tx.patient_id AND e.kind LIKE 'DX%'
+                     AND e.event_date BETWEEN idx - 365 AND idx
+GROUP BY tx.patient_id, idx, fi, fn
+""")

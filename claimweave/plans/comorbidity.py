@@ -266,3 +266,23 @@ def cluster_profiles(assignment: DataFrame, matrix: DataFrame, conditions: list[
     return (long.join(label, "cluster", "left")
             .select(F.col("cluster").cast("int"), "condition", "patients", "pct",
                     F.coalesce("label", F.lit("Low burden")).alias("label")))
+
+
+def _code_set_match_sql() -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    return f"""
+WITH {CLAIM_EVENTS_CTE},
+cm AS (SELECT bucket, subcategory, replace(upper(trim(code)), '.', '') AS code,
+              upper(trim(code_type)) AS code_type FROM code_map),
+c AS (SELECT * FROM claims WHERE event_date BETWEEN DATE '2019-01-01' AND DATE '2024-02-29'),
+t AS (SELECT patient_id, event_date, unnest(dx) AS code FROM c)
+SELECT DISTINCT t.patient_id, t.event_date, cm.bucket, cm.subcategory, cm.code
+FROM t JOIN cm ON cm.code = t.code AND cm.code_type = 'ICD10'
+UNION
+SELECT DISTINCT c.patient_id, c.event_date, cm.bucket, cm.subcategory, cm.code
+FROM c JOIN cm ON cm.code = replace(c.procedure_code, '.', '') AND cm.code_type = 'CPT'
+"""
+
+
+# DuckDB statement of claim codes matched to the comorbidity code map.
+CODE_SET_MATCH_SQL = _code_set_match_sql()

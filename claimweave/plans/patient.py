@@ -243,3 +243,75 @@ def patient_360(cohort: DataFrame, features: list[tuple[str, DataFrame]]) -> Dat
         cols = [F.col(c).alias(f"{prefix}_{c}") for c in frame.columns if c != "patient_id"]
         out = out.join(frame.select("patient_id", *cols), "patient_id", "left")
     return out
+
+
+def _events_cohort(body: str) -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    from claimweave.plans.cohort import TIERED_COHORT_CTE
+    return f"WITH {CLAIM_EVENTS_CTE},{TIERED_COHORT_CTE},{body}"
+
+
+# DuckDB statement of the journey milestones (study-period events, cohort).
+JOURNEY_MILESTONES_SQL = _events_cohort("""
+ev AS (SELECT e.* FROM events e JOIN cohort c ON c.patient_id = e.patient_id),
+f AS (
+  SELECT patient_id,
+         min(CASE WHEN kind LIKE 'DX%' THEN event_date END) AS first_dx_date,
+         min(CASE WHEN kind LIKE 'TX%' THEN event_date END) AS first_tx_date,
+         max(CASE WHEN kind LIKE 'TX%' THEN event_date END) AS latest_tx_date,
+         count(DISTINCT CASE WHEN kind LIKE 'TX%' THEN event_date END) AS tx_dates
+  FROM ev GROUP BY patient_id
+),
+a AS (
+  SELECT ev.patient_id, min(ev.event_date) AS first_tx_after_dx
+  FROM ev JOIN f ON f.patient_id = ev.patient_id
+  WHERE ev.kind LIKE 'TX%' AND ev.event_date >= f.first_dx_date GROUP BY ev.patient_id
+)
+SELECT c.patient_id, f.first_dx_date, f.first_tx_date, a.first_tx_after_dx, f.latest_tx_date,
+       CAST(round((a.first_tx_after_dx - f.first_dx_date) / 30.4375) AS INTEGER) AS months_to_tx,
+       CAST(round((f.latest_tx_date - f.first_tx_date) / 30.4375) AS INTEGER) AS months_on_tx,
+       coalesce(f.tx_dates, 0) AS tx_dates
+FROM cohort c LEFT JOIN f ON f.patient_id = c.patient_id
+LEFT JOIN a ON a.patient_id = c.patient_id
+""")
+
+# DuckDB statement of the current therapy (study period).
+CURRENT_THERAPY_SQL = _events_cohort("""
+tx AS (
+  SELECT patient_id, max(CASE WHEN kind = 'TX_NEW' THEN event_date END) AS ln,
+         max(CASE WHEN kind = 'TX_INCUMBENT' THEN event_date END) AS li
+  FROM events WHERE kind LIKE 'TX%' GROUP BY patient_id
+),
+oth AS (
+  SELECT patient_id, max(event_date) AS lo FROM claims
+  WHERE source = 'MEDICAL' AND event_date BETWEEN DATE '2019-01-01' AND DATE '2024-02-29'
+    AND procedure_code IN ('96365', '96366')
+    AND NOT coalesce(ndc11 IN ('72140011201', '72140011205', '81766020101', '81766020110'),
+                     false)
+  GROUP BY patient_id
+)
+SELECT patient_id,
+       CASE WHEN ln IS NOT NULL AND (li IS NULL OR li <= ln) THEN 'NEW'
+            WHEN li IS NOT NULL AND (lo IS NULL OR lo <= li) THEN 'INCUMBENT'
+            ELSE 'OTHER' END AS current,
+       ln AS latest_new_date, li AS latest_incumbent_date, lo AS latest_other_date
+FROM tx FULL JOIN oth USING (patient_id)
+""")
+
+# DuckDB statement of the latest insurance group of cohort patients.
+LATEST_INSURANCE_SQL = _events_cohort("""
+l AS (
+  SELECT * FROM (
+    SELECT c.patient_id, c.plan_id, c.event_date, p.insurance_group,
+           row_number() OVER (PARTITION BY c.patient_id
+                              ORDER BY c.event_date DESC, c.npi ASC NULLS LAST,
+                                       c.claim_id DESC) AS rn
+    FROM claims c JOIN cohort co ON co.patient_id = c.patient_id
+    JOIN plans p ON p.plan_id = c.plan_id
+    WHERE c.event_date <= DATE '2024-02-29') WHERE rn = 1
+)
+SELECT co.patient_id, l.plan_id, l.event_date AS claim_date,
+       coalesce(CASE WHEN upper(trim(l.insurance_group)) IN ('', '-', 'UNKNOWN') THEN NULL
+                     ELSE trim(l.insurance_group) END, 'Unknown') AS insurance_group
+FROM cohort co LEFT JOIN l ON l.patient_id = co.patient_id
+""")

@@ -311,3 +311,53 @@ SELECT therapy,
                        2) END AS denial_rate_pct
 FROM fills WHERE therapy IS NOT NULL GROUP BY therapy
 """
+
+
+def _payer_canonicalize_sql() -> str:
+    cases = "\n".join(f"              WHEN clean LIKE '%{f}%' THEN '{f}'" for f in PAYER_FAMILIES)
+    return f"""
+WITH c AS (
+  SELECT plan_id, payer_name,
+         upper(trim(regexp_replace(payer_name, '\\s+', ' ', 'g'))) AS clean
+  FROM plans
+),
+p AS (
+  SELECT plan_id, payer_name,
+         CASE WHEN payer_name IS NULL THEN 'UNKNOWN'
+{cases}
+              ELSE clean END AS parent_payer
+  FROM c
+)
+SELECT plan_id, payer_name, parent_payer,
+       1000 + dense_rank() OVER (ORDER BY parent_payer) AS canonical_payer_id
+FROM p
+"""
+
+
+# DuckDB statement of payer-family folding.
+PAYER_CANONICALIZE_SQL = _payer_canonicalize_sql()
+
+
+def _total_lives_sql() -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    from claimweave.plans.master import ZIP_TERRITORY_ASSIGN_SQL
+    return f"""
+WITH {CLAIM_EVENTS_CTE},
+terr AS ({ZIP_TERRITORY_ASSIGN_SQL}),
+r AS (
+  SELECT DISTINCT k.patient_id, coalesce(t.territory_id, 'UNKNOWN') AS territory_id,
+         coalesce(CAST(p.payer_id AS VARCHAR), 'UNKNOWN') AS payer_key
+  FROM claims k LEFT JOIN terr t ON t.npi = k.npi LEFT JOIN plans p ON p.plan_id = k.plan_id
+  WHERE k.event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+)
+SELECT 'TERRITORY_PAYER' AS level, territory_id, payer_key, count(DISTINCT patient_id) AS lives
+FROM r GROUP BY territory_id, payer_key
+UNION ALL SELECT 'PAYER', 'ALL', payer_key, count(DISTINCT patient_id) FROM r GROUP BY payer_key
+UNION ALL SELECT 'TERRITORY', territory_id, 'ALL', count(DISTINCT patient_id) FROM r
+GROUP BY territory_id
+UNION ALL SELECT 'NATIONAL', 'ALL', 'ALL', count(DISTINCT patient_id) FROM r
+"""
+
+
+# DuckDB statement of lives at the four territory and payer levels.
+TOTAL_LIVES_SQL = _total_lives_sql()

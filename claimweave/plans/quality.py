@@ -226,3 +226,36 @@ def dq_report(results: DataFrame) -> DataFrame:
         F.count("*").alias("checks"), F.count_if(F.col("status") == "FAIL").alias("failures"),
         F.count_if(F.col("status") == "WARN").alias("warnings"),
         F.count_if(F.col("status") == "PASS").alias("passes"))
+
+
+# DuckDB statement of the medical row rules.
+DQ_ROW_RULES_SQL = """
+WITH c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE patient_id IS NULL
+                     OR upper(trim(patient_id)) IN ('', '-', 'UNKNOWN')) AS patient_id_present,
+    count(*) FILTER (WHERE service_date IS NULL) AS service_date_present,
+    count(*) FILTER (WHERE service_date NOT BETWEEN DATE '2019-01-01' AND DATE '2024-03-31')
+      AS service_date_range,
+    count(*) FILTER (WHERE trim(place_of_service) <> ''
+                     AND NOT regexp_full_match(trim(place_of_service), '[0-9]{2}'))
+      AS place_of_service_format,
+    count(*) FILTER (WHERE diagnosis_codes IS NOT NULL
+                     AND NOT (starts_with(diagnosis_codes, '|')
+                              AND ends_with(diagnosis_codes, '|'))) AS diagnosis_codes_wrapped,
+    count(*) FILTER (WHERE procedure_code_type IS NOT NULL
+                     AND procedure_code_type NOT IN ('CPT', 'HCPCS'))
+      AS procedure_code_type_domain
+  FROM medical_events
+),
+u AS (
+  UNPIVOT c ON patient_id_present, service_date_present, service_date_range,
+               place_of_service_format, diagnosis_codes_wrapped, procedure_code_type_domain
+  INTO NAME check_name VALUE failed
+)
+SELECT 'medical_events' AS table_name, 'ROW' AS check_category, check_name,
+       CASE WHEN failed = 0 THEN 'PASS' WHEN failed <= total * 0.01 THEN 'WARN'
+            ELSE 'FAIL' END AS status,
+       failed AS failed_row_count, total AS total_row_count, '0.01' AS failure_threshold
+FROM u
+"""
