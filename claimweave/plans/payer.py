@@ -191,8 +191,6 @@ def market_share_rank(lives: DataFrame, rollup: DataFrame) -> DataFrame:
          .join(cohort, ["territory_id", "payer_key"], "left")
          .withColumn("cohort_patients", F.coalesce("cohort_patients", F.lit(0)).cast("bigint")))
     known = F.col("payer_key") != UNKNOWN
-    w = Window.partitionBy("territory_id", known.alias("k")).orderBy(
-        F.col("cohort_patients").desc())
     n_known = F.count_if(known).over(Window.partitionBy("territory_id"))
     ranked = (j.withColumn("k", known).withColumn("r", F.rank().over(
         Window.partitionBy("territory_id", "k").orderBy(F.col("cohort_patients").desc())))
