@@ -344,3 +344,40 @@ FROM tx JOIN events e ON e.patient_id = tx.patient_id AND e.kind LIKE 'DX%'
                      AND e.event_date BETWEEN idx - 365 AND idx
 GROUP BY tx.patient_id, idx, fi, fn
 """)
+
+
+# DuckDB statement of the 90-day repeat diagnosis rule.
+REPEAT_WITHIN_DAYS_SQL = _events_sql("""
+SELECT patient_id, arg_min(prev, prev) AS first_date, arg_min(event_date, prev) AS second_date
+FROM (SELECT patient_id, event_date,
+             lag(event_date) OVER (PARTITION BY patient_id ORDER BY event_date) AS prev
+      FROM (SELECT DISTINCT patient_id, event_date FROM events WHERE kind LIKE 'DX%'))
+WHERE event_date - prev <= 90
+GROUP BY patient_id
+""")
+
+# DuckDB statement of evidence segments (age as of 2024).
+def _evidence_segments_sql() -> str:
+    from claimweave.plans.patient import PATIENT_DEMOGRAPHICS_SQL
+    return _events_sql(f""",
+demo AS ({PATIENT_DEMOGRAPHICS_SQL}),
+c AS (
+  SELECT patient_id,
+         count(DISTINCT CASE WHEN kind LIKE 'DX%' THEN event_date END) AS dx_dates,
+         count(DISTINCT CASE WHEN kind LIKE 'TX%' THEN event_date END) AS tx_dates
+  FROM events GROUP BY patient_id
+),
+s AS (
+  SELECT c.*, CASE WHEN d.gender = 'M' AND d.age <= 5 THEN 'MALE_0_5'
+                   WHEN d.gender = 'M' AND d.age > 5 THEN 'MALE_6_PLUS'
+                   WHEN d.gender = 'F' THEN 'FEMALE' ELSE 'UNKNOWN' END AS segment
+  FROM c LEFT JOIN demo d ON d.patient_id = c.patient_id WHERE c.dx_dates >= 1
+)
+SELECT patient_id, segment, dx_dates, tx_dates,
+       (segment = 'MALE_0_5' AND dx_dates >= 2) OR (segment <> 'MALE_0_5' AND dx_dates >= 20)
+       OR (dx_dates >= 1 AND tx_dates >= 2) AS qualifies
+FROM s
+""")
+
+
+EVIDENCE_SEGMENTS_SQL = _evidence_segments_sql()

@@ -315,3 +315,70 @@ SELECT co.patient_id, l.plan_id, l.event_date AS claim_date,
                      ELSE trim(l.insurance_group) END, 'Unknown') AS insurance_group
 FROM cohort co LEFT JOIN l ON l.patient_id = co.patient_id
 """)
+
+
+# DuckDB statement of the current geography (cutoff 2024-02-29).
+CURRENT_GEOGRAPHY_SQL = """
+WITH r AS (
+  SELECT patient_id, CASE WHEN trim(patient_state) = '' THEN NULL ELSE trim(patient_state) END
+           AS patient_state,
+         CASE WHEN trim(patient_zip3) IN ('000', '') THEN NULL ELSE trim(patient_zip3) END
+           AS patient_zip3,
+         valid_to_date,
+         (valid_to_date IS NULL OR valid_to_date >= DATE '2024-02-29') AS is_valid
+  FROM patient_profiles
+)
+SELECT patient_id, patient_state, patient_zip3, valid_to_date, is_valid FROM (
+  SELECT *, row_number() OVER (PARTITION BY patient_id
+                               ORDER BY is_valid DESC, valid_to_date DESC NULLS FIRST,
+                                        patient_state ASC NULLS LAST,
+                                        patient_zip3 ASC NULLS LAST) AS rn
+  FROM r) WHERE rn = 1
+"""
+
+# DuckDB statement of one demographic row per patient.
+PATIENT_DEMOGRAPHICS_SQL = f"""
+WITH g AS ({CURRENT_GEOGRAPHY_SQL}),
+d AS (
+  SELECT patient_id, year(patient_yob) AS birth_year, gg FROM (
+    SELECT patient_id, patient_yob, upper(trim(patient_gender)) AS gg,
+           row_number() OVER (PARTITION BY patient_id
+                              ORDER BY patient_yob DESC NULLS LAST,
+                                       upper(trim(patient_gender)) ASC NULLS LAST) AS rn
+    FROM patient_profiles) WHERE rn = 1
+)
+SELECT d.patient_id, CAST(birth_year AS INTEGER) AS birth_year,
+       CASE WHEN gg IN ('M', 'F') THEN gg ELSE 'Unknown' END AS gender,
+       CAST(2024 - birth_year AS INTEGER) AS age,
+       CASE WHEN birth_year IS NULL THEN 'Unknown' WHEN 2024 - birth_year < 5 THEN '<5'
+            WHEN 2024 - birth_year <= 10 THEN '5-10' WHEN 2024 - birth_year <= 16 THEN '11-16'
+            ELSE '17+' END AS age_band,
+       coalesce(g.patient_state IN ('IL', 'MO', 'NY', 'NJ', 'PA', 'TN'), false)
+         AS screening_state
+FROM d LEFT JOIN g ON g.patient_id = d.patient_id
+"""
+
+
+def _events_only(body: str) -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    return f"WITH {CLAIM_EVENTS_CTE}\n{body}"
+
+
+# DuckDB statement of therapy switching (study period).
+THERAPY_SWITCH_SQL = _events_only("""
+SELECT patient_id,
+       CASE WHEN fn IS NOT NULL AND NOT inc THEN 'New' WHEN fn IS NOT NULL THEN 'Switched'
+            ELSE 'Not on new therapy' END AS status,
+       CASE WHEN fn IS NOT NULL AND inc THEN fn END AS switch_date, fn AS first_new_date
+FROM (SELECT patient_id, min(CASE WHEN kind = 'TX_NEW' THEN event_date END) AS fn,
+             bool_or(kind = 'TX_INCUMBENT') AS inc
+      FROM events WHERE kind LIKE 'TX%' GROUP BY patient_id)
+""")
+
+# DuckDB statement of distinct diagnosis dates per patient and quarter.
+QUARTERLY_FREQUENCY_SQL = _events_only("""
+SELECT patient_id, CAST(date_trunc('quarter', event_date) AS DATE) AS quarter_start,
+       count(DISTINCT event_date) AS dx_dates
+FROM events WHERE kind LIKE 'DX%' AND event_date >= DATE '2020-08-01'
+GROUP BY patient_id, date_trunc('quarter', event_date)
+""")

@@ -359,3 +359,21 @@ UNION ALL SELECT 'NATIONAL', 'ALL', 'ALL', count(DISTINCT patient_id) FROM r
 
 # DuckDB statement of lives at the four territory and payer levels.
 TOTAL_LIVES_SQL = _total_lives_sql()
+
+
+def _new_patient_flags_sql() -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    return f"""
+WITH {CLAIM_EVENTS_CTE}
+SELECT patient_id, ft AS first_tx_date, ft >= DATE '2024-01-29' AS new_1m,
+       ft >= DATE '2023-11-29' AS new_3m, fn AS first_new_date,
+       coalesce(fn >= DATE '2024-01-29', false) AS new_therapy_1m,
+       coalesce(fn >= DATE '2023-11-29', false) AS new_therapy_3m
+FROM (SELECT patient_id, min(event_date) AS ft,
+             min(CASE WHEN kind = 'TX_NEW' THEN event_date END) AS fn
+      FROM events WHERE kind LIKE 'TX%' GROUP BY patient_id)
+"""
+
+
+# DuckDB statement of new-patient flags (cutoff 2024-02-29).
+NEW_PATIENT_FLAGS_SQL = _new_patient_flags_sql()
