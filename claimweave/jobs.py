@@ -40,7 +40,7 @@ def _territory(ws: Workspace) -> DataFrame:
 
 
 def _matches(ws: Workspace) -> DataFrame:
-    return comorbidity.code_set_match(ws.base, ws.t.code_map, ws.p)
+    return ws.matches
 
 
 def _diagnosed(ws: Workspace) -> DataFrame:

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimweave.functions.params import StudyParams
 from claimweave.plans.claims import DX_KINDS
 from claimweave.plans.patient import normalized_code_map
+from claimweave.session import shared_dir
 
 
 def code_set_match(base: DataFrame, code_map: DataFrame, p: StudyParams) -> DataFrame:
@@ -220,29 +222,36 @@ def kmeans_assign(spark: SparkSession, matrix: DataFrame, conditions: list[str],
                   seed: int = 42, refine_iterations: int = 20) -> DataFrame:
     """K-means cluster of every patient with at least one condition.
 
-    MLlib k-means (k-means|| start, seed) finds the clustering; a few Lloyd
+    MLlib k-means (k-means|| start, seed) finds the clustering on vectors
+    persisted once (MLlib reads its input every iteration); a few Lloyd
     refinement passes then make the assignment consistent with the member
-    means: every patient is nearest to its own cluster's centroid.  Each
-    pass moves only k x d centroid values through the driver.
+    means, so every patient is nearest to its own cluster's centroid.  Each
+    pass moves only k x d centroid values through the driver, and the final
+    assignment is checkpointed to the shared folder before the caches go.
     """
-    points = _vectors(matrix, conditions)
-    if not conditions:
-        return points.select("patient_id", F.lit(0).alias("cluster"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="v") \
+    shared_dir(spark)
+    points = _vectors(matrix, conditions).persist(StorageLevel.MEMORY_AND_DISK)
+    if not conditions or points.isEmpty():
+        points.unpersist()
+        return matrix.where(F.lit(False)).select("patient_id", F.lit(0).alias("cluster"))
+    model = KMeans(k=k, seed=seed, featuresCol="v") \
         .fit(points.select(array_to_vector("x").alias("v")))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(points, centers).cache()
+    assigned = _assign(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
     for _ in range(refine_iterations):
         means = _centroids(assigned, len(conditions))
         new_centers = [means.get(i, centers[i]) for i in range(len(centers))]
         if new_centers == centers:
             break
         centers = new_centers
-        nxt = _assign(points, centers).cache()
+        nxt = _assign(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
         nxt.count()
         assigned.unpersist()
         assigned = nxt
-    return assigned.select("patient_id", "cluster")
+    result = assigned.select("patient_id", "cluster").checkpoint()
+    assigned.unpersist()
+    points.unpersist()
+    return result
 
 
 def cluster_profiles(assignment: DataFrame, matrix: DataFrame, conditions: list[str],

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
-from claimweave.plans import attribution, claims, cohort, patient
+from claimweave.plans import attribution, claims, cohort, comorbidity, patient
 from claimweave.session import shared_dir
 from claimweave.sources import sinks
 from claimweave.sources.tables import Tables
@@ -78,6 +78,12 @@ class Workspace:
         return self._keep(self.base.join(self.cohort.select("patient_id"), "patient_id",
                                          "left_semi"), "cohort_claims")
 
+    @cached_property
+    def matches(self) -> DataFrame:
+        """Claim codes matched to the comorbidity code map (study period)."""
+        return self._keep(comorbidity.code_set_match(self.base, self.t.code_map, self.p),
+                          "code_matches")
+
     # -- cohort -------------------------------------------------------------
     @cached_property
     def cohort(self) -> DataFrame:
