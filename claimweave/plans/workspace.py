@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
 from claimweave.plans import attribution, claims, cohort, comorbidity, patient
 from claimweave.session import shared_dir
-from claimweave.sources import sinks
 from claimweave.sources.tables import Tables
 
 
@@ -46,7 +45,9 @@ class Workspace:
         if self._store is None:
             self._store = os.path.join(shared_dir(self.spark), "workspace",
                                        uuid.uuid4().hex[:12])
-        return self.spark.read.parquet(sinks.write_snapshot(df, os.path.join(self._store, name)))
+        path = os.path.join(self._store, name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- claims -------------------------------------------------------------
     @cached_property
