@@ -274,3 +274,45 @@ WITH {CLAIM_EVENTS_CTE}
 SELECT patient_id, npi, event_date, kind, source FROM events
 WHERE event_date >= DATE '2020-08-01'
 """
+
+# DuckDB statement of the unified claim timeline.
+UNIFY_CLAIMS_SQL = f"""
+SELECT 'MEDICAL' AS source, medical_event_id AS claim_id, patient_id, service_date AS event_date,
+       coalesce({_BLANK.format(c='rendering_npi')}, {_BLANK.format(c='referring_npi')}) AS npi,
+       {_BLANK.format(c='plan_id')} AS plan_id,
+       list_sort(list_distinct(list_filter(
+         list_transform(string_split(coalesce(diagnosis_codes, ''), '|'),
+                        lambda x: replace(upper(trim(x)), '.', '')),
+         lambda x: x <> ''))) AS diagnosis_codes,
+       upper({_BLANK.format(c='ndc11')}) AS ndc11,
+       upper({_BLANK.format(c='procedure_code')}) AS procedure_code, NULL::BOOLEAN AS paid
+FROM medical_events WHERE {_BLANK.format(c='patient_id')} IS NOT NULL
+UNION ALL
+SELECT 'PHARMACY', pharmacy_event_id, patient_id, fill_date,
+       {_BLANK.format(c='prescriber_npi')},
+       coalesce({_BLANK.format(c='primary_plan_id')}, {_BLANK.format(c='secondary_plan_id')}),
+       CASE WHEN coalesce(replace(upper(trim(diagnosis_code)), '.', ''), '') = ''
+            THEN []::VARCHAR[] ELSE [replace(upper(trim(diagnosis_code)), '.', '')] END,
+       upper({_BLANK.format(c='ndc11')}), NULL,
+       coalesce(upper(trim(transaction_result)) = 'PAID', false)
+FROM pharmacy_events WHERE {_BLANK.format(c='patient_id')} IS NOT NULL
+"""
+
+# DuckDB statement of therapy classification of every claim.
+CLASSIFY_CLAIMS_SQL = f"""
+WITH u AS ({UNIFY_CLAIMS_SQL}),
+f AS (
+  SELECT *, coalesce(ndc11 IN ('81766020101', '81766020110'), false) AS nn,
+         coalesce(procedure_code = 'J3590' AND event_date >= DATE '2023-06-01', false) AS np,
+         coalesce(ndc11 IN ('72140011201', '72140011205'), false) AS inn,
+         coalesce(procedure_code = 'J3285', false) AS ip
+  FROM u
+)
+SELECT source, claim_id, patient_id, event_date,
+       CASE WHEN nn OR np THEN 'NEW' WHEN inn OR ip THEN 'INCUMBENT' ELSE 'OTHER' END AS therapy,
+       CASE WHEN nn OR np THEN (CASE WHEN nn AND np THEN 'BOTH' WHEN nn THEN 'DRUG'
+                                     ELSE 'PROCEDURE' END)
+            WHEN inn OR ip THEN (CASE WHEN inn AND ip THEN 'BOTH' WHEN inn THEN 'DRUG'
+                                      ELSE 'PROCEDURE' END) END AS code_type
+FROM f
+"""

@@ -295,3 +295,35 @@ FROM c JOIN cm ON cm.code = replace(c.procedure_code, '.', '') AND cm.code_type
 
 # DuckDB statement of claim codes matched to the comorbidity code map.
 CODE_SET_MATCH_SQL = _code_set_match_sql()
+
+
+def _matched(body: str) -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    return f"""
+WITH {CLAIM_EVENTS_CTE},
+m AS ({CODE_SET_MATCH_SQL.replace(f"WITH {CLAIM_EVENTS_CTE},", "WITH ")}),
+pop AS (SELECT DISTINCT patient_id FROM events WHERE kind LIKE 'DX%')
+{body}"""
+
+
+# DuckDB statement of per-patient condition and category lists.
+COMORBIDITY_PROFILE_SQL = _matched("""
+SELECT patient_id, array_to_string(list_sort(list_distinct(list(subcategory))), ', ')
+         AS conditions,
+       CAST(count(DISTINCT subcategory) AS INTEGER) AS condition_count,
+       array_to_string(list_sort(list_distinct(list(bucket))), ', ') AS categories,
+       CAST(count(DISTINCT bucket) AS INTEGER) AS category_count
+FROM m GROUP BY patient_id
+""")
+
+# DuckDB statement of the recurrence distribution of conditions.
+RECURRENCE_DISTRIBUTION_SQL = _matched("""
+SELECT * FROM (WITH per AS (
+  SELECT patient_id, bucket, subcategory, count(DISTINCT event_date) AS n FROM m
+  WHERE patient_id IN (SELECT patient_id FROM pop) GROUP BY 1, 2, 3
+)
+SELECT bucket, subcategory, CASE WHEN n >= 3 THEN '3+' ELSE CAST(n AS VARCHAR) END AS dates_band,
+       count(*) AS patients,
+       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY bucket, subcategory), 2) AS pct
+FROM per GROUP BY 1, 2, 3)
+""")

@@ -326,3 +326,63 @@ FROM latest
 WHERE order_date IS NOT NULL AND order_date <= DATE '2024-02-29'
 GROUP BY account_id
 """
+
+_LATEST_INVOICES_CTE = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice_number
+                                 ORDER BY ingestion_date DESC, quantity_shipped DESC,
+                                          order_date ASC NULLS LAST, invoice_date ASC NULLS LAST,
+                                          account_id, account_type, ndc,
+                                          ship_to_postal_code ASC NULLS LAST,
+                                          is_current ASC NULLS LAST) AS rn
+    FROM shipments) WHERE rn = 1
+)"""
+
+# DuckDB statement of new ordering accounts per month and type.
+FIRST_ORDER_ACCOUNTS_SQL = f"""
+WITH {_LATEST_INVOICES_CTE},
+o AS (SELECT account_id, order_date, upper(trim(account_type)) AS account_type FROM latest
+      WHERE quantity_shipped > 0 AND order_date IS NOT NULL AND order_date <= DATE '2024-02-29'),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+                     ORDER BY order_date, account_type ASC NULLS LAST) AS rn FROM o) WHERE rn = 1)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, account_type,
+       count(*) AS new_accounts
+FROM f GROUP BY 1, 2
+"""
+
+# DuckDB statement of the yearly channel split.
+CHANNEL_SPLIT_SQL = f"""
+WITH {_LATEST_INVOICES_CTE},
+p AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year,
+         CASE WHEN upper(trim(account_type)) = 'SPECIALTY PHARMACY' THEN 'SPECIALTY_PHARMACY'
+              ELSE 'HCO' END AS channel,
+         CAST(sum(quantity_shipped) AS BIGINT) AS units
+  FROM latest WHERE order_date BETWEEN DATE '2019-01-01' AND DATE '2024-02-29'
+  GROUP BY 1, 2
+)
+SELECT year, channel, units,
+       CASE WHEN sum(units) OVER (PARTITION BY year) = 0 THEN NULL
+            ELSE round(100.0 * units / sum(units) OVER (PARTITION BY year), 2) END AS share_pct
+FROM p
+"""
+
+# DuckDB statement of target-account activity (cutoff 2024-02-29).
+TARGET_ACCOUNT_ACTIVITY_SQL = f"""
+WITH {_LATEST_INVOICES_CTE},
+t AS (SELECT DISTINCT account_id, upper(trim(account_type)) AS account_type FROM shipments
+      WHERE upper(trim(account_type)) IN ('HOSPITAL', 'CLINIC', 'HOME INFUSION')),
+a AS (
+  SELECT account_id,
+         bool_or(order_date BETWEEN DATE '2023-03-01' AND DATE '2024-02-29') AS active,
+         bool_or(order_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-29') AS this_month,
+         bool_or(order_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31') AS last_month
+  FROM latest WHERE quantity_shipped > 0 GROUP BY account_id
+)
+SELECT t.account_type, count(*) AS targets,
+       count(*) FILTER (WHERE a.active) AS active,
+       count(*) FILTER (WHERE a.this_month) AS this_month,
+       count(*) FILTER (WHERE a.last_month) AS last_month
+FROM t LEFT JOIN a ON a.account_id = t.account_id GROUP BY t.account_type
+"""

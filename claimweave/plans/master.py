@@ -559,3 +559,24 @@ def provider_reference_file(providers: DataFrame, affiliations: DataFrame,
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in flags.values()],
         F.coalesce("is_target", F.lit(False)).alias("is_target"), sources.alias("sources"),
         "zip5", "territory_id", "region_id")
+
+# DuckDB statement of provider ids found in claims, the directory or both.
+_B = "CASE WHEN upper(trim({c})) IN ('', '-', 'UNKNOWN') THEN NULL ELSE trim({c}) END"
+SOURCE_OVERLAP_SQL = f"""
+WITH l AS (
+  SELECT unnest(list_distinct([{_B.format(c='rendering_npi')}, {_B.format(c='referring_npi')},
+                               {_B.format(c='billing_npi')}])) AS npi
+  FROM medical_events
+  UNION ALL
+  SELECT unnest(list_distinct([{_B.format(c='prescriber_npi')},
+                               {_B.format(c='pharmacy_npi')}]))
+  FROM pharmacy_events
+),
+lc AS (SELECT npi, count(*) AS claim_rows FROM l GROUP BY npi),
+rc AS (SELECT DISTINCT npi FROM providers)
+SELECT coalesce(lc.npi, rc.npi) AS npi,
+       CASE WHEN lc.npi IS NOT NULL AND rc.npi IS NOT NULL THEN 'BOTH'
+            WHEN lc.npi IS NOT NULL THEN 'LEFT_ONLY' ELSE 'RIGHT_ONLY' END AS presence,
+       coalesce(lc.claim_rows, 0) AS claim_rows
+FROM lc FULL JOIN rc ON lc.npi = rc.npi
+"""

@@ -259,3 +259,38 @@ SELECT 'medical_events' AS table_name, 'ROW' AS check_category, check_name,
        failed AS failed_row_count, total AS total_row_count, '0.01' AS failure_threshold
 FROM u
 """
+
+# DuckDB statement of grain checks.
+DQ_UNIQUE_GRAIN_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, 'GRAIN' AS check_category, 'unique_{k}' AS check_name,
+       CASE WHEN sum(n) = count(*) THEN 'PASS' ELSE 'FAIL' END AS status,
+       count(*) FILTER (WHERE n > 1) AS duplicated_keys,
+       CAST(sum(n) - count(*) AS BIGINT) AS failed_row_count,
+       CAST(sum(n) AS BIGINT) AS total_row_count
+FROM (SELECT {k}, count(*) AS n FROM {t} GROUP BY {k})""" for t, k in GRAINS.items())
+
+# DuckDB statement of feed freshness (as of 2024-04-15).
+DQ_FRESHNESS_SQL = """
+WITH f AS (
+  SELECT 'medical_events' AS table_name, max(service_date) AS latest, count(*) AS total,
+         count(*) FILTER (WHERE service_date > DATE '2024-04-15') AS future
+  FROM medical_events
+  UNION ALL
+  SELECT 'pharmacy_events', max(fill_date), count(*),
+         count(*) FILTER (WHERE fill_date > DATE '2024-04-15')
+  FROM pharmacy_events
+),
+j AS (SELECT a.*, b.latest AS other FROM f a JOIN f b ON a.table_name <> b.table_name)
+SELECT table_name, 'FRESHNESS' AS check_category, 'recent' AS check_name,
+       CASE WHEN latest >= DATE '2024-02-15' THEN 'PASS' ELSE 'FAIL' END AS status,
+       latest AS latest_date, 0::BIGINT AS failed_row_count, total AS total_row_count FROM j
+UNION ALL
+SELECT table_name, 'FRESHNESS', 'not_future',
+       CASE WHEN latest <= DATE '2024-04-15' THEN 'PASS' ELSE 'FAIL' END, latest, future, total
+FROM j
+UNION ALL
+SELECT table_name, 'FRESHNESS', 'aligned',
+       CASE WHEN date_trunc('month', latest) = date_trunc('month', other) THEN 'PASS'
+            ELSE 'FAIL' END, latest, 0::BIGINT, total
+FROM j
+"""
