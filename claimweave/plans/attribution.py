@@ -582,3 +582,127 @@ GROUP BY c.patient_id
 
 # DuckDB statement of the first and latest providers of cohort patients.
 FIRST_LAST_PROVIDER_SQL = _first_last_provider_sql()
+
+
+def _cohort_sql(body: str) -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    from claimweave.plans.cohort import TIERED_COHORT_CTE
+    return f"WITH {CLAIM_EVENTS_CTE},{TIERED_COHORT_CTE},{body}"
+
+
+# DuckDB statement of the latest treating provider with visit statistics.
+RECENT_TREATING_PROVIDER_SQL = _cohort_sql("""
+n AS (SELECT * FROM events WHERE npi IS NOT NULL),
+l AS (SELECT * FROM (SELECT patient_id, npi, event_date,
+                            row_number() OVER (PARTITION BY patient_id
+                                               ORDER BY event_date DESC, npi DESC) AS rn
+                     FROM n WHERE kind LIKE 'TX%') WHERE rn = 1),
+s AS (SELECT patient_id, npi, count(DISTINCT event_date) AS visits, max(event_date) AS last_visit
+      FROM n GROUP BY 1, 2)
+SELECT l.patient_id, l.npi, l.event_date AS latest_tx_date, s.visits, s.last_visit
+FROM l JOIN s ON s.patient_id = l.patient_id AND s.npi = l.npi
+""")
+
+
+def _top_providers_sql() -> str:
+    cols = ",\n       ".join(f"max(CASE WHEN rn = {i} THEN npi END) AS npi_{i}, "
+                              f"max(CASE WHEN rn = {i} THEN visits END) AS visits_{i}"
+                              for i in range(1, 6))
+    return _cohort_sql(f"""
+v AS (SELECT DISTINCT k.patient_id, k.npi, k.event_date FROM claims k
+      JOIN cohort c ON c.patient_id = k.patient_id
+      WHERE k.npi IS NOT NULL AND k.event_date BETWEEN DATE '2019-03-01' AND DATE '2024-02-29'),
+p AS (SELECT patient_id, npi, count(*) FILTER (WHERE event_date >= DATE '2021-03-01') AS rd,
+             max(event_date) FILTER (WHERE event_date >= DATE '2021-03-01') AS rl,
+             count(*) AS visits FROM v GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY rd DESC, rl DESC, npi) AS rn
+      FROM p WHERE rd > 0)
+SELECT c.patient_id,
+       {cols}
+FROM cohort c LEFT JOIN r ON r.patient_id = c.patient_id AND r.rn <= 5
+GROUP BY c.patient_id
+""")
+
+
+# DuckDB statement of the five most-seen providers per cohort patient.
+TOP_PROVIDERS_WIDE_SQL = _top_providers_sql()
+
+# DuckDB statement of most-visits attribution over 1..5-year look-backs.
+LOOKBACK_ATTRIBUTION_SQL = _cohort_sql("""
+d AS (SELECT DISTINCT k.patient_id, k.npi, k.event_date FROM claims k
+      JOIN cohort c ON c.patient_id = k.patient_id
+      WHERE k.npi IS NOT NULL AND k.event_date <= DATE '2024-02-29'),
+w AS (SELECT years, CAST(DATE '2024-02-29' - to_months(12 * years) AS DATE) + 1 AS start
+      FROM range(1, 6) t(years)),
+p AS (SELECT d.patient_id, w.years, d.npi, count(*) AS visits, max(d.event_date) AS last_visit
+      FROM d JOIN w ON d.event_date >= w.start GROUP BY 1, 2, 3)
+SELECT patient_id, CAST(years AS INTEGER) AS years, npi, visits, last_visit FROM (
+  SELECT *, row_number() OVER (PARTITION BY patient_id, years
+                               ORDER BY visits DESC, last_visit DESC, npi) AS rn FROM p)
+WHERE rn = 1
+""")
+
+# DuckDB statement of each provider's highest role over cohort patients.
+PROVIDER_INCLUSION_REASON_SQL = _cohort_sql("""
+ev AS (SELECT e.* FROM events e JOIN cohort c ON c.patient_id = e.patient_id
+       WHERE e.npi IS NOT NULL AND e.event_date >= DATE '2020-08-01'),
+f AS (SELECT patient_id, CASE WHEN kind LIKE 'TX%' THEN 'TX' ELSE 'DX' END AS grp, npi,
+             min(event_date) AS fd FROM ev GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY patient_id, grp ORDER BY fd, npi) AS rn FROM f),
+h AS (SELECT patient_id, npi,
+             CASE rn WHEN 1 THEN 'FIRST' WHEN 2 THEN 'SECOND' ELSE 'THIRD' END || '_' || grp
+               AS reason FROM r WHERE rn <= 3),
+p AS (SELECT *, CASE reason WHEN 'FIRST_TX' THEN 1 WHEN 'FIRST_DX' THEN 2
+                            WHEN 'SECOND_TX' THEN 3 WHEN 'SECOND_DX' THEN 4
+                            WHEN 'THIRD_TX' THEN 5 ELSE 6 END AS prec FROM h),
+b AS (SELECT npi, min(prec) AS mp FROM p GROUP BY npi)
+SELECT p.npi, p.reason, count(DISTINCT p.patient_id) AS patients
+FROM p JOIN b ON b.npi = p.npi AND p.prec = b.mp GROUP BY p.npi, p.reason
+""")
+
+
+def _site_mix_sql() -> str:
+    b = "CASE WHEN upper(trim({c})) IN ('', '-', 'UNKNOWN') THEN NULL ELSE trim({c}) END"
+    sites = "\n".join(f"       WHEN '{k}' THEN '{v}'" for k, v in PLACE_OF_SERVICE.items())
+    return f"""
+WITH t AS (
+  SELECT medical_event_id, patient_id, trim(place_of_service) AS pos,
+         {b.format(c='billing_npi')} AS bn
+  FROM medical_events
+  WHERE {b.format(c='patient_id')} IS NOT NULL
+    AND service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+    AND (coalesce(upper({b.format(c='ndc11')}) IN ('72140011201', '72140011205',
+                                                   '81766020101', '81766020110'), false)
+         OR coalesce(upper({b.format(c='procedure_code')}) = 'J3285', false)
+         OR coalesce(upper({b.format(c='procedure_code')}) = 'J3590'
+                     AND service_date >= DATE '2023-06-01', false))
+)
+SELECT CASE WHEN pos IS NULL OR pos = '' THEN 'Unknown'
+            ELSE (CASE pos
+{sites}
+                  ELSE 'Other' END) END AS site,
+       coalesce(p.primary_specialty, 'Unknown') AS hco_type,
+       count(DISTINCT t.patient_id) AS patients, count(DISTINCT t.medical_event_id) AS claims
+FROM t LEFT JOIN providers p ON p.npi = t.bn GROUP BY 1, 2
+"""
+
+
+# DuckDB statement of treated patients by site of care and organisation type.
+SITE_OF_CARE_MIX_SQL = _site_mix_sql()
+
+# DuckDB statement of patients and claims per procedure code.
+CODE_VOLUME_SQL = """
+WITH c AS (
+  SELECT upper(CASE WHEN upper(trim(procedure_code)) IN ('', '-', 'UNKNOWN') THEN NULL
+                    ELSE trim(procedure_code) END) AS pc, patient_id, medical_event_id
+  FROM medical_events WHERE service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+),
+cpt AS (SELECT replace(upper(trim(code)), '.', '') AS pc, min(subcategory) AS d FROM code_map
+        WHERE upper(trim(code_type)) = 'CPT' GROUP BY 1)
+SELECT c.pc AS procedure_code,
+       CASE WHEN c.pc = 'J3285' THEN 'Incumbent therapy'
+            WHEN c.pc = 'J3590' THEN 'New therapy (generic code)' ELSE min(cpt.d) END
+         AS description,
+       count(DISTINCT c.patient_id) AS patients, count(DISTINCT c.medical_event_id) AS claims
+FROM c LEFT JOIN cpt ON cpt.pc = c.pc WHERE c.pc IS NOT NULL GROUP BY c.pc
+"""

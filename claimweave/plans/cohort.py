@@ -134,7 +134,8 @@ def untreated_patients(base: DataFrame, hist_events: DataFrame, study_events: Da
               .select("source", "claim_id", "patient_id", "event_date", "npi"))
     return (claims.join(diagnosed, "patient_id", "left_semi")
             .join(treated, "patient_id", "left_anti")
-            .dropDuplicates(["source", "claim_id"]))
+            .dropDuplicates(["source", "claim_id"])
+            .select("source", "claim_id", "patient_id", "event_date", "npi"))
 
 
 def index_lookback(events: DataFrame, days: int = 365) -> DataFrame:
@@ -381,3 +382,49 @@ FROM s
 
 
 EVIDENCE_SEGMENTS_SQL = _evidence_segments_sql()
+
+
+def _active_cohort_sql() -> str:
+    from claimweave.plans.patient import PATIENT_DEMOGRAPHICS_SQL
+    return _events_sql(f""",
+demo AS ({PATIENT_DEMOGRAPHICS_SQL}),
+pp AS (
+  SELECT patient_id,
+         count(DISTINCT CASE WHEN kind = 'DX_SPECIFIC' AND event_date >= DATE '2020-08-01'
+                             THEN event_date END) AS sd,
+         bool_or(kind = 'TX_INCUMBENT') AS inc,
+         bool_or(kind LIKE 'TX%' AND event_date >= DATE '2023-08-01') AS rtx,
+         max(CASE WHEN kind LIKE 'TX%' THEN event_date END) AS latest_tx_date
+  FROM events GROUP BY patient_id
+),
+txc AS (
+  SELECT patient_id, event_date,
+         source = 'MEDICAL' AND coalesce(procedure_code = 'J3590', false)
+         AND NOT coalesce(ndc11 IN ('72140011201', '72140011205', '81766020101',
+                                    '81766020110'), false) AS generic_only
+  FROM claims
+  WHERE event_date BETWEEN DATE '2019-01-01' AND DATE '2024-02-29' AND (source = 'MEDICAL' OR paid)
+    AND (coalesce(ndc11 IN ('72140011201', '72140011205', '81766020101', '81766020110'), false)
+         OR coalesce(procedure_code = 'J3285', false)
+         OR coalesce(procedure_code = 'J3590' AND event_date >= DATE '2023-06-01', false))
+),
+dayx AS (SELECT patient_id, event_date, bool_and(generic_only) AS allg FROM txc GROUP BY 1, 2),
+lat AS (SELECT patient_id, arg_max(allg, event_date) AS lg FROM dayx GROUP BY 1)
+SELECT k.patient_id, k.latest_tx_date FROM pp k
+WHERE (k.sd >= 2 OR k.inc) AND k.rtx
+  AND NOT EXISTS (SELECT 1 FROM lat JOIN demo d ON d.patient_id = lat.patient_id
+                  WHERE lat.patient_id = k.patient_id AND lat.lg AND d.gender = 'F')
+""")
+
+
+# DuckDB statement of the newer cohort rule with the generic-code exclusion.
+ACTIVE_COHORT_SQL = _active_cohort_sql()
+
+# DuckDB statement of all claims of diagnosed, untreated patients.
+UNTREATED_PATIENTS_SQL = _events_sql("""
+SELECT DISTINCT source, claim_id, patient_id, event_date, npi FROM claims
+WHERE event_date <= DATE '2024-02-29'
+  AND patient_id IN (SELECT patient_id FROM events
+                     WHERE kind LIKE 'DX%' AND event_date >= DATE '2020-08-01')
+  AND patient_id NOT IN (SELECT patient_id FROM events WHERE kind LIKE 'TX%')
+""")

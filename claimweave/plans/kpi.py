@@ -386,3 +386,67 @@ SELECT t.account_type, count(*) AS targets,
        count(*) FILTER (WHERE a.last_month) AS last_month
 FROM t LEFT JOIN a ON a.account_id = t.account_id GROUP BY t.account_type
 """
+
+
+def _net_dispensed_sql() -> str:
+    from claimweave.plans.master import _ZIP5
+    return f"""
+WITH zt AS (
+  SELECT zipcode, territory_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY zipcode
+                                 ORDER BY territory_id, territory_name, region_id,
+                                          region_name) AS rn
+    FROM zip_territory) WHERE rn = 1
+),
+l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY invoice_number
+                                 ORDER BY ingestion_date DESC, quantity_shipped DESC,
+                                          order_date ASC NULLS LAST, invoice_date ASC NULLS LAST,
+                                          account_id, account_type, ndc,
+                                          ship_to_postal_code ASC NULLS LAST,
+                                          is_current ASC NULLS LAST) AS rn
+    FROM shipments WHERE is_current) WHERE rn = 1
+)
+SELECT invoice_date, coalesce(zt.territory_id, 'UNKNOWN') AS territory_id,
+       CAST(sum(quantity_shipped) AS BIGINT) AS units, count(DISTINCT invoice_number) AS invoices
+FROM l LEFT JOIN zt ON zt.zipcode = TRY_CAST({_ZIP5.format(c='ship_to_postal_code')} AS BIGINT)
+WHERE quantity_shipped > 0 AND invoice_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+# DuckDB statement of net dispensed units per day and territory.
+NET_DISPENSED_SQL = _net_dispensed_sql()
+
+
+def _period_to_date_sql() -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    from claimweave.plans.master import ZIP_TERRITORY_ASSIGN_SQL
+    starts = {"ltd": "2023-06-01", "ytd": "2024-01-01", "qtd": "2024-01-01", "mtd": "2024-02-01"}
+    counts = ", ".join(
+        f"count(DISTINCT CASE WHEN event_date >= DATE '{d}' THEN {col} END) AS {pre}_{n}"
+        for pre, col in (("p", "patient_id"), ("n", "npi")) for n, d in starts.items())
+    return f"""
+WITH {CLAIM_EVENTS_CTE},
+terr AS ({ZIP_TERRITORY_ASSIGN_SQL}),
+ev AS (SELECT e.patient_id, e.npi, e.event_date, coalesce(t.territory_id, 'UNKNOWN') AS territory_id
+       FROM events e LEFT JOIN terr t ON t.npi = e.npi
+       WHERE e.kind = 'TX_NEW' AND e.event_date >= DATE '2020-08-01'),
+agg AS (SELECT territory_id, {counts} FROM ev GROUP BY territory_id
+        UNION ALL SELECT 'ALL', {counts} FROM ev),
+lng AS (SELECT territory_id, 'NEW_THERAPY_PATIENTS' AS metric, p_ltd AS ltd, p_ytd AS ytd,
+               p_qtd AS qtd, p_mtd AS mtd FROM agg
+        UNION ALL SELECT territory_id, 'NEW_THERAPY_PRESCRIBERS', n_ltd, n_ytd, n_qtd, n_mtd
+        FROM agg),
+grid AS (SELECT territory_id FROM zip_territory UNION SELECT 'UNKNOWN' UNION SELECT 'ALL')
+SELECT g.territory_id, m.metric, coalesce(l.ltd, 0) AS ltd, coalesce(l.ytd, 0) AS ytd,
+       coalesce(l.qtd, 0) AS qtd, coalesce(l.mtd, 0) AS mtd
+FROM grid g
+JOIN (VALUES ('NEW_THERAPY_PATIENTS'), ('NEW_THERAPY_PRESCRIBERS')) m(metric) ON true
+LEFT JOIN lng l ON l.territory_id = g.territory_id AND l.metric = m.metric
+"""
+
+
+# DuckDB statement of period-to-date new-therapy patients and prescribers.
+PERIOD_TO_DATE_SQL = _period_to_date_sql()

@@ -580,3 +580,21 @@ SELECT coalesce(lc.npi, rc.npi) AS npi,
        coalesce(lc.claim_rows, 0) AS claim_rows
 FROM lc FULL JOIN rc ON lc.npi = rc.npi
 """
+
+# DuckDB statement of one name per requested provider id.
+_NAME = "trim(regexp_replace(concat_ws(' ', trim(first_name), trim(last_name)), '\\s+', ' ', 'g'))"
+STANDARDIZE_NAMES_SQL = f"""
+WITH r AS (
+  SELECT trim(entity_npi) AS en, {_NAME} AS name FROM change_requests
+  WHERE object_type = 'OTX-0000-HCP' AND {_B.format(c='entity_npi')} IS NOT NULL
+    AND ({_B.format(c='first_name')} IS NOT NULL OR {_B.format(c='last_name')} IS NOT NULL)
+),
+p AS (SELECT en, count(DISTINCT name) AS n, min(name) AS only_name FROM r GROUP BY en),
+d AS (SELECT npi, {_NAME} AS dn FROM providers)
+SELECT p.en AS entity_npi,
+       CASE WHEN n = 1 THEN only_name WHEN d.npi IS NOT NULL THEN d.dn END AS name,
+       CASE WHEN n = 1 THEN 'REQUEST' WHEN d.npi IS NOT NULL THEN 'DIRECTORY'
+            ELSE 'CONFLICT' END AS source,
+       n AS request_names
+FROM p LEFT JOIN d ON d.npi = p.en
+"""

@@ -382,3 +382,32 @@ SELECT patient_id, CAST(date_trunc('quarter', event_date) AS DATE) AS quarter_st
 FROM events WHERE kind LIKE 'DX%' AND event_date >= DATE '2020-08-01'
 GROUP BY patient_id, date_trunc('quarter', event_date)
 """)
+
+# DuckDB statement of the two payers with most claims per cohort patient.
+PRIMARY_SECONDARY_PAYER_SQL = _events_cohort("""
+pc AS (SELECT k.patient_id, p.payer_id, count(DISTINCT k.claim_id) AS n FROM claims k
+       JOIN cohort c ON c.patient_id = k.patient_id JOIN plans p ON p.plan_id = k.plan_id
+       WHERE k.event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY n DESC,
+                                   payer_id ASC NULLS LAST) AS rn FROM pc)
+SELECT c.patient_id, max(CASE WHEN rn = 1 THEN payer_id END) AS primary_payer_id,
+       max(CASE WHEN rn = 1 THEN n END) AS primary_claims,
+       max(CASE WHEN rn = 2 THEN payer_id END) AS secondary_payer_id,
+       max(CASE WHEN rn = 2 THEN n END) AS secondary_claims
+FROM cohort c LEFT JOIN r ON r.patient_id = c.patient_id AND r.rn <= 2 GROUP BY c.patient_id
+""")
+
+# DuckDB statement of the severity flag of cohort patients.
+SEVERITY_FLAG_SQL = _events_cohort("""
+sev AS (SELECT DISTINCT replace(upper(trim(code)), '.', '') AS code FROM code_map
+        WHERE upper(trim(code_type)) = 'ICD10'
+          AND subcategory IN ('Cognitive decline', 'Developmental delay', 'Seizures',
+                              'Hydrocephalus')),
+d AS (SELECT k.patient_id, count(DISTINCT k.event_date) AS n FROM (
+        SELECT patient_id, event_date, unnest(dx) AS code FROM claims
+        WHERE event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29') k
+      JOIN sev ON sev.code = k.code GROUP BY 1)
+SELECT c.patient_id, coalesce(d.n, 0) AS severe_dates,
+       CASE WHEN coalesce(d.n, 0) >= 2 THEN 'Severe' ELSE 'Attenuated' END AS severity
+FROM cohort c LEFT JOIN d ON d.patient_id = c.patient_id
+""")

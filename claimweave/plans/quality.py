@@ -294,3 +294,12 @@ SELECT table_name, 'FRESHNESS', 'aligned',
             ELSE 'FAIL' END, latest, 0::BIGINT, total
 FROM j
 """
+
+# DuckDB statement of functional-dependency violations.
+DQ_DEPENDENCIES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, '{k}' AS key_column, '{v}' AS value_column,
+       CAST({k} AS VARCHAR) AS key_value, count(DISTINCT {v}) AS n_values,
+       array_to_string(list_sort(list_distinct(list(CAST({v} AS VARCHAR)))), ' | ')
+         AS sample_values
+FROM {t} WHERE {k} IS NOT NULL AND {v} IS NOT NULL
+GROUP BY {k} HAVING count(DISTINCT {v}) > 1""" for t, k, v in DEPENDENCIES)
