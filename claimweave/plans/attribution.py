@@ -495,7 +495,7 @@ def provider_account_360(cohort: DataFrame, primary: DataFrame, therapy: DataFra
 
 # DuckDB statement of primary-provider attribution (default dates, codes and
 # specialty rules), used by tests as an independent check.
-def _primary_provider_sql() -> str:
+def _attribution_ctes() -> str:
     from claimweave.plans.claims import CLAIM_EVENTS_CTE
     from claimweave.plans.cohort import TIERED_COHORT_CTE
     excluded = ", ".join(f"'{s.upper()}'" for s in EXCLUDED_PRIMARY_SPECIALTIES)
@@ -527,25 +527,44 @@ visits AS (
   SELECT e.patient_id, e.npi, count(DISTINCT e.event_date) AS visits,
          count(DISTINCT CASE WHEN kind LIKE 'DX%' THEN event_date END) AS dx_visits,
          count(DISTINCT CASE WHEN kind LIKE 'TX%' THEN event_date END) AS tx_visits,
-         max(event_date) AS last_visit
+         min(event_date) AS first_visit, max(event_date) AS last_visit
   FROM events e JOIN cohort c ON c.patient_id = e.patient_id
   WHERE e.event_date >= DATE '2020-08-01' AND e.npi IS NOT NULL
   GROUP BY e.patient_id, e.npi
-)
+),
+vr AS (SELECT v.*, r.priority FROM visits v JOIN ranked r ON r.npi = v.npi)"""
+
+
+def _primary_provider_sql() -> str:
+    return _attribution_ctes() + """
 SELECT patient_id, npi,
        CASE priority WHEN 1 THEN 'Geneticist' WHEN 2 THEN 'Psychiatry & Neurology'
                      WHEN 3 THEN 'Pediatrician' WHEN 4 THEN 'PCP' WHEN 5 THEN 'NPPA'
                      ELSE 'Others' END AS specialty_group,
        priority, visits, dx_visits, tx_visits, last_visit
-FROM (SELECT v.*, r.priority,
-             row_number() OVER (PARTITION BY v.patient_id
-                                ORDER BY r.priority, v.visits DESC, v.last_visit DESC,
-                                         v.npi) AS rn
-      FROM visits v JOIN ranked r ON r.npi = v.npi)
+FROM (SELECT vr.*, row_number() OVER (PARTITION BY patient_id
+                                      ORDER BY priority, visits DESC, last_visit DESC,
+                                               npi) AS rn
+      FROM vr)
 WHERE rn = 1
 """
 
 
+def _attribution_strategies_sql() -> str:
+    def pick(order: str, out: str) -> str:
+        return (f"(SELECT patient_id, npi AS {out} FROM (SELECT patient_id, npi, row_number() "
+                f"OVER (PARTITION BY patient_id ORDER BY {order}) AS rn FROM vr) WHERE rn = 1)")
+    return _attribution_ctes() + f"""
+SELECT a.patient_id, a.first_npi, b.most_visits_npi, c.specialty_npi
+FROM {pick("first_visit, npi", "first_npi")} a
+JOIN {pick("visits DESC, last_visit DESC, npi", "most_visits_npi")} b
+  ON b.patient_id = a.patient_id
+JOIN {pick("priority, last_visit DESC, visits DESC, npi", "specialty_npi")} c
+  ON c.patient_id = a.patient_id
+"""
+
+
+ATTRIBUTION_STRATEGIES_SQL = _attribution_strategies_sql()
 PRIMARY_PROVIDER_SQL = _primary_provider_sql()
 
 
@@ -706,3 +725,42 @@ SELECT c.pc AS procedure_code,
        count(DISTINCT c.patient_id) AS patients, count(DISTINCT c.medical_event_id) AS claims
 FROM c LEFT JOIN cpt ON cpt.pc = c.pc WHERE c.pc IS NOT NULL GROUP BY c.pc
 """
+
+
+def _provider_targeting_sql() -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    b = "CASE WHEN upper(trim({c})) IN ('', '-', 'UNKNOWN') THEN NULL ELSE trim({c}) END"
+    cols = ["tx_patients", "dx_patients", "first_dx_patients", "dx_and_tx_patients",
+            "referrers", "referred_patients"]
+    return f"""
+WITH {CLAIM_EVENTS_CTE},
+ev AS (SELECT * FROM events WHERE npi IS NOT NULL AND event_date >= DATE '2020-08-01'),
+fd AS (SELECT patient_id, min(event_date) AS f FROM ev WHERE kind LIKE 'DX%' GROUP BY 1),
+pp AS (SELECT ev.npi, ev.patient_id, bool_or(kind LIKE 'TX%') AS tx, bool_or(kind LIKE 'DX%') AS dx,
+              bool_or(kind LIKE 'DX%' AND ev.event_date = fd.f) AS fdx
+       FROM ev LEFT JOIN fd ON fd.patient_id = ev.patient_id GROUP BY 1, 2),
+c AS (SELECT npi, count(*) FILTER (WHERE tx) AS tx_patients,
+             count(*) FILTER (WHERE dx) AS dx_patients,
+             count(*) FILTER (WHERE fdx) AS first_dx_patients,
+             count(*) FILTER (WHERE tx AND dx) AS dx_and_tx_patients FROM pp GROUP BY 1),
+med AS (SELECT patient_id, {b.format(c='rendering_npi')} AS rnd, {b.format(c='referring_npi')} AS ref
+        FROM medical_events
+        WHERE {b.format(c='patient_id')} IS NOT NULL
+          AND service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+          AND list_has_any(list_transform(string_split(coalesce(diagnosis_codes, ''), '|'),
+                                          lambda x: replace(upper(trim(x)), '.', '')),
+                           ['E7521', 'E7522', 'E7529'])),
+r1 AS (SELECT rnd AS npi, count(DISTINCT ref) AS referrers FROM med
+       WHERE rnd IS NOT NULL AND ref IS NOT NULL GROUP BY 1),
+r2 AS (SELECT ref AS npi, count(DISTINCT patient_id) AS referred_patients FROM med
+       WHERE ref IS NOT NULL GROUP BY 1),
+u AS (SELECT npi FROM c UNION SELECT npi FROM r1 UNION SELECT npi FROM r2),
+o AS (SELECT u.npi, {", ".join(f"coalesce({x}, 0) AS {x}" for x in cols)}
+      FROM u LEFT JOIN c ON c.npi = u.npi LEFT JOIN r1 ON r1.npi = u.npi
+      LEFT JOIN r2 ON r2.npi = u.npi)
+SELECT * FROM o WHERE greatest({", ".join(cols)}) > 0
+"""
+
+
+# DuckDB statement of per-provider targeting metrics.
+PROVIDER_TARGETING_SQL = _provider_targeting_sql()

@@ -428,3 +428,38 @@ WHERE event_date <= DATE '2024-02-29'
                      WHERE kind LIKE 'DX%' AND event_date >= DATE '2020-08-01')
   AND patient_id NOT IN (SELECT patient_id FROM events WHERE kind LIKE 'TX%')
 """)
+
+
+def _composed_sqls():
+    from claimweave.plans.patient import PATIENT_DEMOGRAPHICS_SQL
+    compare = f"""
+WITH o AS ({TIERED_COHORT_SQL}), n AS ({ACTIVE_COHORT_SQL})
+SELECT coalesce(o.patient_id, n.patient_id) AS patient_id, o.patient_id IS NOT NULL AS in_old,
+       n.patient_id IS NOT NULL AS in_new,
+       CASE WHEN o.patient_id IS NOT NULL AND n.patient_id IS NOT NULL THEN 'BOTH'
+            WHEN o.patient_id IS NOT NULL THEN 'OLD_ONLY' ELSE 'NEW_ONLY' END AS status
+FROM o FULL JOIN n ON o.patient_id = n.patient_id
+"""
+    enrolled = f"""
+WITH i AS ({INDEX_LOOKBACK_SQL}), s AS ({MERGE_INTERVALS_SQL})
+SELECT i.patient_id, i.index_date, s.span_start, s.span_end
+FROM i JOIN s ON s.patient_id = i.patient_id
+WHERE s.span_start <= CAST(i.index_date - INTERVAL 6 MONTH AS DATE)
+  AND (s.span_end IS NULL OR s.span_end >= CAST(i.index_date + INTERVAL 6 MONTH AS DATE))
+"""
+    funnel = _events_sql(f""",
+i AS ({INDEX_LOOKBACK_SQL}), d AS ({PATIENT_DEMOGRAPHICS_SQL}), ce AS ({enrolled}),
+e1 AS (SELECT DISTINCT patient_id FROM events WHERE kind LIKE 'TX%'),
+e2 AS (SELECT * FROM e1 WHERE patient_id IN (SELECT patient_id FROM i)),
+e3 AS (SELECT * FROM e2 WHERE patient_id IN (SELECT patient_id FROM d WHERE gender = 'M')),
+e4 AS (SELECT * FROM e3 WHERE patient_id IN (SELECT patient_id FROM ce))
+SELECT 1 AS step_order, 'EXPOSED' AS step, count(*) AS patients FROM e1
+UNION ALL SELECT 2, 'DIAGNOSED', count(*) FROM e2
+UNION ALL SELECT 3, 'MALE', count(*) FROM e3
+UNION ALL SELECT 4, 'ENROLLED', count(*) FROM e4
+""")
+    return compare, enrolled, funnel
+
+
+# DuckDB statements of the cohort comparison, continuous enrollment and funnel.
+COHORT_COMPARE_SQL, CONTINUOUS_ENROLLMENT_SQL, COHORT_FUNNEL_SQL = _composed_sqls()

@@ -450,3 +450,12 @@ LEFT JOIN lng l ON l.territory_id = g.territory_id AND l.metric = m.metric
 
 # DuckDB statement of period-to-date new-therapy patients and prescribers.
 PERIOD_TO_DATE_SQL = _period_to_date_sql()
+
+# DuckDB statement of counter increments (nulls first in ascending order, as in Spark).
+CUMULATIVE_TO_DAILY_SQL = """
+SELECT event_id, user_id, event_type, ts, value,
+       CASE WHEN lag(value) OVER w IS NULL THEN value ELSE value - lag(value) OVER w END AS delta
+FROM events
+WINDOW w AS (PARTITION BY user_id, event_type ORDER BY ts ASC NULLS FIRST,
+             event_id ASC NULLS FIRST)
+"""

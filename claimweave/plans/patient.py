@@ -411,3 +411,58 @@ SELECT c.patient_id, coalesce(d.n, 0) AS severe_dates,
        CASE WHEN coalesce(d.n, 0) >= 2 THEN 'Severe' ELSE 'Attenuated' END AS severity
 FROM cohort c LEFT JOIN d ON d.patient_id = c.patient_id
 """)
+
+
+def _site_category_mix_sqls():
+    from claimweave.plans.attribution import PLACE_OF_SERVICE
+    from claimweave.plans.cohort import TIERED_COHORT_SQL
+    b = "CASE WHEN upper(trim({c})) IN ('', '-', 'UNKNOWN') THEN NULL ELSE trim({c}) END"
+    sites = "\n".join(f"       WHEN '{k}' THEN '{v}'" for k, v in PLACE_OF_SERVICE.items())
+    site = f"""
+WITH t AS (
+  SELECT patient_id, service_date,
+         CASE WHEN trim(place_of_service) = '' THEN NULL ELSE trim(place_of_service) END AS pos
+  FROM medical_events
+  WHERE {b.format(c='patient_id')} IS NOT NULL
+    AND service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+    AND (coalesce(upper({b.format(c='ndc11')}) IN ('72140011201', '72140011205',
+                                                   '81766020101', '81766020110'), false)
+         OR coalesce(upper({b.format(c='procedure_code')}) = 'J3285', false)
+         OR coalesce(upper({b.format(c='procedure_code')}) = 'J3590'
+                     AND service_date >= DATE '2023-06-01', false))
+)
+SELECT patient_id, service_date AS latest_tx_date, pos AS place_of_service,
+       CASE WHEN pos IS NULL THEN NULL ELSE (CASE pos
+{sites}
+       ELSE 'Other' END) END AS site
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id
+                                   ORDER BY service_date DESC, pos ASC NULLS LAST) AS rn FROM t)
+WHERE rn = 1
+"""
+    category = f"""
+WITH c AS ({TIERED_COHORT_SQL}), d AS ({PATIENT_DEMOGRAPHICS_SQL}), s AS ({SEVERITY_FLAG_SQL})
+SELECT c.patient_id,
+       CASE WHEN d.age IS NULL THEN 'Unknown' WHEN d.age < 5 THEN 'Newly Diagnosed'
+            WHEN d.age <= 10 THEN 'Seeking New Treatment'
+            WHEN s.severity = 'Severe' THEN 'Disengaged' ELSE 'Status Quo' END AS category
+FROM c LEFT JOIN d ON d.patient_id = c.patient_id LEFT JOIN s ON s.patient_id = c.patient_id
+"""
+    mix = _events_cohort(f"""
+d AS ({PATIENT_DEMOGRAPHICS_SQL}),
+x AS (SELECT k.source, k.claim_id, k.patient_id, upper(trim(p.insurance_group)) AS g, d.age
+      FROM claims k JOIN cohort c ON c.patient_id = k.patient_id
+      JOIN plans p ON p.plan_id = k.plan_id LEFT JOIN d ON d.patient_id = k.patient_id
+      WHERE k.event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29')
+SELECT CASE WHEN g LIKE '%MEDICAID%' THEN 'Medicaid' WHEN g LIKE '%MEDICARE%' THEN 'Medicare'
+            WHEN g LIKE '%COMMERCIAL%' THEN 'Commercial' WHEN g LIKE '%TRICARE%' THEN 'Military'
+            WHEN g LIKE '%CASH%' THEN 'Cash' ELSE 'Unknown' END AS insurance_group,
+       CASE WHEN age IS NULL THEN 'Unknown' WHEN age < 18 THEN 'Pediatric' ELSE 'Adult' END
+         AS age_class,
+       count(DISTINCT source || '#' || claim_id) AS claims, count(DISTINCT patient_id) AS patients
+FROM x GROUP BY 1, 2
+""")
+    return site, category, mix
+
+
+# DuckDB statements of the latest site of care, the marketing category and the payer mix.
+LATEST_SITE_OF_CARE_SQL, PATIENT_CATEGORY_SQL, PAYER_MIX_SQL = _site_category_mix_sqls()
