@@ -327,3 +327,80 @@ SELECT bucket, subcategory, CASE WHEN n >= 3 THEN '3+' ELSE CAST(n AS VARCHAR) E
        round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY bucket, subcategory), 2) AS pct
 FROM per GROUP BY 1, 2, 3)
 """)
+
+
+def _comorbidity_sqls():
+    from claimweave.plans.patient import PATIENT_DEMOGRAPHICS_SQL as demo
+    flags = """flags AS (
+  SELECT pop.patient_id,
+         coalesce(list_sort(list_distinct(list(m.subcategory)
+                                          FILTER (WHERE m.subcategory IS NOT NULL))), [])
+           AS conds
+  FROM pop LEFT JOIN m ON m.patient_id = pop.patient_id GROUP BY pop.patient_id)"""
+    prevalence = _matched(f"""
+SELECT * FROM (WITH d AS ({demo}),
+pb AS (SELECT pop.patient_id, coalesce(d.age_band, 'Unknown') AS band
+       FROM pop LEFT JOIN d ON d.patient_id = pop.patient_id),
+mm AS (SELECT DISTINCT m.patient_id, bucket, subcategory, pb.band FROM m
+       JOIN pb ON pb.patient_id = m.patient_id),
+g AS (SELECT bucket, subcategory, band AS age_band, count(DISTINCT patient_id) AS patients
+      FROM mm GROUP BY 1, 2, 3
+      UNION ALL SELECT bucket, subcategory, 'ALL', count(DISTINCT patient_id) FROM mm GROUP BY 1, 2
+      UNION ALL SELECT bucket, 'ALL', band, count(DISTINCT patient_id) FROM mm GROUP BY 1, 3
+      UNION ALL SELECT bucket, 'ALL', 'ALL', count(DISTINCT patient_id) FROM mm GROUP BY 1),
+den AS (SELECT band AS age_band, count(*) AS denominator FROM pb GROUP BY 1
+        UNION ALL SELECT 'ALL', count(*) FROM pb)
+SELECT g.bucket, g.subcategory, g.age_band, g.patients, den.denominator,
+       round(100.0 * g.patients / den.denominator, 2) AS pct
+FROM g JOIN den ON den.age_band = g.age_band WHERE g.patients > 0)
+""")
+    symptoms = _matched(f"""
+SELECT * FROM (WITH d AS ({demo})
+SELECT m.patient_id, CAST(year(m.event_date) - d.birth_year AS INTEGER) AS age_at_service,
+       bucket, subcategory, count(DISTINCT code) AS distinct_codes
+FROM m LEFT JOIN d ON d.patient_id = m.patient_id
+WHERE m.patient_id IN (SELECT patient_id FROM pop) GROUP BY 1, 2, 3, 4)
+""")
+    onset = _matched(f"""
+SELECT * FROM (WITH d AS ({demo}),
+f AS (SELECT patient_id, bucket, subcategory, min(event_date) AS onset FROM m
+      WHERE patient_id IN (SELECT patient_id FROM pop) GROUP BY 1, 2, 3),
+o AS (SELECT f.*, year(f.onset) - d.birth_year AS onset_age, d.age FROM f
+      JOIN d ON d.patient_id = f.patient_id WHERE d.birth_year IS NOT NULL)
+SELECT bucket, subcategory, count(DISTINCT patient_id) AS patients,
+       avg(onset_age) AS mean_onset_age, CAST(median(onset_age) AS DOUBLE) AS median_onset_age,
+       avg(age) AS mean_current_age
+FROM o GROUP BY 1, 2)
+""")
+    co = _matched(f"""
+SELECT * FROM (WITH {flags},
+x AS (SELECT patient_id, unnest(conds) AS a FROM flags),
+y AS (SELECT patient_id, unnest(conds) AS b FROM flags)
+SELECT a AS condition_a, b AS condition_b, count(*) AS patients
+FROM x JOIN y ON x.patient_id = y.patient_id WHERE a <= b GROUP BY 1, 2)
+""")
+    top = _matched(f"""
+SELECT * FROM (WITH {flags},
+c AS (SELECT array_to_string(conds, ' + ') AS combination,
+             CAST(len(conds) AS INTEGER) AS n_conditions, count(*) AS patients
+      FROM flags WHERE len(conds) >= 1 GROUP BY 1, 2),
+r AS (SELECT CAST(row_number() OVER (ORDER BY patients DESC, combination) AS INTEGER) AS rank,
+             combination, n_conditions, patients FROM c)
+SELECT * FROM r WHERE rank <= 20)
+""")
+    burden = _matched(f"""
+SELECT * FROM (WITH {flags},
+t AS (SELECT len(conds) AS total FROM flags),
+s AS (SELECT count(*) AS pop, avg(total) AS mean_burden,
+             CAST(median(total) AS DOUBLE) AS median_burden FROM t)
+SELECT CASE WHEN total >= 11 THEN '11+' ELSE CAST(total AS VARCHAR) END AS burden_band,
+       count(*) AS patients, round(100.0 * count(*) / any_value(s.pop), 2) AS pct,
+       any_value(s.mean_burden) AS mean_burden, any_value(s.median_burden) AS median_burden
+FROM t, s GROUP BY 1)
+""")
+    return prevalence, symptoms, onset, co, top, burden
+
+
+# DuckDB statements of the comorbidity summaries.
+(PREVALENCE_BY_BAND_SQL, SYMPTOMS_BY_AGE_SQL, AGE_AT_ONSET_SQL, CO_OCCURRENCE_SQL,
+ TOP_COMBINATIONS_SQL, BURDEN_DISTRIBUTION_SQL) = _comorbidity_sqls()

@@ -598,3 +598,73 @@ SELECT p.en AS entity_npi,
        n AS request_names
 FROM p LEFT JOIN d ON d.npi = p.en
 """
+
+
+_LINK_VERSIONS_CTE = """
+v AS (
+  SELECT * FROM (
+    SELECT affiliation_id, trim(entity_npi) AS entity_npi, trim(parent_hco_npi) AS parent,
+           status, modified_date,
+           row_number() OVER (PARTITION BY affiliation_id
+                              ORDER BY modified_date DESC, status_update_time DESC NULLS LAST,
+                                       trim(parent_hco_npi), trim(entity_npi),
+                                       status ASC NULLS LAST) AS rn
+    FROM affiliations WHERE modified_date IS NOT NULL) WHERE rn = 1
+),
+cur AS (SELECT entity_npi, parent, modified_date FROM v WHERE upper(trim(status)) = 'ACTIVE')"""
+
+# DuckDB statement of the primary organisation of individuals with active links.
+PRIMARY_AFFILIATION_SQL = f"""
+WITH {_LINK_VERSIONS_CTE},
+w AS (SELECT npi, list_filter(regexp_split_to_array(upper(coalesce(primary_specialty, '')),
+                                                     '[^A-Z]+'), lambda x: length(x) >= 4) AS w
+      FROM providers),
+pr AS (SELECT cur.*, coalesce(len(list_intersect(wi.w, wp.w)) > 0, false) AS mt
+       FROM cur LEFT JOIN w wi ON wi.npi = cur.entity_npi LEFT JOIN w wp ON wp.npi = cur.parent),
+per AS (SELECT entity_npi, count(DISTINCT parent) AS np,
+               count(DISTINCT parent) FILTER (WHERE mt) AS nm, min(parent) AS only_p,
+               min(parent) FILTER (WHERE mt) AS matched FROM pr GROUP BY 1),
+lt AS (SELECT * FROM (SELECT entity_npi, parent, row_number() OVER (
+         PARTITION BY entity_npi ORDER BY modified_date DESC, parent) AS rn FROM pr) WHERE rn = 1)
+SELECT per.entity_npi AS npi,
+       CASE WHEN np = 1 THEN only_p WHEN nm = 1 THEN matched ELSE lt.parent END AS hco_npi,
+       CASE WHEN np = 1 THEN 'ONLY_LINK' WHEN nm = 1 THEN 'SPECIALTY_MATCH'
+            ELSE 'LATEST_DATE' END AS reason
+FROM per JOIN lt ON lt.entity_npi = per.entity_npi
+"""
+
+# DuckDB statement of the affiliation spread histogram.
+AFFILIATION_SPREAD_SQL = f"""
+WITH {_LINK_VERSIONS_CTE},
+terr AS ({ZIP_TERRITORY_ASSIGN_SQL}),
+c2 AS (SELECT DISTINCT entity_npi, parent FROM cur WHERE entity_npi IN (
+         SELECT npi FROM providers WHERE upper(trim(provider_type)) = 'INDIVIDUAL')),
+per AS (SELECT entity_npi, count(DISTINCT parent) AS hcos,
+               count(DISTINCT t.territory_id) AS territories
+        FROM c2 LEFT JOIN terr t ON t.npi = c2.parent GROUP BY 1)
+SELECT 'HCOS' AS measure, CASE WHEN hcos >= 4 THEN '4+' ELSE CAST(hcos AS VARCHAR) END AS band,
+       count(*) AS providers FROM per GROUP BY 2
+UNION ALL
+SELECT 'TERRITORIES', CASE WHEN territories >= 4 THEN '4+' ELSE CAST(territories AS VARCHAR) END,
+       count(*) FROM per GROUP BY 2
+"""
+
+# DuckDB statement of organisation families of treating sites.
+EXPAND_CHILDREN_SQL = f"""
+WITH org AS (SELECT npi, coalesce({_B.format(c='top_parent_npi')}, npi) AS top FROM providers
+             WHERE upper(trim(provider_type)) = 'ORGANIZATION'),
+tgt AS (SELECT DISTINCT {_B.format(c='billing_npi')} AS npi FROM medical_events
+        WHERE {_B.format(c='patient_id')} IS NOT NULL
+          AND service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+          AND (coalesce(upper({_B.format(c='ndc11')}) IN ('72140011201', '72140011205',
+                                                          '81766020101', '81766020110'), false)
+               OR coalesce(upper({_B.format(c='procedure_code')}) = 'J3285', false)
+               OR coalesce(upper({_B.format(c='procedure_code')}) = 'J3590'
+                           AND service_date >= DATE '2023-06-01', false))),
+tg AS (SELECT npi FROM tgt WHERE npi IS NOT NULL),
+fam AS (SELECT DISTINCT top FROM org WHERE npi IN (SELECT npi FROM tg)),
+sz AS (SELECT top, count(*) AS n FROM org GROUP BY top)
+SELECT o.top AS top_parent_npi, o.npi, o.npi IN (SELECT npi FROM tg) AS is_target,
+       sz.n AS child_count
+FROM org o JOIN sz ON sz.top = o.top WHERE o.top IN (SELECT top FROM fam)
+"""
