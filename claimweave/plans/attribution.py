@@ -764,3 +764,111 @@ SELECT * FROM o WHERE greatest({", ".join(cols)}) > 0
 
 # DuckDB statement of per-provider targeting metrics.
 PROVIDER_TARGETING_SQL = _provider_targeting_sql()
+
+
+_PRIMARY_CTE = """,
+pp AS (SELECT * FROM (SELECT vr.*, row_number() OVER (PARTITION BY patient_id
+                      ORDER BY priority, visits DESC, last_visit DESC, npi) AS rn FROM vr)
+       WHERE rn = 1)"""
+_B = "CASE WHEN upper(trim({c})) IN ('', '-', 'UNKNOWN') THEN NULL ELSE trim({c}) END"
+
+
+def _provider_sqls():
+    from claimweave.plans.master import ZIP_TERRITORY_ASSIGN_SQL
+    from claimweave.plans.patient import CURRENT_THERAPY_SQL, PATIENT_DEMOGRAPHICS_SQL
+    base = _attribution_ctes() + _PRIMARY_CTE
+    roles = base + f""",
+fl AS ({FIRST_LAST_PROVIDER_SQL}), tw AS ({TOP_PROVIDERS_WIDE_SQL}),
+lng AS (SELECT patient_id, 'FIRST_DX' AS role, first_dx_npi AS npi FROM fl
+        UNION ALL SELECT patient_id, 'FIRST_TX', first_tx_npi FROM fl
+        UNION ALL SELECT patient_id, 'TOP', unnest([npi_1, npi_2, npi_3, npi_4, npi_5]) FROM tw
+        UNION ALL SELECT k.patient_id, 'ALL', k.npi FROM claims k
+                  JOIN cohort c ON c.patient_id = k.patient_id
+                  WHERE k.npi IS NOT NULL
+                    AND k.event_date BETWEEN DATE '2019-01-01' AND DATE '2024-02-29'),
+l2 AS (SELECT DISTINCT * FROM lng WHERE npi IS NOT NULL)
+SELECT npi, count(DISTINCT patient_id) FILTER (WHERE role = 'FIRST_DX') AS first_dx_patients,
+       count(DISTINCT patient_id) FILTER (WHERE role = 'FIRST_TX') AS first_tx_patients,
+       count(DISTINCT patient_id) FILTER (WHERE role = 'TOP') AS top5_patients,
+       count(DISTINCT patient_id) FILTER (WHERE role = 'ALL') AS all_patients
+FROM l2 GROUP BY npi
+"""
+    coll = "trim(regexp_replace({c}, '\\s+', ' ', 'g'))"
+    long = base + f""",
+fl AS ({FIRST_LAST_PROVIDER_SQL}),
+r AS (SELECT patient_id, 'PRIMARY' AS role, npi FROM pp
+      UNION ALL SELECT patient_id, 'FIRST_DX', first_dx_npi FROM fl
+      UNION ALL SELECT patient_id, 'FIRST_TX', first_tx_npi FROM fl
+      UNION ALL SELECT patient_id, 'LATEST_TX', latest_tx_npi FROM fl)
+SELECT r.patient_id, r.role, r.npi,
+       CASE WHEN p.npi IS NULL THEN NULL
+            WHEN upper(trim(p.provider_type)) = 'INDIVIDUAL'
+              THEN concat_ws(', ', {coll.format(c='p.last_name')}, {coll.format(c='p.first_name')})
+            ELSE {coll.format(c='p.organization_name')} END AS provider_name,
+       p.hco_primary_npi AS hco_npi
+FROM r LEFT JOIN providers p ON p.npi = r.npi WHERE r.npi IS NOT NULL
+"""
+    bands = (("<5", "age_lt5"), ("5-10", "age_5_10"), ("11-16", "age_11_16"),
+             ("17+", "age_17_plus"), ("Unknown", "age_unknown"))
+    account = base + f""",
+th AS ({CURRENT_THERAPY_SQL}), d AS ({PATIENT_DEMOGRAPHICS_SQL}),
+x AS (SELECT c.patient_id, pp.npi, th.current, coalesce(d.age_band, 'Unknown') AS band
+      FROM cohort c LEFT JOIN pp ON pp.patient_id = c.patient_id
+      LEFT JOIN th ON th.patient_id = c.patient_id LEFT JOIN d ON d.patient_id = c.patient_id)
+SELECT npi, count(*) AS patients, count(*) FILTER (WHERE current = 'NEW') AS new_patients,
+       count(*) FILTER (WHERE current = 'INCUMBENT') AS incumbent_patients,
+       count(*) FILTER (WHERE current = 'OTHER') AS other_patients,
+       {", ".join(f"count(*) FILTER (WHERE band = '{b}') AS {n}" for b, n in bands)}
+FROM x GROUP BY npi
+"""
+    med = f"""
+med AS (
+  SELECT medical_event_id, patient_id, {_B.format(c='billing_npi')} AS bn,
+         upper(trim(billing_npi_confidence)) AS conf,
+         list_has_any(list_transform(string_split(coalesce(diagnosis_codes, ''), '|'),
+                                     lambda x: replace(upper(trim(x)), '.', '')),
+                      ['E7521', 'E7522', 'E7529']) AS dx,
+         (coalesce(upper({_B.format(c='ndc11')}) IN ('72140011201', '72140011205',
+                                                     '81766020101', '81766020110'), false)
+          OR coalesce(upper({_B.format(c='procedure_code')}) = 'J3285', false)
+          OR coalesce(upper({_B.format(c='procedure_code')}) = 'J3590'
+                      AND service_date >= DATE '2023-06-01', false)) AS tx
+  FROM medical_events
+  WHERE {_B.format(c='patient_id')} IS NOT NULL AND {_B.format(c='billing_npi')} IS NOT NULL
+    AND service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+    AND patient_id IN (SELECT patient_id FROM cohort))"""
+    cols = ["dx_patients", "tx_patients", "all_patients", "attributed_patients"]
+    counts = base + f""",{med},
+contact AS (SELECT bn AS hco_npi,
+                   count(DISTINCT patient_id) FILTER (WHERE dx) AS dx_patients,
+                   count(DISTINCT patient_id) FILTER (WHERE tx) AS tx_patients,
+                   count(DISTINCT patient_id) AS all_patients FROM med GROUP BY 1),
+attr AS (SELECT {_B.format(c='p.hco_primary_npi')} AS hco_npi,
+                count(DISTINCT pp.patient_id) AS attributed_patients
+         FROM pp JOIN providers p ON p.npi = pp.npi
+         WHERE {_B.format(c='p.hco_primary_npi')} IS NOT NULL GROUP BY 1),
+o AS (SELECT coalesce(c.hco_npi, a.hco_npi) AS hco_npi,
+             {", ".join(f"coalesce({x}, 0) AS {x}" for x in cols)}
+      FROM contact c FULL JOIN attr a ON a.hco_npi = c.hco_npi)
+SELECT * FROM o WHERE greatest({", ".join(cols)}) > 0
+"""
+    billing = base + f""",{med},
+terr AS ({ZIP_TERRITORY_ASSIGN_SQL}),
+pr AS (SELECT bn, patient_id, min(CASE conf WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 2
+                                            WHEN 'LOW' THEN 3 ELSE 4 END) AS r
+       FROM med GROUP BY 1, 2),
+it AS (SELECT bn, patient_id,
+              patient_id || ':' || CASE r WHEN 1 THEN 'H' WHEN 2 THEN 'M' WHEN 3 THEN 'L'
+                                          ELSE 'N' END AS item FROM pr)
+SELECT bn AS billing_npi, count(DISTINCT patient_id) AS patients,
+       string_agg(item, ',' ORDER BY patient_id) AS patient_list, any_value(t.territory_id)
+         AS territory_id
+FROM it LEFT JOIN terr t ON t.npi = it.bn GROUP BY bn
+"""
+    return roles, long, account, counts, billing
+
+
+# DuckDB statements of provider role counts, long provider roles, provider
+# account counts, organisation patient counts and the billing summary.
+(PROVIDER_ROLE_COUNTS_SQL, PATIENT_PROVIDER_LONG_SQL, PROVIDER_ACCOUNT_360_SQL,
+ ACCOUNT_PATIENT_COUNTS_SQL, BILLING_PROVIDER_SUMMARY_SQL) = _provider_sqls()

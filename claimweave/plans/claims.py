@@ -316,3 +316,9 @@ SELECT source, claim_id, patient_id, event_date,
                                       ELSE 'PROCEDURE' END) END AS code_type
 FROM f
 """
+
+# DuckDB statement of the clean claims an ingest run writes (2019-01-01..2024-04-15).
+CLAIMS_INGEST_SQL = f"""
+SELECT DISTINCT * FROM ({UNIFY_CLAIMS_SQL})
+WHERE event_date BETWEEN DATE '2019-01-01' AND DATE '2024-04-15'
+"""

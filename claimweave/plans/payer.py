@@ -377,3 +377,73 @@ FROM (SELECT patient_id, min(event_date) AS ft,
 
 # DuckDB statement of new-patient flags (cutoff 2024-02-29).
 NEW_PATIENT_FLAGS_SQL = _new_patient_flags_sql()
+
+
+def _payer_sqls():
+    from claimweave.plans.attribution import _PRIMARY_CTE, _attribution_ctes
+    from claimweave.plans.master import ZIP_TERRITORY_ASSIGN_SQL
+    from claimweave.plans.patient import PATIENT_DEMOGRAPHICS_SQL
+    base = _attribution_ctes() + _PRIMARY_CTE + f""",
+terr AS ({ZIP_TERRITORY_ASSIGN_SQL}),
+l AS (SELECT * FROM (
+        SELECT k.patient_id, k.plan_id, p.payer_id, p.insurance_group,
+               row_number() OVER (PARTITION BY k.patient_id ORDER BY k.event_date DESC,
+                                  k.npi ASC NULLS LAST, k.claim_id DESC) AS rn
+        FROM claims k JOIN cohort c ON c.patient_id = k.patient_id
+        JOIN plans p ON p.plan_id = k.plan_id
+        WHERE p.payer_name IS NOT NULL AND k.event_date <= DATE '2024-02-29') WHERE rn = 1),
+ppl AS (SELECT c.patient_id, l.plan_id, l.payer_id,
+               coalesce(CASE WHEN upper(trim(l.insurance_group)) IN ('', '-', 'UNKNOWN') THEN NULL
+                             ELSE trim(l.insurance_group) END, 'Unknown') AS insurance_group,
+               coalesce(t.territory_id, 'UNKNOWN') AS territory_id
+        FROM cohort c LEFT JOIN l ON l.patient_id = c.patient_id
+        LEFT JOIN pp ON pp.patient_id = c.patient_id LEFT JOIN terr t ON t.npi = pp.npi)"""
+    level = base + "\nSELECT * FROM ppl"
+    m = """count(DISTINCT patient_id) AS patients,
+           count(*) FILTER (WHERE age < 18) AS pediatric_patients,
+           count(*) FILTER (WHERE age >= 18) AS adult_patients,
+           count(*) FILTER (WHERE age IS NULL) AS unknown_age_patients,
+           count(DISTINCT npi) AS hcps"""
+    rollup = base + f""",
+d AS ({PATIENT_DEMOGRAPHICS_SQL}),
+pts AS (SELECT ppl.patient_id, ppl.territory_id,
+               coalesce(CAST(ppl.payer_id AS VARCHAR), 'UNKNOWN') AS payer_key, d.age, pp.npi
+        FROM ppl LEFT JOIN d ON d.patient_id = ppl.patient_id
+        LEFT JOIN pp ON pp.patient_id = ppl.patient_id),
+cl AS (SELECT DISTINCT p.territory_id, p.payer_key, k.source || '#' || k.claim_id AS cid
+       FROM claims k JOIN pts p ON p.patient_id = k.patient_id
+       WHERE k.event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'),
+mm AS (SELECT 'TERRITORY_PAYER' AS level, territory_id, payer_key, {m} FROM pts GROUP BY 2, 3
+       UNION ALL SELECT 'PAYER', 'ALL', payer_key, {m} FROM pts GROUP BY 3
+       UNION ALL SELECT 'TERRITORY', territory_id, 'ALL', {m} FROM pts GROUP BY 2
+       UNION ALL SELECT 'NATIONAL', 'ALL', 'ALL', {m} FROM pts),
+cc AS (SELECT 'TERRITORY_PAYER' AS level, territory_id, payer_key, count(DISTINCT cid) AS claims
+       FROM cl GROUP BY 2, 3
+       UNION ALL SELECT 'PAYER', 'ALL', payer_key, count(DISTINCT cid) FROM cl GROUP BY 3
+       UNION ALL SELECT 'TERRITORY', territory_id, 'ALL', count(DISTINCT cid) FROM cl GROUP BY 2
+       UNION ALL SELECT 'NATIONAL', 'ALL', 'ALL', count(DISTINCT cid) FROM cl)
+SELECT mm.*, coalesce(cc.claims, 0) AS claims
+FROM mm LEFT JOIN cc ON cc.level = mm.level AND cc.territory_id = mm.territory_id
+                     AND cc.payer_key = mm.payer_key
+"""
+    share = f"""
+WITH lv AS ({TOTAL_LIVES_SQL}), ro AS ({rollup}),
+j AS (SELECT tp.territory_id, tp.payer_key, tp.lives, t.lives AS tl,
+             coalesce(ro.patients, 0) AS cohort_patients
+      FROM lv tp LEFT JOIN lv t ON t.level = 'TERRITORY' AND t.territory_id = tp.territory_id
+      LEFT JOIN ro ON ro.level = 'TERRITORY_PAYER' AND ro.territory_id = tp.territory_id
+                  AND ro.payer_key = tp.payer_key
+      WHERE tp.level = 'TERRITORY_PAYER')
+SELECT territory_id, payer_key, lives, round(100.0 * lives / tl, 2) AS share_pct, cohort_patients,
+       CAST(CASE WHEN payer_key <> 'UNKNOWN'
+                 THEN rank() OVER (PARTITION BY territory_id, payer_key <> 'UNKNOWN'
+                                   ORDER BY cohort_patients DESC)
+                 ELSE sum(CASE WHEN payer_key <> 'UNKNOWN' THEN 1 ELSE 0 END)
+                        OVER (PARTITION BY territory_id) + 1 END AS INTEGER) AS payer_rank
+FROM j
+"""
+    return level, rollup, share
+
+
+# DuckDB statements of the payer patient level, the rollups and market share.
+PAYER_PATIENT_LEVEL_SQL, PAYER_ROLLUP_SQL, MARKET_SHARE_RANK_SQL = _payer_sqls()
