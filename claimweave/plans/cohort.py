@@ -463,3 +463,18 @@ UNION ALL SELECT 4, 'ENROLLED', count(*) FROM e4
 
 # DuckDB statements of the cohort comparison, continuous enrollment and funnel.
 COHORT_COMPARE_SQL, CONTINUOUS_ENROLLMENT_SQL, COHORT_FUNNEL_SQL = _composed_sqls()
+
+
+def _study_cohort_sql() -> str:
+    from claimweave.plans.patient import PATIENT_DEMOGRAPHICS_SQL
+    return _events_sql(f""",
+d AS ({PATIENT_DEMOGRAPHICS_SQL}), ce AS ({CONTINUOUS_ENROLLMENT_SQL})
+SELECT ce.patient_id, ce.index_date, CAST(year(ce.index_date) - d.birth_year AS INTEGER)
+         AS index_age, ce.span_start, ce.span_end
+FROM ce JOIN d ON d.patient_id = ce.patient_id AND d.gender = 'M'
+WHERE ce.patient_id IN (SELECT patient_id FROM events WHERE kind LIKE 'TX%')
+""")
+
+
+# DuckDB statement of the comorbidity study cohort.
+COMORBIDITY_STUDY_COHORT_SQL = _study_cohort_sql()

@@ -459,3 +459,75 @@ FROM events
 WINDOW w AS (PARTITION BY user_id, event_type ORDER BY ts ASC NULLS FIRST,
              event_id ASC NULLS FIRST)
 """
+
+
+def _series_sqls():
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    from claimweave.plans.master import _ZIP5, ZIP_TERRITORY_ASSIGN_SQL
+    head = f"""
+WITH {CLAIM_EVENTS_CTE},
+terr AS ({ZIP_TERRITORY_ASSIGN_SQL})"""
+    zt = """
+zt AS (SELECT zipcode, territory_id FROM (
+         SELECT *, row_number() OVER (PARTITION BY zipcode ORDER BY territory_id, territory_name,
+                                      region_id, region_name) AS rn FROM zip_territory)
+       WHERE rn = 1)"""
+    fact = head + f""",{zt},{_LATEST_INVOICES_CTE},
+ev AS (SELECT e.patient_id, e.npi, e.event_date, coalesce(t.territory_id, 'UNKNOWN') AS territory_id
+       FROM events e LEFT JOIN terr t ON t.npi = e.npi WHERE e.kind LIKE 'TX%'),
+fi AS (SELECT patient_id, min(event_date) AS fd FROM events WHERE kind LIKE 'TX%' GROUP BY 1),
+d1 AS (SELECT event_date, territory_id, 'TX_PATIENTS' AS metric,
+              count(DISTINCT patient_id) AS value FROM ev GROUP BY 1, 2
+       UNION ALL SELECT event_date, territory_id, 'PRESCRIBERS', count(DISTINCT npi)
+       FROM ev GROUP BY 1, 2
+       UNION ALL SELECT ev.event_date, ev.territory_id, 'NEW_PATIENTS',
+                        count(DISTINCT ev.patient_id)
+       FROM ev JOIN fi ON fi.patient_id = ev.patient_id AND fi.fd = ev.event_date GROUP BY 1, 2),
+u AS (SELECT order_date AS event_date, coalesce(zt.territory_id, 'UNKNOWN') AS territory_id,
+             'UNITS' AS metric, sum(quantity_shipped) AS value
+      FROM latest LEFT JOIN zt
+        ON zt.zipcode = TRY_CAST({_ZIP5.format(c='ship_to_postal_code')} AS BIGINT)
+      WHERE order_date BETWEEN DATE '2019-01-01' AND DATE '2024-02-29' GROUP BY 1, 2)
+SELECT event_date, territory_id, metric, CAST(value AS BIGINT) AS value
+FROM (SELECT * FROM d1 UNION ALL SELECT * FROM u) WHERE value <> 0
+"""
+    dense = head + """,
+ev AS (SELECT e.patient_id, e.npi, e.event_date, coalesce(t.territory_id, 'UNKNOWN') AS territory_id
+       FROM events e LEFT JOIN terr t ON t.npi = e.npi
+       WHERE e.kind = 'TX_NEW' AND e.event_date >= DATE '2020-08-01'),
+months AS (SELECT CAST(generate_series AS DATE) AS ps FROM
+           generate_series(DATE '2023-06-01', DATE '2024-02-01', INTERVAL 1 MONTH)),
+weeks AS (SELECT CAST(generate_series AS DATE) AS ps FROM
+          generate_series(DATE '2023-05-26', DATE '2024-02-23', INTERVAL 7 DAY)),
+tg AS (SELECT patient_id, npi, event_date, territory_id, 'MONTH' AS grain,
+              CAST(date_trunc('month', event_date) AS DATE) AS ps FROM ev
+       UNION ALL
+       SELECT patient_id, npi, event_date, territory_id, 'WEEK',
+              CAST(event_date - CAST((dayofweek(event_date) + 2) % 7 AS INTEGER) AS DATE) FROM ev),
+tv AS (SELECT * FROM tg WHERE (grain = 'MONTH' AND ps IN (SELECT ps FROM months))
+                           OR (grain = 'WEEK' AND ps IN (SELECT ps FROM weeks))),
+fd AS (SELECT patient_id, event_date, territory_id FROM (
+         SELECT *, row_number() OVER (PARTITION BY patient_id
+                                      ORDER BY event_date, npi ASC NULLS LAST) AS rn FROM ev)
+       WHERE rn = 1),
+facts AS (SELECT grain, ps, territory_id, 'TX_PATIENTS' AS metric,
+                 count(DISTINCT patient_id) AS value FROM tv GROUP BY 1, 2, 3
+          UNION ALL
+          SELECT tv.grain, tv.ps, tv.territory_id, 'NEW_PATIENTS', count(DISTINCT tv.patient_id)
+          FROM tv JOIN fd ON fd.patient_id = tv.patient_id AND fd.event_date = tv.event_date
+                         AND fd.territory_id = tv.territory_id
+          GROUP BY 1, 2, 3),
+periods AS (SELECT 'MONTH' AS grain, ps FROM months UNION ALL SELECT 'WEEK', ps FROM weeks),
+tids AS (SELECT territory_id FROM zip_territory UNION SELECT 'UNKNOWN'),
+mets AS (SELECT * FROM (VALUES ('TX_PATIENTS'), ('NEW_PATIENTS')) v(metric))
+SELECT p.grain, p.ps AS period_start, t.territory_id, m.metric,
+       coalesce(f.value, 0) AS value
+FROM periods p JOIN tids t ON true JOIN mets m ON true
+LEFT JOIN facts f ON f.grain = p.grain AND f.ps = p.ps AND f.territory_id = t.territory_id
+                 AND f.metric = m.metric
+"""
+    return fact, dense
+
+
+# DuckDB statements of the daily metric fact and the dense series.
+METRIC_FACT_SQL, DENSE_TIME_SERIES_SQL = _series_sqls()

@@ -668,3 +668,40 @@ SELECT o.top AS top_parent_npi, o.npi, o.npi IN (SELECT npi FROM tg) AS is_targe
        sz.n AS child_count
 FROM org o JOIN sz ON sz.top = o.top WHERE o.top IN (SELECT top FROM fam)
 """
+
+# DuckDB statement of the pharmacist roster.
+SPECIALTY_ROSTER_SQL = f"""
+WITH ba AS ({BEST_AFFILIATION_SQL}), terr AS ({ZIP_TERRITORY_ASSIGN_SQL})
+SELECT i.npi, i.first_name, i.last_name, i.primary_specialty, ba.hco_npi,
+       trim(o.organization_name) AS hco_name,
+       coalesce(CASE WHEN trim(o.provider_address) = '' THEN NULL ELSE trim(o.provider_address) END,
+                trim(i.provider_address)) AS address,
+       t.zip5
+FROM providers i LEFT JOIN ba ON ba.npi = i.npi LEFT JOIN providers o ON o.npi = ba.hco_npi
+LEFT JOIN terr t ON t.npi = i.npi
+WHERE upper(trim(i.provider_type)) = 'INDIVIDUAL'
+  AND (coalesce(upper(i.primary_specialty) LIKE '%PHARMACIST%', false)
+       OR coalesce(upper(i.secondary_specialty) LIKE '%PHARMACIST%', false))
+"""
+
+# DuckDB statement of directory hits for requested person names.
+PERSON_NAME_LOOKUP_SQL = f"""
+WITH terr AS ({ZIP_TERRITORY_ASSIGN_SQL}),
+r AS (SELECT DISTINCT l[1] AS first, l[len(l)] AS last, postal FROM (
+        SELECT regexp_split_to_array(trim(concat_ws(' ', first_name, last_name)), ' +') AS l,
+               trim(postal_code) AS postal
+        FROM change_requests WHERE object_type = 'OTX-0000-HCP') WHERE postal IS NOT NULL),
+d AS (SELECT p.npi, t.zip5 AS postal, upper(trim(p.first_name)) AS df,
+             upper(trim(p.last_name)) AS dl
+      FROM providers p JOIN terr t ON t.npi = p.npi
+      WHERE upper(trim(p.provider_type)) = 'INDIVIDUAL'),
+h AS (SELECT r.first, r.last, r.postal, d.npi,
+             CASE WHEN coalesce(upper(r.first) = d.df, false)
+                       AND coalesce(upper(r.last) = d.dl, false) THEN 3
+                  WHEN coalesce(upper(r.last) = d.dl, false) THEN 2
+                  WHEN coalesce(upper(r.first) = d.df, false) THEN 1 ELSE 0 END AS mr
+      FROM r JOIN d ON d.postal = r.postal)
+SELECT first, last, postal, npi, CAST(mr AS INTEGER) AS match_rank FROM (
+  SELECT *, max(mr) OVER (PARTITION BY first, last, postal) AS top FROM h WHERE mr >= 1)
+WHERE mr = top
+"""

@@ -447,3 +447,33 @@ FROM j
 
 # DuckDB statements of the payer patient level, the rollups and market share.
 PAYER_PATIENT_LEVEL_SQL, PAYER_ROLLUP_SQL, MARKET_SHARE_RANK_SQL = _payer_sqls()
+
+
+def _provider_detail_sql() -> str:
+    head = PAYER_PATIENT_LEVEL_SQL[:PAYER_PATIENT_LEVEL_SQL.rindex("SELECT * FROM ppl")]
+    b = "CASE WHEN upper(trim({c})) IN ('', '-', 'UNKNOWN') THEN NULL ELSE trim({c}) END"
+    agg = """max(hco_npi) AS hco_npi, count(DISTINCT patient_id) AS patient_count,
+             count(DISTINCT cid) AS claims_count, max(lt) AS last_treatment_date"""
+    return head + f""",
+pts AS (SELECT ppl.patient_id, ppl.territory_id,
+               coalesce(CAST(ppl.payer_id AS VARCHAR), 'UNKNOWN') AS payer_key,
+               pp.npi AS hcp_npi, {b.format(c='p.hco_primary_npi')} AS hco_npi
+        FROM ppl JOIN pp ON pp.patient_id = ppl.patient_id
+        LEFT JOIN providers p ON p.npi = pp.npi),
+cl AS (SELECT patient_id, npi AS hcp_npi, source || '#' || claim_id AS cid FROM claims
+       WHERE event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'),
+tx AS (SELECT patient_id, npi AS hcp_npi, max(event_date) AS lt FROM events
+       WHERE kind LIKE 'TX%' AND event_date >= DATE '2020-08-01' GROUP BY 1, 2),
+f AS (SELECT pts.*, cl.cid, tx.lt FROM pts
+      LEFT JOIN cl ON cl.patient_id = pts.patient_id AND cl.hcp_npi = pts.hcp_npi
+      LEFT JOIN tx ON tx.patient_id = pts.patient_id AND tx.hcp_npi = pts.hcp_npi)
+SELECT 'TERRITORY_PAYER' AS rollup_level, territory_id, payer_key, hcp_npi, {agg}
+FROM f GROUP BY 2, 3, 4
+UNION ALL SELECT 'PAYER', 'ALL', payer_key, hcp_npi, {agg} FROM f GROUP BY 3, 4
+UNION ALL SELECT 'TERRITORY', territory_id, 'ALL', hcp_npi, {agg} FROM f GROUP BY 2, 4
+UNION ALL SELECT 'NATIONAL', 'ALL', 'ALL', hcp_npi, {agg} FROM f GROUP BY 4
+"""
+
+
+# DuckDB statement of the provider-level payer rollups.
+PAYER_PROVIDER_DETAIL_SQL = _provider_detail_sql()

@@ -303,3 +303,48 @@ SELECT '{t}' AS table_name, '{k}' AS key_column, '{v}' AS value_column,
          AS sample_values
 FROM {t} WHERE {k} IS NOT NULL AND {v} IS NOT NULL
 GROUP BY {k} HAVING count(DISTINCT {v}) > 1""" for t, k, v in DEPENDENCIES)
+
+# DuckDB statement of the schema comparison of the claim feeds.
+DQ_SCHEMA_SQL = f"""
+WITH ex(table_name, column_name) AS (VALUES
+  {", ".join(f"('{t}', '{c}')" for t, cols in EXPECTED_COLUMNS.items() for c in cols)}),
+act AS (SELECT table_name, lower(column_name) AS column_name FROM information_schema.columns
+        WHERE table_name IN ('medical_events', 'pharmacy_events'))
+SELECT coalesce(e.table_name, a.table_name) AS table_name,
+       coalesce(e.column_name, a.column_name) AS column_name,
+       CASE WHEN e.column_name IS NOT NULL AND a.column_name IS NOT NULL THEN 'OK'
+            WHEN e.column_name IS NOT NULL THEN 'MISSING' ELSE 'UNEXPECTED' END AS finding
+FROM ex e FULL JOIN act a ON a.table_name = e.table_name AND a.column_name = e.column_name
+"""
+
+
+def _reconcile_sql() -> str:
+    from claimweave.plans.claims import CLAIM_EVENTS_CTE
+    from claimweave.plans.cohort import TIERED_COHORT_SQL
+    from claimweave.plans.payer import PAYER_ROLLUP_SQL, TOTAL_LIVES_SQL
+    return f"""
+WITH {CLAIM_EVENTS_CTE},
+lv AS ({TOTAL_LIVES_SQL}), ro AS ({PAYER_ROLLUP_SQL}), co AS ({TIERED_COHORT_SQL}),
+w AS (SELECT DISTINCT patient_id FROM claims
+      WHERE event_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'),
+v AS (
+  SELECT 'national_lives' AS check_name,
+         (SELECT sum(lives) FROM lv WHERE level = 'NATIONAL') AS l, (SELECT count(*) FROM w) AS r
+  UNION ALL SELECT 'rollup_territory_sum', (SELECT sum(patients) FROM ro WHERE level = 'TERRITORY'),
+                   (SELECT sum(patients) FROM ro WHERE level = 'NATIONAL')
+  UNION ALL SELECT 'rollup_payer_sum', (SELECT sum(patients) FROM ro WHERE level = 'PAYER'),
+                   (SELECT sum(patients) FROM ro WHERE level = 'NATIONAL')
+  UNION ALL SELECT 'cohort_size', (SELECT sum(patients) FROM ro WHERE level = 'NATIONAL'),
+                   (SELECT count(*) FROM co)
+  UNION ALL SELECT 'lives_cover_cohort',
+                   (SELECT count(*) FROM co WHERE patient_id IN (SELECT patient_id FROM w)),
+                   (SELECT count(*) FROM co)
+)
+SELECT check_name, CAST(l AS BIGINT) AS left_value, CAST(r AS BIGINT) AS right_value,
+       CASE WHEN l = r THEN 'PASS' ELSE 'FAIL' END AS status
+FROM v
+"""
+
+
+# DuckDB statement of the reconciliation checks.
+DQ_RECONCILE_SQL = _reconcile_sql()
