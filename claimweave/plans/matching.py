@@ -231,3 +231,87 @@ def near_duplicates(names: DataFrame, max_edits: int = 3) -> DataFrame:
     return (pairs.withColumn("distance", F.levenshtein("name_a", "name_b"))
             .where(F.col("distance") <= max_edits)
             .select("npi_a", "npi_b", "name_a", "name_b", F.col("distance").cast("int")))
+
+
+def _normalize_sql(col: str) -> str:
+    from claimweave.functions.text import ABBREVIATIONS, LEGAL_SUFFIXES, UNIT_WORDS
+    legal = ", ".join(f"'{x}'" for x in LEGAL_SUFFIXES)
+    units = ", ".join(f"'{x}'" for x in UNIT_WORDS)
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in ABBREVIATIONS.items())
+    t = (f"regexp_replace(regexp_replace(regexp_replace(upper(strip_accents(coalesce({col}, ''))), "
+         f"'&', ' AND ', 'g'), '[''’`]', '', 'g'), '[^A-Z0-9]', ' ', 'g')")
+    toks = f"list_filter(regexp_split_to_array(trim({t}), ' +'), lambda x: x <> '')"
+    toks = f"list_filter({toks}, lambda x: NOT list_contains([{legal}], x))"
+    kept = (f"list_filter(t2, lambda x, i: NOT list_contains([{units}], x) AND NOT "
+            f"(i > 1 AND list_contains([{units}], t2[i - 1])))")
+    return (f"(SELECT array_to_string(list_transform({kept}, lambda x: CASE x {cases} "
+            f"ELSE x END), ' ') FROM (SELECT {toks} AS t2))")
+
+
+def _matching_sqls():
+    from claimweave.plans.master import _ZIP5
+    norm = f"""
+SELECT source, id, name_raw, address_raw, zip_raw, {_normalize_sql('name_raw')} AS name_norm,
+       {_normalize_sql('address_raw')} AS address_norm, {_ZIP5.format(c='zip_raw')} AS zip5
+FROM (SELECT 'PROVIDER' AS source, npi AS id, organization_name AS name_raw,
+             provider_address AS address_raw, provider_zip AS zip_raw FROM providers
+      WHERE upper(trim(provider_type)) = 'ORGANIZATION'
+      UNION
+      SELECT 'ACCOUNT', account_id, facility_name, facility_address, facility_zip FROM shipments)
+"""
+    aliases = ", ".join(f"({i}, '{a}', '{t}')" for i, (a, t) in enumerate(KEYWORD_ALIASES))
+    head = f"WITH n AS ({norm}),\nal(pos, alias, tag) AS (VALUES {aliases}),\n" \
+           "nm AS (SELECT DISTINCT name_norm FROM n WHERE name_norm <> '')"
+    tag_all = head + """
+SELECT nm.name_norm, al.alias, al.tag FROM nm JOIN al ON contains(nm.name_norm, al.alias)
+"""
+    tag_best = head + """,
+h AS (SELECT nm.name_norm, al.*, row_number() OVER (PARTITION BY nm.name_norm
+                                ORDER BY length(al.alias) DESC, al.pos) AS rn
+      FROM nm JOIN al ON contains(' ' || nm.name_norm || ' ', ' ' || al.alias || ' '))
+SELECT nm.name_norm, h.alias, h.tag FROM nm LEFT JOIN h ON h.name_norm = nm.name_norm AND h.rn = 1
+"""
+    sim = ("CASE WHEN greatest(length({a}), length({b})) = 0 THEN 0.0 ELSE "
+           "1.0 - levenshtein({a}, {b}) / greatest(length({a}), length({b})) END")
+    sides = f"""WITH n AS ({norm}),
+l AS (SELECT id AS account_id, name_raw, address_raw, zip_raw, name_norm AS l_name,
+             address_norm AS l_addr, zip5 AS l_zip FROM n WHERE source = 'ACCOUNT'),
+r AS (SELECT id AS npi, name_norm AS r_name, address_norm AS r_addr, zip5 AS r_zip FROM n
+      WHERE source = 'PROVIDER')"""
+    key = "account_id, name_raw, address_raw, zip_raw"
+    edit = sides + f""",
+cand AS (SELECT * FROM l JOIN r ON l.l_zip = r.r_zip
+         UNION
+         SELECT * FROM l JOIN r ON length(l.l_name) >= 6 AND length(r.r_name) >= 6
+                               AND substr(l.l_name, 1, 6) = substr(r.r_name, 1, 6)),
+s AS (SELECT *, 0.5 * ({sim.format(a='l_name', b='r_name')})
+                + 0.3 * ({sim.format(a='l_addr', b='r_addr')})
+                + 0.2 * (CASE WHEN l_zip IS NOT NULL AND l_zip = r_zip THEN 1.0 ELSE 0.0 END)
+                AS score FROM cand)
+SELECT {key}, npi, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY score DESC, npi) AS rn FROM s)
+WHERE rn = 1 AND score > 0.7
+"""
+    short = sides + f""",
+s AS (SELECT {key}, npi, {sim.format(a='l_name', b='r_name')} AS name_sim,
+             {sim.format(a='l_addr', b='r_addr')} AS address_sim
+      FROM l JOIN r ON l.l_zip = r.r_zip)
+SELECT {key}, CAST(rk AS INTEGER) AS rank, npi, name_sim, address_sim FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key}
+                               ORDER BY name_sim DESC, address_sim DESC, npi) AS rk FROM s)
+WHERE rk <= 3
+"""
+    near = f"""WITH n AS ({norm}),
+o AS (SELECT id AS npi, name_norm, address_norm FROM n
+      WHERE source = 'PROVIDER' AND name_norm <> '' AND address_norm <> '')
+SELECT a.npi AS npi_a, b.npi AS npi_b, a.name_norm AS name_a, b.name_norm AS name_b,
+       CAST(levenshtein(a.name_norm, b.name_norm) AS INTEGER) AS distance
+FROM o a JOIN o b ON a.address_norm = b.address_norm AND a.npi < b.npi
+WHERE a.name_norm <> b.name_norm AND levenshtein(a.name_norm, b.name_norm) <= 3
+"""
+    return norm, tag_all, tag_best, edit, short, near
+
+
+# DuckDB statements of name normalisation and the edit-distance matching reports.
+(NORMALIZE_NAMES_SQL, KEYWORD_TAG_ALL_SQL, KEYWORD_TAG_BEST_SQL, EDIT_DISTANCE_MATCH_SQL,
+ MATCH_SHORTLIST_SQL, NEAR_DUPLICATES_SQL) = _matching_sqls()
