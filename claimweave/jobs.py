@@ -121,13 +121,14 @@ def run_claims_ingest(spark: SparkSession, base: str, out_dir: str,
     """
     t = Tables(spark, base)
     clean, quarantined = claims.validate_claims(t.medical, t.pharmacy, valid_from, valid_to)
-    q_path = sinks.write_snapshot(quarantined, os.path.join(out_dir, "claims_quarantine"))
+    sinks.write_snapshot(quarantined, os.path.join(out_dir, "claims_quarantine"))
     written = sinks.write_snapshot(
         clean.withColumn("event_month", F.date_format("event_date", "yyyy-MM")),
         os.path.join(out_dir, "claims"), partition_by=["event_month"])
     result = spark.read.parquet(written).select(*claims.UNIFIED_COLUMNS)
-    n_read = t.medical.count() + t.pharmacy.count()
-    n_quarantined = spark.read.parquet(q_path).count()
+    totals = claims.validated_rows(t.medical, t.pharmacy, valid_from, valid_to).agg(
+        F.count("*").alias("n"), F.count_if(F.col("reason").isNotNull()).alias("q")).first()
+    n_read, n_quarantined = totals["n"], totals["q"]
     n_written = result.count()
     sinks.log_counts(spark, os.path.join(out_dir, "run_log"), "claims_ingest", {
         "rows_read": n_read, "rows_quarantined": n_quarantined, "rows_written": n_written,
@@ -701,7 +702,7 @@ def dq_report(spark, base):
 def run_patient_360_mart(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Build the Patient 360 mart and write it once as a new table snapshot."""
     ws = _ws(spark, base)
-    matches = _matches(ws)
+    matches = comorbidity.code_set_match(ws.cohort_claims, ws.t.code_map, ws.p)
     features = [
         ("primary", ws.primary.drop("dx_visits", "tx_visits")),
         ("journey", patient.journey_milestones(ws.study_events, ws.cohort)),
@@ -714,8 +715,7 @@ def run_patient_360_mart(spark: SparkSession, base: str, out_dir: str) -> DataFr
         ("payer", _patient_level(ws).drop("insurance_group")),
         ("severity", ws.severity),
         ("category", patient.patient_category(ws.cohort, ws.demographics, ws.severity)),
-        ("comorbidity", comorbidity.comorbidity_profile(
-            matches.join(ws.cohort.select("patient_id"), "patient_id", "left_semi"))),
+        ("comorbidity", comorbidity.comorbidity_profile(matches)),
     ]
     mart = patient.patient_360(ws.cohort, features)
     return spark.read.parquet(sinks.write_snapshot(mart, os.path.join(out_dir, "patient_360")))

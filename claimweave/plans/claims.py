@@ -111,14 +111,20 @@ def validate_claims(medical: DataFrame, pharmacy: DataFrame, valid_from: dt.date
     Clean claims keep one row per (source, claim_id): repeated input rows are
     exact copies and collapse (a partial aggregate before the shuffle).
     """
-    rows = (claims_base(medical, pharmacy, keep_blank_patients=True)
-            .withColumn("reason", quarantine_reason(valid_from, valid_to)))
+    rows = validated_rows(medical, pharmacy, valid_from, valid_to)
     clean = (rows.where(F.col("reason").isNull()).select(*UNIFIED_COLUMNS)
              .dropDuplicates(["source", "claim_id"]))
     quarantined = rows.where(F.col("reason").isNotNull()).select(*UNIFIED_COLUMNS, "reason")
     return clean, quarantined
 
 
+def validated_rows(medical: DataFrame, pharmacy: DataFrame, valid_from: dt.date,
+                   valid_to: dt.date) -> DataFrame:
+    """Every input row of both feeds, unified, with its quarantine reason (or NULL)."""
+    return (claims_base(medical, pharmacy, keep_blank_patients=True)
+            .withColumn("reason", quarantine_reason(valid_from, valid_to)))
+
+
 def unify_claims(medical: DataFrame, pharmacy: DataFrame) -> DataFrame:
     """One row per claim of either feed with source, provider, plan, date and codes."""
     return claims_base(medical, pharmacy).select(*UNIFIED_COLUMNS)

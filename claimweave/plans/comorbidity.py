@@ -226,7 +226,7 @@ def kmeans_assign(spark: SparkSession, matrix: DataFrame, conditions: list[str],
     persisted once (MLlib reads its input every iteration); a few Lloyd
     refinement passes then make the assignment consistent with the member
     means, so every patient is nearest to its own cluster's centroid.  Each
-    pass moves only k x d centroid values through the driver, and the final
+    pass moves only k x d centroid values through the Spark driver, and the final
     assignment is checkpointed to the shared folder before the caches go.
     """
     shared_dir(spark)
