@@ -705,3 +705,26 @@ SELECT first, last, postal, npi, CAST(mr AS INTEGER) AS match_rank FROM (
   SELECT *, max(mr) OVER (PARTITION BY first, last, postal) AS top FROM h WHERE mr >= 1)
 WHERE mr = top
 """
+
+# DuckDB statement of the organisation hierarchy closure (recursive walk with
+# the visited path, stopping at a root or at the first repeated node).
+HCO_HIERARCHY_CLOSURE_SQL = f"""
+WITH RECURSIVE org AS (
+  SELECT npi, {_B.format(c='immediate_parent_npi')} AS p FROM providers
+  WHERE upper(trim(provider_type)) = 'ORGANIZATION'
+),
+e AS (SELECT o.npi AS cur, o.p AS nxt FROM org o
+      WHERE o.p IS NOT NULL AND o.p <> o.npi AND o.p IN (SELECT npi FROM org)),
+walk(start, cur, path, stop) AS (
+  SELECT npi, npi, [npi], false FROM org
+  UNION ALL
+  SELECT w.start, e.nxt, list_append(w.path, e.nxt), list_contains(w.path, e.nxt)
+  FROM walk w JOIN e ON e.cur = w.cur WHERE NOT w.stop
+)
+SELECT start AS npi, cur AS root_npi, CAST(len(path) - 1 AS INTEGER) AS depth, false AS cycle
+FROM walk w WHERE NOT stop AND NOT EXISTS (SELECT 1 FROM e WHERE e.cur = w.cur)
+UNION ALL
+SELECT start, list_min(path[list_position(path, cur):len(path) - 1]),
+       CAST(len(path) - 2 AS INTEGER), true
+FROM walk WHERE stop
+"""

@@ -96,3 +96,14 @@ def test_merge_intervals_spans_do_not_touch(spark, sf):
             assert prev["span_end"] is not None
             assert (r["span_start"] - prev["span_end"]).days > 1
         prev = r
+
+
+def test_total_lives_approx_within_bounds(spark, sf):
+    keys = ("level", "territory_id", "payer_key")
+    exact = {tuple(r[k] for k in keys): r["lives"] for r in jobs.total_lives(spark, sf).collect()}
+    approx = {tuple(r[k] for k in keys): r["lives_estimate"]
+              for r in jobs.total_lives_approx(spark, sf).collect()}
+    assert set(exact) == set(approx)
+    for key, lives in exact.items():
+        allowed = 5 if lives < 100 else 0.05 * lives
+        assert abs(approx[key] - lives) <= allowed, (key, lives, approx[key])
