@@ -488,8 +488,6 @@ def expand_children(spark, base):
 
 
 def hco_hierarchy_closure(spark, base):
-    from claimweave.session import shared_dir
-    shared_dir(spark)
     return master.hco_hierarchy_closure(Tables(spark, base).providers)
 
 

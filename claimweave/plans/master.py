@@ -15,6 +15,7 @@ from claimweave.functions.text import blank_to_null, collapse_spaces, empty_to_n
 from claimweave.operators.picks import first_per_group
 from claimweave.plans.attribution import is_individual, is_organization
 from claimweave.plans.claims import MEDICAL, TX_KINDS, tag_events
+from claimweave.session import shared_dir
 
 
 def zip_dimension(zip_territory: DataFrame) -> DataFrame:
@@ -184,13 +185,15 @@ def expand_children(providers: DataFrame, base: DataFrame, p) -> DataFrame:
                     F.coalesce("is_target", F.lit(False)).alias("is_target"), "child_count"))
 
 
-def hco_hierarchy_closure(providers: DataFrame, max_depth: int = 64) -> DataFrame:
-    """Ultimate root of every organisation along immediate-parent links.
+def hco_hierarchy_closure(providers: DataFrame) -> DataFrame:
+    """Ultimate root of every organisation along immediate-parent links, to any depth.
 
     One join per level: every organisation walks one edge per pass, carrying
     the path it has visited (bounded by the hierarchy depth), until it
     reaches a node without a parent or revisits a node (a cycle, rooted at
-    its smallest npi).  Each pass is checkpointed so lineage stays short.
+    its smallest npi).  Paths only grow and a repeat ends a walk, so the loop
+    ends after at most as many passes as there are organisations.  The
+    frontier is checkpointed every pass so lineage stays one level long.
     """
     orgs = organizations(providers).select("npi", blank_to_null("immediate_parent_npi")
                                            .alias("parent"))
@@ -199,8 +202,9 @@ def hco_hierarchy_closure(providers: DataFrame, max_depth: int = 64) -> DataFram
              .join(org_ids, "parent", "left_semi")
              .select(F.col("npi").alias("cur"), F.col("parent").alias("nxt")))
     walk = orgs.select("npi", F.col("npi").alias("cur"), F.array("npi").alias("path"))
-    done = None
-    for _ in range(max_depth):
+    shared_dir(providers.sparkSession)
+    finished_parts = []
+    while True:
         step = walk.join(edges, "cur", "left")
         finished_root = step.where(F.col("nxt").isNull()).select(
             "npi", F.col("cur").alias("root_npi"), (F.size("path") - 1).alias("depth"),
@@ -211,14 +215,15 @@ def hco_hierarchy_closure(providers: DataFrame, max_depth: int = 64) -> DataFram
         finished_cycle = looped.select("npi", F.array_min(cyc).alias("root_npi"),
                                        (F.size("path") - 1).alias("depth"),
                                        F.lit(True).alias("cycle"))
-        finished = finished_root.unionByName(finished_cycle)
-        done = finished if done is None else done.unionByName(finished)
+        finished_parts.append(finished_root.unionByName(finished_cycle))
         walk = (step.where(F.col("nxt").isNotNull() & ~F.array_contains("path", F.col("nxt")))
                 .select("npi", F.col("nxt").alias("cur"),
                         F.concat("path", F.array("nxt")).alias("path"))).checkpoint()
-        done = done.checkpoint()
         if walk.isEmpty():
             break
+    done = finished_parts[0]
+    for part in finished_parts[1:]:
+        done = done.unionByName(part)
     return done.select("npi", "root_npi", F.col("depth").cast("int"), "cycle")
 
 
