@@ -211,3 +211,27 @@ def test_hierarchy_closure_detects_cycles(spark):
     assert got == {"A": ("C", 2, False), "B": ("C", 1, False), "C": ("C", 0, False),
                    "X": ("Y", 2, True), "Y": ("Y", 1, True), "Z": ("Y", 1, True),
                    "S": ("S", 0, False)}
+
+
+def test_weighted_match_scores_by_hand(spark):
+    # Invented directory and change requests.
+    providers = spark.createDataFrame(
+        [("P1", "INDIVIDUAL", "Jon", "Smith", None, "Boston"),
+         ("P2", "INDIVIDUAL", "John", "Smith", None, "Boston"),
+         ("O1", "ORGANIZATION", None, None, "Mercy Hospital", "Springfield")],
+        "npi string, provider_type string, first_name string, last_name string, "
+        "organization_name string, provider_city string")
+    territory = spark.createDataFrame([("P1", "02115"), ("P2", "02115"), ("O1", "01101")],
+                                      "npi string, zip5 string")
+    ts = dt.datetime(2023, 1, 1)
+    reqs = spark.createDataFrame(
+        [("R1", "D1", "OTX-0000-HCP", "t", "s", ts, ts, "u", " P1", "jon", "SMITH", None,
+          "02115", None),
+         ("R2", "D2", "OTX-0000-HCO", "t", "s", ts, ts, "u", None, None, None,
+          "MERCY HOSPITAL", "01101", "springfield")], SCHEMAS["change_requests"])
+    got = {(r["source_crm_id"], r["npi"]): (r["score"], r["rank"])
+           for r in changes.weighted_match(reqs, providers, territory).collect()}
+    # R1/P1: npi 100 + last 25 + first 15 + zip 20 + bonus int(8 * 100 / 100).
+    # R1/P2: last 25 + zip 20 + bonus int(8 * 85.7 / 100) for 'jon' vs 'john'.
+    # R2/O1: name 35 + bonus 18 + zip 28 + city 12.
+    assert got == {("R1", "P1"): (168, 1), ("R1", "P2"): (51, 2), ("R2", "O1"): (93, 1)}
