@@ -91,3 +91,32 @@ def test_previous_value_hot_key_spans_partitions(spark):
         for i, (o, _) in enumerate(seq):
             expected[o] = seq[i - 1][1] if i else None
     assert got == expected
+
+
+def test_token_match_blocked_equals_brute_force(spark):
+    from claimweave.plans import matching
+    # Invented accounts and organisations (already normalised), with a null ZIP.
+    rows = [("ACCOUNT", "A1", "Mercy Hosp", "1 Main", "02115", "MERCY HOSPITAL", "1 MAIN", "02115"),
+            ("ACCOUNT", "A2", "St Jude", "9 Oak", "10001", "STREET JUDE", "9 OAK", "10001"),
+            ("ACCOUNT", "A3", "Nowhere", "", None, "NOWHERE", "", None),
+            ("PROVIDER", "P1", "x", "x", "x", "MERCY HOSPITAL NORTH", "1 MAIN STREET", "02115"),
+            ("PROVIDER", "P2", "x", "x", "x", "MERCY CLINIC", "1 MAIN", "02115"),
+            ("PROVIDER", "P3", "x", "x", "x", "STREET JUDE CHILDRENS", "9 OAK", "10001"),
+            ("PROVIDER", "P4", "x", "x", "x", "NOWHERE", "", None)]
+    cols = "source string, id string, name_raw string, address_raw string, zip_raw string, " \
+           "name_norm string, address_norm string, zip5 string"
+    names = spark.createDataFrame(rows, cols)
+    got = {r["account_id"]: (r["npi"], round(r["score"], 6))
+           for r in matching.token_match_blocked(names).collect()}
+    expected = {}
+    for a in [r for r in rows if r[0] == "ACCOUNT"]:
+        best = None
+        for p in [r for r in rows if r[0] == "PROVIDER"]:
+            if a[7] is None or a[7] != p[7]:
+                continue
+            score = 0.6 * token_set_ratio(a[5], p[5]) + 0.4 * token_set_ratio(a[6], p[6])
+            if best is None or (score, -ord(p[1][1])) > (best[1], -ord(best[0][1])):
+                best = (p[1], score)
+        if best and best[1] >= 85:
+            expected[a[1]] = (best[0], round(best[1], 6))
+    assert got == expected
