@@ -120,3 +120,31 @@ def test_token_match_blocked_equals_brute_force(spark):
         if best and best[1] >= 85:
             expected[a[1]] = (best[0], round(best[1], 6))
     assert got == expected
+
+
+def test_token_match_rerank_equals_brute_force(spark):
+    from claimweave.plans import matching
+    # Invented names: one account name shared by two account ids, six candidates.
+    rows = [("ACCOUNT", "A1", "n", "a", "z", "MERCY HOSPITAL", "1 MAIN", None),
+            ("ACCOUNT", "A2", "n", "a", "z", "MERCY HOSPITAL", "1 MAIN", None),
+            ("ACCOUNT", "A3", "n", "a", "z", "OAK CLINIC", "9 OAK", None)]
+    rows += [("PROVIDER", f"P{i}", "n", "a", "z", name, addr, None) for i, (name, addr) in
+             enumerate([("MERCY HOSPITAL", "2 ELM"), ("MERCY HOSPITAL NORTH", "1 MAIN"),
+                        ("MERCY CLINIC", "1 MAIN"), ("MERCY HEALTH", "1 MAIN"),
+                        ("MERCY HOSPITAL EAST", "1 MAIN STREET"), ("MERCY", "1 MAIN"),
+                        ("OAK CLINIC", "7 PINE")])]
+    cols = "source string, id string, name_raw string, address_raw string, zip_raw string, " \
+           "name_norm string, address_norm string, zip5 string"
+    got = {(r["account_id"], r["npi"], round(r["score"], 6)) for r in
+           matching.token_match_rerank(spark.createDataFrame(rows, cols)).collect()}
+    provs = [r for r in rows if r[0] == "PROVIDER"]
+    expected = set()
+    for acct, name, addr in {(r[1], r[5], r[6]) for r in rows if r[0] == "ACCOUNT"}:
+        cands = [p for p in provs if p[5].split(" ")[0] == name.split(" ")[0]]
+        short = sorted(cands, key=lambda p: (-token_set_ratio(name, p[5]), p[1]))[:5]
+        scored = sorted(((0.65 * token_set_ratio(name, p[5])
+                          + 0.35 * token_set_ratio(addr, p[6]), p[1]) for p in short),
+                        key=lambda t: (-t[0], t[1]))
+        if scored and scored[0][0] >= 85:
+            expected.add((acct, scored[0][1], round(scored[0][0], 6)))
+    assert got == expected
