@@ -148,3 +148,48 @@ def test_token_match_rerank_equals_brute_force(spark):
         if scored and scored[0][0] >= 85:
             expected.add((acct, scored[0][1], round(scored[0][0], 6)))
     assert got == expected
+
+
+def test_canonical_lookup_equals_brute_force(spark):
+    from collections import Counter
+
+    from claimweave.plans import matching
+    # Invented account spellings; each upper-cases to its normalised form.
+    ships = [("Mercy Hospital", "A1"), ("MERCY HOSPITAL", "A1"), ("Mercy Hospital", "A2"),
+             ("Mercy Hospital North", "A3"), ("Oak Clinic", "A4"), ("OAK CLINIC", "A5"),
+             ("Oak Clinic", "A5"), ("Pine Labs", "A6")]
+    provs = [("P1", "MERCY HOSPITAL"), ("P2", "OAK CLINIC"), ("P3", "PINE LABORATORIES")]
+    shipments = spark.createDataFrame(ships, "facility_name string, account_id string")
+    rows = [("PROVIDER", npi, "n", "a", "z", name, "", None) for npi, name in provs]
+    cols = "source string, id string, name_raw string, address_raw string, zip_raw string, " \
+           "name_norm string, address_norm string, zip5 string"
+    got = {(r["name_norm"], r["canonical_name"], r["account_id"], r["npi"], round(r["score"], 6))
+           for r in matching.canonical_lookup(shipments,
+                                              spark.createDataFrame(rows, cols)).collect()}
+
+    def norm(s):
+        return s.upper().replace("LABS", "LABORATORIES")
+
+    groups = {}
+    for name, acct in ships:
+        groups.setdefault(norm(name), []).append((name, acct))
+
+    def mode(values):
+        counts = Counter(values)
+        return sorted(counts, key=lambda v: (-counts[v], v))[0]
+
+    best = {}
+    for key, members in groups.items():
+        cands = [(token_set_ratio(key, pn), npi) for npi, pn in provs
+                 if pn.split(" ")[0] == key.split(" ")[0]]
+        if not cands:
+            continue
+        score, npi = sorted(cands, key=lambda t: (-t[0], t[1]))[0]
+        if score >= 85:
+            best[key] = (mode([m[0] for m in members]), mode([m[1] for m in members]), npi, score)
+    expected = set()
+    for key, (canon, acct, npi, score) in best.items():
+        rivals = [(s, k) for k, (_, _, n, s) in best.items() if n == npi]
+        if sorted(rivals, key=lambda t: (-t[0], t[1]))[0][1] == key:
+            expected.add((key, canon, acct, npi, round(score, 6)))
+    assert got == expected
