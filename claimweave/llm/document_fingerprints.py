@@ -48,7 +48,7 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> Column:
     """Constant array of 64-bit words with a bit for each term number, set if its frequency is in the band."""
     text = F.coalesce("text", F.lit(""))
     total = docs.agg(F.count("*").alias("n_docs"))
-    counted = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    counted = docs.select(F.explode_outer(_terms(text)).alias("term")).where("term is not null").groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log(total.scalar() / F.col("df"))
     words = counted.where(idf.between(*band)).select(
         F.shiftright("term", 6).alias("word"), F.expr("shiftleft(1L, cast(term & 63 AS int))").alias("bit"))

@@ -34,7 +34,7 @@ def windows(docs: DataFrame) -> DataFrame:
         lambda i: F.struct(i.alias("at"), sum(map(F.length, parts(i))).alias("chars"),
                            F.xxhash64(*parts(i)).alias("h1"),
                            F.xxhash64(F.lit("second"), *parts(i)).alias("h2")))
-    return lines.select("doc_id", "version", F.inline(window)).where(
+    return lines.select("doc_id", "version", F.inline_outer(window)).where(
         F.col("chars") >= MIN_WINDOW_CHARS).drop("chars")
 
 

@@ -43,12 +43,12 @@ class Rule:
 #: A text is kept if every ratio lies within its range (bounds included).
 RULES = (
     Rule("few_words", "n_words", 50, float("inf")),
-    Rule("repeated_windows", "n_repeat_words / n_words", 0.0, 0.5),
-    Rule("word_length", "word_chars / n_words", 2.0, 15.0),
-    Rule("symbols", "n_symbols / n_words", 0.0, 0.3),
-    Rule("stop_words", "n_stop_words / n_words", 0.02, 1.0),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.0, 0.5),
-    Rule("ellipsis_lines", "n_ellipsis_lines / n_lines", 0.0, 0.3),
+    Rule("repeated_windows", "try_divide(n_repeat_words, n_words)", 0.0, 0.5),
+    Rule("word_length", "try_divide(word_chars, n_words)", 2.0, 15.0),
+    Rule("symbols", "try_divide(n_symbols, n_words)", 0.0, 0.3),
+    Rule("stop_words", "try_divide(n_stop_words, n_words)", 0.02, 1.0),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0.0, 0.5),
+    Rule("ellipsis_lines", "try_divide(n_ellipsis_lines, n_lines)", 0.0, 0.3),
 )
 BASE_RULES = ("few_words", "repeated_windows")
 

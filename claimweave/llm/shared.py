@@ -37,3 +37,13 @@ def text_or_empty(column: str = "text") -> Column:
 def words_of(text: Column) -> Column:
     """Array of the words of a text: runs of anything but ASCII white space."""
     return F.array_remove(F.split(text, f"{SPACE_CLASS}+"), "")
+
+
+def rows_where(judged: DataFrame, condition: Column, row: Column) -> DataFrame:
+    """The fields of ``row`` where ``condition`` holds.
+
+    A plain filter is moved below the projection that computes its columns and
+    repeats their expressions there; this one takes their values as they are.
+    """
+    kept = judged.select(F.explode_outer(F.when(condition, F.array(row))).alias("row"))
+    return kept.where("row is not null").select("row.*")

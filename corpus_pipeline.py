@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.llm import line_dedup, mixing, near_duplicates, pieces, quality_rules
-from claimweave.llm.shared import read_table, text_or_empty, written
+from claimweave.llm.shared import read_table, rows_where, text_or_empty, written
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_rules.judge(docs).where("kept").select("row.*")
+    return rows_where(quality_rules.judge(docs), F.col("kept"), F.col("row"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that occur earlier; those with no text left go."""
     cleaned = line_dedup.remove_repeats(docs)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(
-        *[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    row = F.struct(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return rows_where(cleaned, (F.col("n_removed") == 0) | F.col("text").rlike(r"\S"), row)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
