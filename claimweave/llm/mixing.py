@@ -76,7 +76,7 @@ def posteriors(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING
         only = int(classes[0]) if classes else 0
         posterior = F.array(*[F.lit(float(k == only)) for k in range(len(DOMAINS))])
         return _features(rows).select("doc_id", "version", "n_tokens", posterior.alias("posterior"))
-    model = LogisticRegression(family="multinomial", regParam=0.0003, maxIter=40, standardization=False) \
+    model = LogisticRegression(family="multinomial", regParam=0.00003, maxIter=40, standardization=False) \
         .fit(training)
     scored = model.transform(_features(rows))
     probability = vector_to_array("probability")
