@@ -110,6 +110,7 @@ def normalize_text(col) -> Column:
     NULL gives ''.
     """
     text = F.translate(F.coalesce(_c(col), F.lit("")), ACCENTED, UNACCENTED)
+    text = F.regexp_replace(text, r"\p{M}+", "")  # accents that stand as characters of their own
     text = F.upper(text)
     text = F.regexp_replace(text, "&", " AND ")
     text = F.regexp_replace(text, "['’`]", "")

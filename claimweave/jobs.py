@@ -22,7 +22,7 @@ from claimweave.plans import (attribution, changes, claims, cohort, comorbidity,
 from claimweave.plans.workspace import Workspace
 from claimweave.session import output_dir
 from claimweave.sources import sinks
-from claimweave.sources.tables import Tables
+from claimweave.sources.tables import file_columns, Tables
 
 
 def _ws(spark: SparkSession, base: str) -> Workspace:
@@ -654,8 +654,7 @@ def match_decision(spark, base):
 
 # -- data quality -----------------------------------------------------------
 def dq_schema(spark, base):
-    t = Tables(spark, base)
-    frames = [quality.dq_schema(spark, name, t.read(name).columns, cols)
+    frames = [quality.dq_schema(spark, name, file_columns(spark, base, name), cols)
               for name, cols in quality.EXPECTED_COLUMNS.items()]
     return frames[0].unionByName(frames[1])
 
@@ -689,7 +688,9 @@ def dq_reconcile(spark, base):
 def dq_claims_checks(spark, base):
     t = Tables(spark, base)
     return quality.run_claims_checks(spark, t.medical, t.pharmacy,
-                                     os.path.join(output_dir(spark, "dq"), "dq_results"))
+                                     os.path.join(output_dir(spark, "dq"), "dq_results"),
+                                     columns={name: file_columns(spark, base, name)
+                                              for name in quality.EXPECTED_COLUMNS})
 
 
 def dq_report(spark, base):

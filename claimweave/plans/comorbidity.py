@@ -202,54 +202,64 @@ def _vectors(matrix: DataFrame, conditions: list[str]) -> DataFrame:
 
 
 def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
-    """Nearest center (squared Euclidean, lowest index on ties) of every point."""
+    """Nearest center (squared Euclidean, lowest index on ties) of every point, and its distance."""
     dists = []
     for i, c in enumerate(centers):
         d = F.aggregate(F.zip_with("x", F.array(*[F.lit(v) for v in c]),
                                    lambda a, b: (a - b) * (a - b)),
                         F.lit(0.0), lambda acc, v: acc + v)
         dists.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
-    return points.withColumn("cluster", F.least(*dists)["i"].cast("int"))
+    nearest = F.least(*dists) if len(dists) > 1 else dists[0]
+    return points.withColumn("nearest", nearest).select(
+        *points.columns, F.col("nearest.i").cast("int").alias("cluster"), F.col("nearest.d").alias("distance"))
 
 
-def _centroids(assigned: DataFrame, dim: int) -> dict[int, list[float]]:
-    means = assigned.groupBy("cluster").agg(
-        *[F.avg(F.col("x")[j]).alias(f"m{j}") for j in range(dim)]).collect()
-    return {r["cluster"]: [float(r[f"m{j}"]) for j in range(dim)] for r in means}
+def _next_centers(assigned: DataFrame, centers: list[list[float]]) -> list[list[float]]:
+    """Weighted member means; an empty cluster restarts at the vector farthest from its center."""
+    dim = len(centers[0])
+    means = {r["cluster"]: [float(r[f"m{j}"]) for j in range(dim)] for r in assigned.groupBy("cluster").agg(
+        *[(F.sum(F.col("x")[j] * F.col("n")) / F.sum("n")).alias(f"m{j}") for j in range(dim)]).collect()}
+    moved = [means.get(i, center) for i, center in enumerate(centers)]
+    empty = [i for i in range(len(centers)) if i not in means]
+    if empty:
+        farthest = assigned.where(F.col("distance") > 0).orderBy(F.desc("distance"), "x").select("x").first()
+        if farthest:
+            moved[empty[0]] = list(farthest["x"])
+    return moved
 
 
 def kmeans_assign(spark: SparkSession, matrix: DataFrame, conditions: list[str], k: int,
-                  seed: int = 42, refine_iterations: int = 20) -> DataFrame:
+                  seed: int = 42) -> DataFrame:
     """K-means cluster of every patient with at least one condition.
 
-    MLlib k-means (k-means|| start, seed) finds the clustering on vectors
-    persisted once (MLlib reads its input every iteration); a few Lloyd
-    refinement passes then make the assignment consistent with the member
-    means, so every patient is nearest to its own cluster's centroid.  Each
-    pass moves only k x d centroid values through the Spark driver, and the final
-    assignment is checkpointed to the shared folder before the caches go.
+    Equal condition vectors are merged with their number of patients.  MLlib
+    k-means (k-means|| start, seed) finds the clustering; refinement passes then
+    run until no center moves, so every patient is nearest to its own cluster's
+    mean and no cluster is empty while there are enough distinct vectors.  Each
+    pass moves only k x d center values through the Spark driver.
     """
     shared_dir(spark)
     points = _vectors(matrix, conditions).persist(StorageLevel.MEMORY_AND_DISK)
     if not conditions or points.isEmpty():
         points.unpersist()
         return matrix.where(F.lit(False)).select("patient_id", F.lit(0).alias("cluster"))
-    model = KMeans(k=k, seed=seed, featuresCol="v") \
-        .fit(points.select(array_to_vector("x").alias("v")))
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
-    for _ in range(refine_iterations):
-        means = _centroids(assigned, len(conditions))
-        new_centers = [means.get(i, centers[i]) for i in range(len(centers))]
-        if new_centers == centers:
+    vectors = points.groupBy("x").agg(F.count("*").cast("double").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    few = vectors.select("x").orderBy("x").limit(k + 1).collect()
+    if len(few) <= k:  # each distinct vector is a cluster
+        centers = [list(r["x"]) for r in few]
+    else:
+        model = KMeans(k=k, seed=seed, featuresCol="v", weightCol="n") \
+            .fit(vectors.select(array_to_vector("x").alias("v"), "n"))
+        centers = [list(map(float, c)) for c in model.clusterCenters()]
+        centers += [centers[0]] * (k - len(centers))  # an empty cluster restarts below
+    while True:
+        moved = _next_centers(_assign(vectors, centers), centers)
+        settled = all(abs(a - b) < 1e-9 for old, new in zip(centers, moved) for a, b in zip(old, new))
+        centers = moved
+        if settled:
             break
-        centers = new_centers
-        nxt = _assign(points, centers).persist(StorageLevel.MEMORY_AND_DISK)
-        nxt.count()
-        assigned.unpersist()
-        assigned = nxt
-    result = assigned.select("patient_id", "cluster").checkpoint()
-    assigned.unpersist()
+    result = _assign(points, centers).select("patient_id", "cluster").checkpoint()
+    vectors.unpersist()
     points.unpersist()
     return result
 

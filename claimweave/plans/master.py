@@ -91,7 +91,9 @@ def primary_affiliation(providers: DataFrame, affiliations: DataFrame) -> DataFr
     The only parent; else the one parent whose specialty shares a word of at
     least four letters with the individual's; else the latest link.
     """
-    links = current_links(affiliations)
+    individuals = providers.where(F.upper(F.trim("provider_type")) == "INDIVIDUAL").select(
+        F.col("npi").alias("entity_npi"))
+    links = current_links(affiliations).join(individuals, "entity_npi", "left_semi")
     spec = providers.select("npi", _words(F.col("primary_specialty")).alias("w"))
     pairs = (links.select("entity_npi", "parent_hco_npi", "modified_date")
              .join(spec.select(F.col("npi").alias("entity_npi"), F.col("w").alias("iw")),
@@ -636,6 +638,7 @@ SELECT per.entity_npi AS npi,
        CASE WHEN np = 1 THEN 'ONLY_LINK' WHEN nm = 1 THEN 'SPECIALTY_MATCH'
             ELSE 'LATEST_DATE' END AS reason
 FROM per JOIN lt ON lt.entity_npi = per.entity_npi
+WHERE per.entity_npi IN (SELECT npi FROM providers WHERE upper(trim(provider_type)) = 'INDIVIDUAL')
 """
 
 # DuckDB statement of the affiliation spread histogram.

@@ -86,7 +86,7 @@ def dq_unique_grain(tables: dict[str, DataFrame], grains=GRAINS) -> DataFrame:
     out = None
     for name, key in grains.items():
         per_key = tables[name].groupBy(key).agg(F.count("*").alias("n"))
-        agg = per_key.agg(F.sum("n").alias("total"), F.count("*").alias("keys"),
+        agg = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("keys"),
                           F.count_if(F.col("n") > 1).alias("dup"))
         row = agg.select(F.lit(name).alias("table_name"), F.lit("GRAIN").alias("check_category"),
                          F.lit(f"unique_{key}").alias("check_name"),
@@ -102,13 +102,14 @@ def dq_unique_grain(tables: dict[str, DataFrame], grains=GRAINS) -> DataFrame:
 def dq_freshness(medical: DataFrame, pharmacy: DataFrame,
                  as_of: dt.date = dt.date(2024, 4, 15), months: int = 2) -> DataFrame:
     """Each feed's latest date is recent, not in the future, and aligned with the other."""
-    feeds = (medical.select(F.lit("medical_events").alias("table_name"),
-                            F.col("service_date").alias("d"))
-             .unionByName(pharmacy.select(F.lit("pharmacy_events").alias("table_name"),
-                                          F.col("fill_date").alias("d"))))
-    per = feeds.groupBy("table_name").agg(
-        F.max("d").alias("latest_date"), F.count("*").alias("total"),
-        F.count_if(F.col("d") > F.lit(as_of)).alias("future"))
+    # Aggregates without keys, so an empty feed still has its row (and fails).
+    def summary(df: DataFrame, name: str, date: str) -> DataFrame:
+        return df.agg(F.max(date).alias("latest_date"), F.count("*").alias("total"),
+                      F.count_if(F.col(date) > F.lit(as_of)).alias("future")).select(
+            F.lit(name).alias("table_name"), "*")
+
+    per = summary(medical, "medical_events", "service_date").unionByName(
+        summary(pharmacy, "pharmacy_events", "fill_date"))
     other = per.select(F.col("table_name").alias("other"),
                        F.col("latest_date").alias("other_latest"))
     j = per.join(other, F.col("table_name") != F.col("other"))
@@ -186,11 +187,16 @@ def dq_reconcile(lives: DataFrame, rollup: DataFrame, cohort: DataFrame, claims:
 
 
 def claims_check_rows(spark: SparkSession, medical: DataFrame, pharmacy: DataFrame,
-                      run_month: str, run_ts: dt.datetime) -> DataFrame:
-    """All claim-feed checks of one run, shaped as results-log rows."""
+                      run_month: str, run_ts: dt.datetime,
+                      columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """All claim-feed checks of one run, shaped as results-log rows.
+
+    ``columns`` lists the columns that each feed's files hold; by default those
+    of the frames, which a declared schema hides.
+    """
     schema_rows = None
     for name, df in (("medical_events", medical), ("pharmacy_events", pharmacy)):
-        s = dq_schema(spark, name, df.columns, EXPECTED_COLUMNS[name])
+        s = dq_schema(spark, name, (columns or {}).get(name, df.columns), EXPECTED_COLUMNS[name])
         schema_rows = s if schema_rows is None else schema_rows.unionByName(s)
     schema_rows = schema_rows.where(F.col("finding") != "OK").select(
         "table_name", F.lit("SCHEMA").alias("check_category"),
@@ -211,10 +217,11 @@ def claims_check_rows(spark: SparkSession, medical: DataFrame, pharmacy: DataFra
 
 
 def run_claims_checks(spark: SparkSession, medical: DataFrame, pharmacy: DataFrame,
-                      results_dir: str, run_month: str = "2024-02") -> DataFrame:
+                      results_dir: str, run_month: str = "2024-02",
+                      columns: dict[str, list[str]] | None = None) -> DataFrame:
     """Run the claim-feed checks and append them to the results log; return this run."""
-    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    rows = claims_check_rows(spark, medical, pharmacy, run_month, run_ts)
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = claims_check_rows(spark, medical, pharmacy, run_month, run_ts, columns)
     sinks.append_rows(rows, results_dir)
     log = spark.read.parquet(results_dir)
     return log.where(F.col("run_timestamp") == F.lit(run_ts))

@@ -48,14 +48,23 @@ def is_header(col: str = "question_text") -> F.Column:
 
 
 def sections_long(answers: DataFrame) -> DataFrame:
-    """Fill section headers down, drop them and renumber questions per respondent."""
+    """Fill section headers down, drop them and renumber each survey's questions.
+
+    A question has the same number for all respondents of its survey, also for
+    those who skipped an earlier one.
+    """
     w = Window.partitionBy("survey_target").orderBy(F.col("order").asc_nulls_last(),
                                                     F.col("question_id"))
     filled = answers.withColumn(
         "section", F.last(F.when(is_header(), F.col("question_text")), ignorenulls=True)
         .over(w.rowsBetween(Window.unboundedPreceding, 0)))
     questions = filled.where(~is_header())
-    return questions.withColumn("question_no", F.row_number().over(w)).select(
+    in_survey = Window.partitionBy("survey").orderBy(F.col("first").asc_nulls_last(), "question_id")
+    numbers = questions.groupBy("survey", "question_id").agg(F.min("order").alias("first")).select(
+        F.col("survey").alias("of_survey"), F.col("question_id").alias("of_question"),
+        F.row_number().over(in_survey).alias("question_no"))
+    return questions.join(numbers, F.col("survey").eqNullSafe(F.col("of_survey"))
+                          & F.col("question_id").eqNullSafe(F.col("of_question"))).select(
         "survey_target", "survey", "section", "question_no", "question_text", "answer")
 
 

@@ -9,6 +9,7 @@ every executor.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -24,12 +25,19 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "claimweave", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the library's defaults.
+
+    Without ``master`` and ``shuffle_partitions`` the values of spark-submit
+    or the cluster's configuration hold.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -42,12 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and job outputs.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the session has none (a local test run) does the library create a
-    private scratch folder and register it as the checkpoint folder.
+    when a local session has none does the library create a private scratch
+    folder and register it as the checkpoint folder; on a cluster that folder
+    would be another one on every machine, so a missing setting is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     scratch = tempfile.mkdtemp(prefix="claimweave-")
     spark.conf.set("spark.checkpoint.dir", scratch)
     spark.sparkContext.setCheckpointDir(scratch)

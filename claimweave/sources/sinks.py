@@ -1,9 +1,10 @@
 """Table sinks: snapshot overwrite, append, CSV export and a row-count log.
 
 Parquet has no in-place UPDATE and a folder cannot be overwritten while a
-plan still reads it, so every rewrite goes to a new snapshot folder and a
-small pointer file names the current one.  Readers always open the snapshot
-the pointer names; a failed write leaves the previous snapshot current.
+plan still reads it, so every rewrite goes to a new snapshot folder and then
+adds a small pointer file that names it.  Names begin with their time, and
+readers open the latest one named; pointers are never replaced, so a write that
+fails at any step leaves the previous snapshot current.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ POINTER = "_CURRENT"
 
 def _read_pointer(spark: SparkSession, table_dir: str) -> str | None:
     try:
-        row = spark.read.text(os.path.join(table_dir, POINTER)).first()
+        row = spark.read.text(os.path.join(table_dir, POINTER)).agg({"value": "max"}).first()
     except AnalysisException:
         return None
     return row[0] if row else None
@@ -29,7 +30,7 @@ def _read_pointer(spark: SparkSession, table_dir: str) -> str | None:
 
 def _write_pointer(spark: SparkSession, table_dir: str, name: str) -> None:
     (spark.createDataFrame([(name,)], "value string").coalesce(1)
-     .write.mode("overwrite").text(os.path.join(table_dir, POINTER)))
+     .write.mode("append").text(os.path.join(table_dir, POINTER)))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -75,13 +76,14 @@ def append_rows(df: DataFrame, table_dir: str) -> None:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Header CSV export, one folder of part files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Header CSV export, one folder of part files; outer spaces are kept."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Header CSV import with a declared schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
 
 
 RUN_LOG_SCHEMA = T.StructType([

@@ -78,6 +78,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def file_columns(spark: SparkSession, base_dir: str, name: str) -> list[str]:
+    """Column names that a table's files hold, whatever the declared schema says."""
+    return spark.read.parquet(table_path(base_dir, name)).columns
+
+
 class Tables:
     """Lazily opened raw tables of one data folder (``<base>/<name>.parquet``)."""
 
