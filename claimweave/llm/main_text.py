@@ -3,7 +3,7 @@
 Each page is parsed once into text blocks, every block with the hashes of the
 elements around it.  Spark counts on how many different articles of a host an
 element occurs; one that occurs on most of them is template, and its blocks go.
-Copies of one article count once (pages are told apart by their longest block),
+Copies of one article count once (pages are told apart by their two longest blocks),
 so an article published under many addresses isn't mistaken for a template.
 Elements that are page furniture by their tag, role or class never give text.
 
@@ -159,7 +159,8 @@ BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = [blocks_of(page.as_py()) for page in batch.column(2)]
-        article = [xxhash.xxh64_intdigest(max((b[0] for b in p), key=len, default="")) - (1 << 63) for p in pages]
+        longest = (sorted((b[0] for b in page), key=len)[-2:] for page in pages)
+        article = [xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63) for texts in longest]
         blocks = pa.array([[{"text": t, "around": a} for t, a in p] for p in pages], BLOCKS)
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(article, pa.int64()), blocks],
                                          names=["page_id", "url", "article", "blocks"])
