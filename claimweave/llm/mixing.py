@@ -134,10 +134,12 @@ def mixing_rates(docs: DataFrame, labels: DataFrame,
 def drawn(rates: DataFrame) -> DataFrame:
     """The documents to keep: each at most once, with its rate as probability.
 
+    Documents that are most likely clean have rates near 1 and always stay.
     The draw is a hash of the document, so a repeated run draws the same.
     """
     point = F.pmod(F.xxhash64("version", "doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
-    return rates.where(point < F.col("rate"))
+    clean = F.coalesce(F.col("posterior")[0] > 0.5, F.lit(False))
+    return rates.where(clean | (point < F.col("rate")))
 
 
 def mixing_rate_report(spark: SparkSession, folder: str) -> DataFrame:
