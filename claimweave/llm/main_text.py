@@ -183,7 +183,9 @@ def extract(pages: DataFrame) -> DataFrame:
     parsed = written(raw.mapInArrow(_parse, f"page_id long, url string, article long, blocks {blocks}").withColumn(
         "host", F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))),
         "page-blocks")
-    joined = parsed.join(template_elements(parsed), "host", "left")
+    # Once written, the templates have a known size: Spark broadcasts them if they are small and
+    # moves the texts to their hosts only if they aren't.
+    joined = parsed.join(written(template_elements(parsed), "page-templates"), "host", "left")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("template")), F.lit(False)))
     return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
 
