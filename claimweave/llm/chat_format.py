@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,6 +42,7 @@ Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
 
+@lru_cache(maxsize=128)  # a turn is rendered again with each turn after it
 def escape(text: str) -> str:
     return _PLAIN.sub(r"\1\\\2", text)
 
