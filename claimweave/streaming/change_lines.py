@@ -1,17 +1,15 @@
 """Streaming ingest of change-request lines into the attribute log.
 
 New line files arriving in a folder are read with Structured Streaming
-(declared schema, file source).  The attribute-log table is partitioned
-into hash buckets of the line id.  Each micro-batch is upserted bucket-wise:
-only the buckets the batch touches are read (the touched-bucket list prunes
-the scan), merged with the batch keeping the latest version of every line,
-staged under the batch id and swapped in with a dynamic partition
-overwrite, so a batch costs in proportion to the buckets it touches, not
-to the whole table.  Progress lives in the query's checkpoint folder, so a
-stopped job resumes with the files it has not yet committed; replaying a
-batch after a failure rewrites the same staging folder and yields the same
-buckets because "latest version per id" is idempotent, and a version older
-than the stored one never replaces it.
+(declared schema, file source).  Each micro-batch appends the newest version
+of its lines to the table and never touches what is there, so its cost is
+that of the batch, whatever the size of the table.  Readers take the newest
+version of every line.
+
+Progress lives in the query's checkpoint folder: a stopped job resumes with
+the files it has not yet committed.  A batch that failed while it was being
+appended is appended again as a whole; the rows it had left behind are equal
+versions, of which readers take one.
 """
 
 from __future__ import annotations
@@ -39,46 +37,26 @@ def _as_log(lines: DataFrame) -> DataFrame:
         F.col("modified_date").alias("updated_at"), F.col("id").alias("line_id"))
 
 
-BUCKETS = 64
-TABLE_SCHEMA = LOG_SCHEMA + ", bucket int"
-ORDER = ["updated_at", "status", "dcr_id", "source_crm_id", "attribute_name", "new_value",
-         "old_value", "steward_comment"]
+ORDER = ["dcr_id", "source_crm_id", "attribute_name", "new_value", "old_value", "steward_comment"]
 
 
-def _table_exists(spark: SparkSession, table_dir: str) -> bool:
-    return sinks.path_exists(spark, table_dir)
+def newest_versions(log: DataFrame) -> DataFrame:
+    """The newest version of every line."""
+    return first_per_group(log, ["line_id"], [
+        F.col("updated_at").desc(), F.col("status").asc_nulls_last()]
+        + [F.col(c).asc_nulls_last() for c in ORDER])
 
 
-def upsert_latest(batch: DataFrame, table_dir: str, batch_id: int = 0,
-                  buckets: int = BUCKETS) -> None:
-    """Merge a batch of line versions into the table, keeping each line's newest."""
-    spark = batch.sparkSession
-    incoming = _as_log(batch).withColumn(
-        "bucket", F.pmod(F.xxhash64("line_id"), F.lit(buckets)).cast("int"))
-    if incoming.isEmpty():
-        return
-    merged = incoming
-    if _table_exists(spark, table_dir):
-        touched = incoming.select("bucket").distinct()
-        current = (spark.read.schema(TABLE_SCHEMA).parquet(table_dir)
-                   .join(F.broadcast(touched), "bucket", "left_semi"))
-        merged = current.unionByName(incoming)
-    latest = first_per_group(merged, ["line_id"], [
-        F.col("updated_at").desc(), F.col("status").asc_nulls_last()]
-        + [F.col(c).asc_nulls_last() for c in ORDER[2:]])
-    staging = os.path.join(table_dir + "_staging", f"batch={batch_id}")
-    latest.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.schema(TABLE_SCHEMA).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_dir))
+def append_versions(batch: DataFrame, table_dir: str) -> None:
+    """Add the newest version of each of a batch's lines to the table."""
+    sinks.append_rows(newest_versions(_as_log(batch)), table_dir)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                  available_now: bool = True):
     """Start the stream from ``source_dir`` (Parquet files) into ``table_dir``."""
-    stream = (spark.readStream.schema(SCHEMAS["change_lines"])
-              .option("maxFilesPerTrigger", 1).parquet(source_dir))
-    writer = (stream.writeStream.foreachBatch(lambda df, epoch: upsert_latest(df, table_dir,
-                                                                              epoch))
+    stream = spark.readStream.schema(SCHEMAS["change_lines"]).parquet(source_dir)
+    writer = (stream.writeStream.foreachBatch(lambda df, epoch: append_versions(df, table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="30 seconds")
@@ -87,9 +65,10 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
 
 def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current attribute log written by the stream, in the log's business columns."""
-    if not _table_exists(spark, table_dir):
+    if not sinks.path_exists(spark, table_dir):
         return spark.createDataFrame([], LOG_SCHEMA).select(*ATTRIBUTE_LOG_COLUMNS)
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_dir).select(*ATTRIBUTE_LOG_COLUMNS)
+    versions = spark.read.schema(LOG_SCHEMA).parquet(table_dir)
+    return newest_versions(versions).select(*ATTRIBUTE_LOG_COLUMNS)
 
 
 def run_to_completion(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:

@@ -74,6 +74,11 @@ def test_stream_restart_equals_batch_log(spark, tmp_path):
     batch = changes.attribute_log(df)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert os.path.isdir(os.path.join(out, "_checkpoint"))
+    # A batch whose append stopped halfway: some of its rows are there when it is appended again.
+    table = os.path.join(out, "attribute_log")
+    change_lines.append_versions(df.where("id = '1'"), table)
+    change_lines.append_versions(df, table)
+    assert sorted(map(tuple, change_lines.read_log(spark, table).collect())) == sorted(map(tuple, batch.collect()))
 
 
 def test_previous_value_hot_key_spans_partitions(spark):
