@@ -265,31 +265,20 @@ def cumulative_to_daily(events: DataFrame) -> DataFrame:
                             .otherwise(F.col("value") - prev).alias("delta"))
 
 
-# Web analytics feeds carved out of the event stream: (feed, event types).
-WEB_FEEDS = (("sessions", ("view",)), ("clicks", ("click",)), ("forms", ("signup", "purchase")))
-
-
 def web_metrics(events: DataFrame) -> DataFrame:
     """Daily web metrics: users, engagement per user and day-over-day deltas.
 
-    Three feeds (sessions, clicks, form submissions) are carved from the
-    event stream and unioned, then aggregated per day; deltas compare each
-    day with the previous day present (a window over calendar days only).
+    Sessions are views, form submissions signups and downloads purchases; a
+    user with any event counts for the day.  Deltas compare each day with the
+    previous day present (a window over calendar days only).
     """
-    feeds = None
-    for feed, types in WEB_FEEDS:
-        f = events.where(F.col("event_type").isin(*types)).select(
-            F.to_date("ts").alias("load_date"), "user_id",
-            F.col("value").alias("engaged"),
-            F.lit(feed).alias("feed"), F.col("event_type"))
-        feeds = f if feeds is None else feeds.unionByName(f)
-    daily = feeds.groupBy("load_date").agg(
+    of_type = lambda name: F.col("event_type") == name
+    daily = events.groupBy(F.to_date("ts").alias("load_date")).agg(
         F.count_distinct("user_id").alias("daily_users"),
-        F.coalesce(F.sum(F.when(F.col("feed") == "sessions", F.col("engaged"))), F.lit(0.0))
-        .alias("engaged_value"),
-        F.count_if(F.col("feed") == "clicks").alias("clicks"),
-        F.count_if(F.col("event_type") == "purchase").alias("downloads"),
-        F.count_if(F.col("event_type") == "signup").alias("form_submissions"))
+        F.coalesce(F.sum(F.when(of_type("view"), F.col("value"))), F.lit(0.0)).alias("engaged_value"),
+        F.count_if(of_type("click")).alias("clicks"),
+        F.count_if(of_type("purchase")).alias("downloads"),
+        F.count_if(of_type("signup")).alias("form_submissions"))
     w = Window.orderBy("load_date")
     out = daily.withColumn("engagement_per_user",
                            F.try_divide(F.col("engaged_value"), F.col("daily_users")))

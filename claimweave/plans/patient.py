@@ -30,18 +30,21 @@ def age_band(age: Column) -> Column:
 
 
 def current_geography(profiles: DataFrame, p: StudyParams) -> DataFrame:
-    """Each patient's current region: a row still valid at the cutoff, else the latest."""
+    """Each patient's current region: a row still valid at the cutoff, else the latest.
+
+    Ties are settled by the values as recorded; only the chosen row's are cleaned.
+    """
     state = empty_to_null("patient_state")
     zip3 = F.when(F.trim("patient_zip3").isin("000", ""), F.lit(None)) \
         .otherwise(F.trim("patient_zip3"))
     valid = F.col("valid_to_date").isNull() | (F.col("valid_to_date") >= F.lit(p.as_of))
-    rows = profiles.select("patient_id", state.alias("patient_state"),
-                           zip3.alias("patient_zip3"), "valid_to_date", valid.alias("is_valid"))
+    rows = profiles.select("patient_id", "patient_state", "patient_zip3", "valid_to_date",
+                           valid.alias("is_valid"))
     best = first_per_group(rows, ["patient_id"], [
         F.col("is_valid").desc(), F.col("valid_to_date").desc_nulls_first(),
         F.col("patient_state").asc_nulls_last(), F.col("patient_zip3").asc_nulls_last()])
-    return best.select("patient_id", "patient_state", "patient_zip3", "valid_to_date",
-                       "is_valid")
+    return best.select("patient_id", state.alias("patient_state"), zip3.alias("patient_zip3"),
+                       "valid_to_date", "is_valid")
 
 
 def patient_demographics(profiles: DataFrame, geography: DataFrame, p: StudyParams) -> DataFrame:
@@ -324,15 +327,15 @@ WITH r AS (
            AS patient_state,
          CASE WHEN trim(patient_zip3) IN ('000', '') THEN NULL ELSE trim(patient_zip3) END
            AS patient_zip3,
-         valid_to_date,
+         patient_state AS raw_state, patient_zip3 AS raw_zip3, valid_to_date,
          (valid_to_date IS NULL OR valid_to_date >= DATE '2024-02-29') AS is_valid
   FROM patient_profiles
 )
 SELECT patient_id, patient_state, patient_zip3, valid_to_date, is_valid FROM (
   SELECT *, row_number() OVER (PARTITION BY patient_id
                                ORDER BY is_valid DESC, valid_to_date DESC NULLS FIRST,
-                                        patient_state ASC NULLS LAST,
-                                        patient_zip3 ASC NULLS LAST) AS rn
+                                        raw_state ASC NULLS LAST,
+                                        raw_zip3 ASC NULLS LAST) AS rn
   FROM r) WHERE rn = 1
 """
 
