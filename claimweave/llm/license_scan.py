@@ -19,6 +19,9 @@ empty text has no notice; rows that share id and text get the same answer.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -60,7 +63,9 @@ OTHER_SENTENCES = (
     "This product is licensed, not sold.", "The apache helicopter was released in 1984.",
     "A fishing license is required in this state.", "The general public may use the library without a license.",
 )
-LEGAL_TERM = r"(?i)licen[sc]|copyright|copyleft|permission|permitted|redistribut|public domain|spdx|gnu\b|creative commons|\bcc[ -]by|\bcc0"
+#: A line without any of these cannot be one of the notices.
+LEGAL_TERMS = ("licenc", "licens", "copyright", "copyleft", "permission", "permitted", "redistribut", "public domain", "spdx", "gnu ",
+               "creative commons", "cc by", "cc-by", "cc0")
 VARIANTS = 60
 CORPUS_LINES = 3_000
 FEATURES = 1 << 14
@@ -69,6 +74,11 @@ CONFIRMED_SHARE = 0.6
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def has_legal_term(text: Column) -> Column:
+    """Whether a text holds a legal term, in capitals or small letters."""
+    return F.exists(F.array(F.lower(text)), lambda small: reduce(or_, map(small.contains, LEGAL_TERMS)))
+
+
 def _words(line: Column) -> Column:
     """Lower-case words and numbers; versions stay whole."""
     plain = F.regexp_replace(F.translate(line, CAPITALS, SMALL), r"[^a-z0-9.]+|\.(?![0-9])", " ")
@@ -85,9 +95,9 @@ def _features(lines: DataFrame) -> DataFrame:
 def notice_lines(docs: DataFrame) -> DataFrame:
     """The lines that hold a legal term, with their document."""
     texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("version"), text_or_empty().alias("text"))
-    return texts.where(F.col("text").rlike(LEGAL_TERM)).select(
+    return texts.where(has_legal_term(F.col("text"))).select(
         "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(
-        F.col("line").rlike(LEGAL_TERM))
+        has_legal_term(F.col("line")))
 
 
 def training_rows(docs: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ def training_rows(docs: DataFrame) -> DataFrame:
     share = min(1.0, CORPUS_LINES / n_docs)
     corpus = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select(
         F.lit(float(len(NOTICES))).alias("label"), F.element_at(F.split(text_or_empty(), "\n"), 1).alias("line"), "doc_id")
-    plain = corpus.where(~F.col("line").rlike(LEGAL_TERM)).select(
+    plain = corpus.where(~has_legal_term(F.col("line"))).select(
         "label", _words(F.col("line")).alias("words"), F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).cast("int").alias("fold"))
     return varied.union(plain)
 
@@ -111,7 +121,8 @@ def training_rows(docs: DataFrame) -> DataFrame:
 def scan(docs: DataFrame) -> DataFrame:
     """Confirmed notices: ``doc_id``, ``version``, ``position`` (line number), ``family``, ``probability``."""
     spark, names = docs.sparkSession, [*NOTICES, UNKNOWN]
-    rows = written(_features(training_rows(docs)), "licence-training")
+    # a few thousand rows whatever the corpus: in one partition, each pass of the fit is one task
+    rows = written(_features(training_rows(docs)), "licence-training").coalesce(1)
     held_out = F.col("fold") % 5 == 4
     model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60).fit(rows.where(~held_out))
 
@@ -126,8 +137,9 @@ def scan(docs: DataFrame) -> DataFrame:
     templates = F.broadcast(spark.createDataFrame(  # as many rows as there are notices
         [(name, text) for name in NOTICES for text in NOTICES[name]], "family string, notice string").select(
         "family", F.array_distinct(_words(F.col("notice"))).alias("notice")))
-    found = _features(notice_lines(docs).withColumn("words", _words(F.col("line"))))
-    likely = best(model.transform(found)).where(F.col("probability") > min(cut, 0.9))
+    # written, because a filter on the model's output repeats the expressions below it, once per word
+    lines = notice_lines(docs).select("doc_id", "version", "position", _words(F.col("line")).alias("words"))
+    likely = best(model.transform(_features(written(lines, "licence-lines")))).where(F.col("probability") > min(cut, 0.9))
     share = F.size(F.array_intersect("words", "notice")) / F.size("notice")
     return likely.join(templates, "family").where(share >= CONFIRMED_SHARE).groupBy(
         "doc_id", "version", "position", "family").agg(F.max("probability").alias("probability"))
