@@ -20,7 +20,7 @@ from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
 from claimweave.plans import (attribution, changes, claims, cohort, comorbidity, kpi, master,
                               matching, patient, payer, quality)
 from claimweave.plans.workspace import Workspace
-from claimweave.session import output_dir
+from claimweave.session import output_dir, table_dir
 from claimweave.sources import sinks
 from claimweave.sources.tables import file_columns, Tables
 
@@ -57,17 +57,18 @@ def _names(ws: Workspace) -> DataFrame:
 
 
 def _patient_level(ws: Workspace) -> DataFrame:
-    return payer.payer_patient_level(ws.cohort_claims, ws.cohort, ws.t.plans, ws.primary,
-                                     _territory(ws), ws.p)
+    return ws.once("payer_patient_level", lambda: payer.payer_patient_level(
+        ws.cohort_claims, ws.cohort, ws.t.plans, ws.primary, _territory(ws), ws.p))
 
 
 def _rollup(ws: Workspace) -> DataFrame:
-    return payer.payer_rollup(_patient_level(ws), ws.demographics, ws.primary, ws.cohort_claims,
-                              ws.p)
+    return ws.once("payer_rollup", lambda: payer.payer_rollup(
+        _patient_level(ws), ws.demographics, ws.primary, ws.cohort_claims, ws.p))
 
 
 def _lives(ws: Workspace) -> DataFrame:
-    return payer.total_lives(ws.unified, ws.t.plans, _territory(ws), ws.p)
+    return ws.once("total_lives", lambda: payer.total_lives(
+        ws.unified, ws.t.plans, _territory(ws), ws.p))
 
 
 # -- flagship ---------------------------------------------------------------
@@ -93,7 +94,7 @@ def run_primary_provider_attribution(spark: SparkSession, base: str, out_dir: st
 
 def primary_provider_attribution(spark: SparkSession, base: str) -> DataFrame:
     return run_primary_provider_attribution(
-        spark, base, output_dir(spark, "primary_provider_attribution"))
+        spark, base, table_dir(spark, "primary_provider_attribution", base))
 
 
 # -- claims -----------------------------------------------------------------
@@ -137,7 +138,7 @@ def run_claims_ingest(spark: SparkSession, base: str, out_dir: str,
 
 
 def claims_ingest(spark, base):
-    return run_claims_ingest(spark, base, output_dir(spark, "claims_ingest"))
+    return run_claims_ingest(spark, base, table_dir(spark, "claims_ingest", base))
 
 
 def classify_claims(spark, base):
@@ -206,7 +207,7 @@ def run_comorbidity_study_cohort(spark: SparkSession, base: str, out_dir: str) -
 
 
 def comorbidity_study_cohort(spark, base):
-    return run_comorbidity_study_cohort(spark, base, output_dir(spark, "comorbidity_study"))
+    return run_comorbidity_study_cohort(spark, base, table_dir(spark, "comorbidity_study", base))
 
 
 # -- attribution ------------------------------------------------------------
@@ -257,7 +258,8 @@ def provider_inclusion_reason(spark, base):
 
 def provider_targeting(spark, base):
     ws = _ws(spark, base)
-    return attribution.provider_targeting(ws.events, ws.base, ws.p)
+    every_claim = claims.claims_base(ws.t.medical, ws.t.pharmacy, keep_blank_patients=True)
+    return attribution.provider_targeting(ws.events, every_claim, ws.p)
 
 
 def site_of_care_mix(spark, base):
@@ -688,7 +690,7 @@ def dq_reconcile(spark, base):
 def dq_claims_checks(spark, base):
     t = Tables(spark, base)
     return quality.run_claims_checks(spark, t.medical, t.pharmacy,
-                                     os.path.join(output_dir(spark, "dq"), "dq_results"),
+                                     os.path.join(table_dir(spark, "dq", base), "dq_results"),
                                      columns={name: file_columns(spark, base, name)
                                               for name in quality.EXPECTED_COLUMNS})
 
@@ -721,7 +723,7 @@ def run_patient_360_mart(spark: SparkSession, base: str, out_dir: str) -> DataFr
 
 
 def patient_360_mart(spark, base):
-    return run_patient_360_mart(spark, base, output_dir(spark, "patient_360"))
+    return run_patient_360_mart(spark, base, table_dir(spark, "patient_360", base))
 
 
 def provider_reference_file(spark, base):

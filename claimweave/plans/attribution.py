@@ -292,7 +292,10 @@ def provider_inclusion_reason(events: DataFrame, cohort: DataFrame) -> DataFrame
 
 
 def provider_targeting(events: DataFrame, base: DataFrame, p: StudyParams) -> DataFrame:
-    """Per provider: treated, diagnosed, first-diagnosed and both patients; referral reach."""
+    """Per provider: treated, diagnosed, first-diagnosed and both patients; referral reach.
+
+    ``base`` also holds claims without a patient id: they show who refers to whom.
+    """
     ev = events.where(F.col("npi").isNotNull())
     is_dx = F.col("kind").isin(*DX_KINDS)
     first_dx = (ev.where(is_dx).groupBy("patient_id")
@@ -314,7 +317,7 @@ def provider_targeting(events: DataFrame, base: DataFrame, p: StudyParams) -> Da
                  .agg(F.count_distinct("referring_npi").alias("referrers")))
     referred = (med.where(F.col("referring_npi").isNotNull())
                 .groupBy(F.col("referring_npi").alias("npi"))
-                .agg(F.count_distinct("patient_id").alias("referred_patients")))
+                .agg(F.count_distinct(blank_to_null("patient_id")).alias("referred_patients")))
     out = counts.join(referrers, "npi", "full").join(referred, "npi", "full")
     cols = ["tx_patients", "dx_patients", "first_dx_patients", "dx_and_tx_patients",
             "referrers", "referred_patients"]
@@ -743,10 +746,9 @@ c AS (SELECT npi, count(*) FILTER (WHERE tx) AS tx_patients,
              count(*) FILTER (WHERE dx) AS dx_patients,
              count(*) FILTER (WHERE fdx) AS first_dx_patients,
              count(*) FILTER (WHERE tx AND dx) AS dx_and_tx_patients FROM pp GROUP BY 1),
-med AS (SELECT patient_id, {b.format(c='rendering_npi')} AS rnd, {b.format(c='referring_npi')} AS ref
+med AS (SELECT {b.format(c='patient_id')} AS patient_id, {b.format(c='rendering_npi')} AS rnd, {b.format(c='referring_npi')} AS ref
         FROM medical_events
-        WHERE {b.format(c='patient_id')} IS NOT NULL
-          AND service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
+        WHERE service_date BETWEEN DATE '2020-08-01' AND DATE '2024-02-29'
           AND list_has_any(list_transform(string_split(coalesce(diagnosis_codes, ''), '|'),
                                           lambda x: replace(upper(trim(x)), '.', '')),
                            ['E7521', 'E7522', 'E7529'])),

@@ -8,6 +8,7 @@ claim-feed run appends its rows to a results log with one run timestamp.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,38 +153,32 @@ def dq_dependencies(tables: dict[str, DataFrame], deps=DEPENDENCIES) -> DataFram
 
 def dq_reconcile(lives: DataFrame, rollup: DataFrame, cohort: DataFrame, claims: DataFrame,
                  history_start: dt.date, as_of: dt.date) -> DataFrame:
-    """Totals that must agree across rollup levels and marts."""
-    window = claims.where(F.col("event_date").between(F.lit(history_start), F.lit(as_of)))
-
-    def side(df: DataFrame, check: str, which: str, value: Column) -> DataFrame:
-        return df.agg(value.cast("bigint").alias("v")).select(
-            F.lit(check).alias("check_name"), F.lit(which).alias("side"), "v")
-
-    national = rollup.where(F.col("level") == "NATIONAL")
-    covered = cohort.select("patient_id").join(window.select("patient_id").distinct(),
-                                               "patient_id", "left_semi")
-    parts = [
-        side(lives.where(F.col("level") == "NATIONAL"), "national_lives", "l", F.sum("lives")),
-        side(window, "national_lives", "r", F.count_distinct("patient_id")),
-        side(rollup.where(F.col("level") == "TERRITORY"), "rollup_territory_sum", "l",
-             F.sum("patients")),
-        side(national, "rollup_territory_sum", "r", F.sum("patients")),
-        side(rollup.where(F.col("level") == "PAYER"), "rollup_payer_sum", "l", F.sum("patients")),
-        side(national, "rollup_payer_sum", "r", F.sum("patients")),
-        side(national, "cohort_size", "l", F.sum("patients")),
-        side(cohort, "cohort_size", "r", F.count("*")),
-        side(covered, "lives_cover_cohort", "l", F.count("*")),
-        side(cohort, "lives_cover_cohort", "r", F.count("*")),
+    """Totals that must agree across rollup levels and marts; each frame is read once."""
+    def at(level: str, value: str) -> Column:
+        return F.sum(F.when(F.col("level") == level, F.col(value)))
+
+    seen = (claims.where(F.col("event_date").between(F.lit(history_start), F.lit(as_of))
+                         & F.col("patient_id").isNotNull())
+            .select("patient_id").distinct().withColumn("seen", F.lit(True)))
+    members = cohort.select("patient_id", F.lit(True).alias("member"))
+    totals = [
+        lives.agg(at("NATIONAL", "lives").alias("lives")),
+        rollup.agg(*[at(level, "patients").alias(level) for level in ("NATIONAL", "TERRITORY", "PAYER")]),
+        seen.join(members, "patient_id", "full").agg(
+            F.count("seen").alias("seen"), F.count("member").alias("members"),
+            F.count_if(F.col("seen") & F.col("member")).alias("seen_members")),
     ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    wide = long.groupBy("check_name").agg(
-        F.max(F.when(F.col("side") == "l", F.col("v"))).alias("left_value"),
-        F.max(F.when(F.col("side") == "r", F.col("v"))).alias("right_value"))
-    return wide.select("check_name", "left_value", "right_value",
-                       F.when(F.col("left_value") == F.col("right_value"), "PASS")
-                       .otherwise("FAIL").alias("status"))
+    named = reduce(DataFrame.unionByName, [
+        t.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("value"))
+                                    for c in t.columns]))) for t in totals])
+    value = F.col("values")
+    pairs = [("national_lives", "lives", "seen"), ("rollup_territory_sum", "TERRITORY", "NATIONAL"),
+             ("rollup_payer_sum", "PAYER", "NATIONAL"), ("cohort_size", "NATIONAL", "members"),
+             ("lives_cover_cohort", "seen_members", "members")]
+    checks = named.agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("values")).select(
+        F.inline(F.array(*[F.struct(F.lit(check).alias("check_name"), value[left].alias("left_value"),
+                                    value[right].alias("right_value")) for check, left, right in pairs])))
+    return checks.withColumn("status", F.when(F.col("left_value") == F.col("right_value"), "PASS").otherwise("FAIL"))
 
 
 def claims_check_rows(spark: SparkSession, medical: DataFrame, pharmacy: DataFrame,

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ class Workspace:
         self.t = Tables(spark, base_dir)
         self.materialize = materialize
         self._store = None
+        self._built: dict[str, DataFrame] = {}
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once under the shared folder and read it back (when materialising)."""
@@ -49,6 +51,12 @@ class Workspace:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The frame that ``build`` returns, built (and written, when materialising) at its first use."""
+        if name not in self._built:
+            self._built[name] = self._keep(build(), name)
+        return self._built[name]
+
     # -- claims -------------------------------------------------------------
     @cached_property
     def base(self) -> DataFrame:
@@ -88,7 +96,7 @@ class Workspace:
     # -- cohort -------------------------------------------------------------
     @cached_property
     def cohort(self) -> DataFrame:
-        return cohort.tiered_cohort(self.study_events, self.p)
+        return self._keep(cohort.tiered_cohort(self.study_events, self.p), "cohort")
 
     @cached_property
     def active_cohort(self) -> DataFrame:
@@ -126,7 +134,8 @@ class Workspace:
     # -- attribution --------------------------------------------------------
     @cached_property
     def primary(self) -> DataFrame:
-        return attribution.primary_provider(self.events, self.cohort, self.t.providers)
+        return self._keep(attribution.primary_provider(self.events, self.cohort, self.t.providers),
+                          "primary_provider")
 
     @cached_property
     def first_last(self) -> DataFrame:

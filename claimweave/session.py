@@ -8,6 +8,7 @@ every executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -68,3 +69,12 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, job-specific folder under the shared folder."""
     return os.path.join(shared_dir(spark), "outputs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def table_dir(spark: SparkSession, job: str, base: str) -> str:
+    """The folder of a job's tables for one data folder: the same in every run.
+
+    Jobs that replace their last result, or add to a log, write here.
+    """
+    source = hashlib.sha256(os.path.normpath(base).encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "tables", f"{job}-{source}")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -70,6 +71,28 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return target
 
 
+def append_part(df: DataFrame, table_dir: str) -> str:
+    """Add ``df`` to a table of parts: all of its rows or, if the write fails, none.
+
+    The part is a folder of its own, which is returned; it belongs to the
+    table once a pointer names it.
+    """
+    return write_snapshot(df, table_dir)
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
+    """All committed parts of a table and the files that lie in its folder itself; None when it has neither."""
+    reader = spark.read.schema(schema)
+    found = [reader.parquet(table_dir)] if path_exists(spark, table_dir) else []
+    try:
+        names = spark.read.text(os.path.join(table_dir, POINTER)).collect()  # one per load
+    except AnalysisException:
+        names = []
+    if names:
+        found.append(reader.parquet(*[os.path.join(table_dir, r["value"]) for r in names]))
+    return reduce(DataFrame.unionByName, found) if found else None
+
+
 def append_rows(df: DataFrame, table_dir: str) -> None:
     """Append rows to a log-style table folder (never overwrites)."""
     df.write.mode("append").parquet(table_dir)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from claimweave.functions.params import StudyParams
 from claimweave.functions.text import normalize_text, zip5
 from claimweave.plans import attribution, changes, claims, cohort, kpi, master, patient
+from claimweave.session import table_dir
+from claimweave.sources import sinks
 from claimweave.sources.tables import SCHEMAS
 
 D = dt.date
@@ -170,6 +172,33 @@ def test_incremental_load_mark_and_rerun(spark, tmp_path):
     assert fresh.count() == 4
 
 
+def test_interrupted_load_is_repeated_as_a_whole(spark, tmp_path, monkeypatch):
+    src = spark.createDataFrame([("a", dt.datetime(2023, 1, 1)), ("b", dt.datetime(2023, 2, 1))],
+                                "id string, modified_date timestamp")
+    target = str(tmp_path / "target")
+    changes.incremental_load(spark, src.where("id = 'a'"), target)
+
+    def stop(*_):
+        raise OSError("stopped between the rows and the pointer")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "_write_pointer", stop)
+        with pytest.raises(OSError):
+            changes.incremental_load(spark, src, target)
+    assert [r["id"] for r in changes.incremental_load(spark, src, target).collect()] == ["b"]
+    assert sorted(r["id"] for r in sinks.read_parts(spark, target, src.schema).collect()) == ["a", "b"]
+
+
+def test_second_run_replaces_the_table_and_adds_to_the_log(spark, tmp_path):
+    folder = str(tmp_path / "log")
+    for _ in range(2):
+        sinks.write_snapshot(spark.range(3).toDF("id"), str(tmp_path / "table"))
+        sinks.log_counts(spark, folder, "job", {"rows": 3})
+    assert sinks.read_snapshot(spark, str(tmp_path / "table")).count() == 3
+    assert spark.read.parquet(folder).count() == 2
+    assert table_dir(spark, "job", "/data/a") == table_dir(spark, "job", "/data/a/") != table_dir(spark, "job", "/data/b")
+
+
 def test_match_decision_thresholds(spark):
     reqs = spark.createDataFrame(
         [(str(i), f"DCR{i}", "OTX-0000-HCP", "t", "s", dt.datetime(2023, 1, 1),
