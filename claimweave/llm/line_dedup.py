@@ -1,41 +1,46 @@
-"""Repeated passages: overlapping three-line windows, removed after their first occurrence.
+"""Repeated passages: windows of one to three lines, removed after their first occurrence.
 
-Every run of three consecutive lines is hashed (128 bits).  A window found
-more than once in the corpus is kept where it first occurs, in order of
-document id and position; everywhere else its lines go.  Overlapping windows
-cover a longer passage, whose lines are removed as one merged set of
-positions.  Windows below ``MIN_WINDOW_CHARS`` (blank lines, rules, list
-marks) never count as a passage.
+Every run of three consecutive lines is hashed (128 bits), and so is every line
+and pair of lines of more than ``LONG_WORDS`` words: a long passage counts
+whatever stands around it.  A window found more than once in the corpus is kept
+where it first occurs, in order of document id and position; everywhere else its
+lines go.  Overlapping windows cover a longer passage, whose lines are removed
+as one merged set of positions.  Three-line windows below ``MIN_WINDOW_CHARS``
+(blank lines, rules, list marks) never count as a passage.
 
 Rows that share both id and text are one document delivered twice and are
-treated alike.  A null or empty text, or one of fewer than three lines, has no
-window and stays as it is; documents without an id come first.
+treated alike.  A null or empty text has no window and stays as it is; documents
+without an id come first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm.shared import read_table, text_or_empty
+from claimweave.llm.shared import read_table, text_or_empty, words_of
 
 WINDOW_LINES = 3
 MIN_WINDOW_CHARS = 60
+LONG_WORDS = 50
 
 
 def windows(docs: DataFrame) -> DataFrame:
-    """One row per window: the document, its first line's position and the window's hash."""
+    """One row per window: the document, its first and last line's position and the window's hash."""
     lines = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("version"),
                         F.split(text_or_empty(), "\n").alias("lines"))
-    lines = lines.where(F.size("lines") >= WINDOW_LINES)
-    parts = lambda i: [F.get("lines", i + k) for k in range(WINDOW_LINES)]
-    window = F.transform(
-        F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES),
-        lambda i: F.struct(i.alias("at"), sum(map(F.length, parts(i))).alias("chars"),
-                           F.xxhash64(*parts(i)).alias("h1"),
-                           F.xxhash64(F.lit("second"), *parts(i)).alias("h2")))
-    return lines.select("doc_id", "version", F.inline_outer(window)).where(
-        F.col("chars") >= MIN_WINDOW_CHARS).drop("chars")
+    sized = lines.withColumn("sizes", F.transform("lines", lambda line: F.struct(
+        F.length(line).alias("chars"), F.size(words_of(line)).alias("words"))))
+
+    def of_width(width: int) -> Column:
+        total = lambda i, size: sum(F.get("sizes", i + k)[size] for k in range(width))  # null beyond the last line
+        counts = lambda i: total(i, "chars") >= MIN_WINDOW_CHARS if width == WINDOW_LINES else total(i, "words") > LONG_WORDS
+        parts = lambda i: [F.lit(width), *(F.get("lines", i + k) for k in range(width))]
+        return F.transform(F.filter(F.sequence(F.lit(0), F.size("lines") - 1), counts), lambda i: F.struct(
+            i.alias("at"), (i + width - 1).alias("end"), F.xxhash64(*parts(i)).alias("h1"),
+            F.xxhash64(F.lit("second"), *parts(i)).alias("h2")))
+
+    return sized.select("doc_id", "version", F.inline(F.concat(*map(of_width, range(1, WINDOW_LINES + 1)))))
 
 
 def covered_lines(docs: DataFrame) -> DataFrame:
@@ -45,9 +50,9 @@ def covered_lines(docs: DataFrame) -> DataFrame:
     repeated = found.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(place).alias("first")) \
         .where("n > 1").drop("n")
     later = found.join(repeated, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
-    return later.groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts")).select(
+    return later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("at", "end")).alias("found")).select(
         "doc_id", "version", F.array_distinct(F.flatten(F.transform(
-            "starts", lambda s: F.sequence(s, s + WINDOW_LINES - 1)))).alias("covered"))
+            "found", lambda w: F.sequence(w["at"], w["end"])))).alias("covered"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ def test_repeated_passages_stay_where_they_first_occur(documents, odd_rows):
     assert found[12][1] == 0 and found[2] == (None, 0) and found[1][1] == 0
 
 
+def test_long_lines_and_pairs_are_passages_whatever_stands_around_them(documents):
+    line, half = " ".join(f"w{i}" for i in range(51)), [" ".join(f"{k}{i}" for i in range(26)) for k in "ab"]
+    rows = [(1, f"one\n{line}\ntwo"), (2, f"three\n{line}\nfour"), (3, line), (4, "\n".join(["x", *half, "y"])),
+            (5, "\n".join(["z", *half])), (6, half[0])]
+    found = {r["row"]["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.remove_repeats(documents(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("three\nfour", 1), 3: ("", 1), 4: (rows[3][1], 0), 5: ("z", 2), 6: (half[0], 0)}
+
+
 def test_fuzzy_keys_meet_for_all_close_fingerprints():
     draw = random.Random(3)
     for _ in range(300):
