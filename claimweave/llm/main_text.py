@@ -5,7 +5,10 @@ elements around it.  Spark counts on how many different articles of a host an
 element occurs; one that occurs on most of them is template, and its blocks go.
 Copies of one article count once (pages are told apart by their two longest blocks),
 so an article published under many addresses isn't mistaken for a template.
-Elements that are page furniture by their tag, role or class never give text.
+Elements that are page furniture by their tag, role or a whole class name give no
+text.  If all of a page's article and main elements stand in furniture (a form
+around the whole page, a class that only sounds like it), the elements around
+them are no furniture; beside another article they are teasers or comments.
 
 The recurring elements of a host are few by construction: each stands on at
 least ``MIN_SHARE`` of the pages, so there are at most (elements per page /
@@ -41,7 +44,9 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                    "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "nav", "navbar",
                    "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "comment", "comments",
                    "disqus", "respond", "reply", "share", "sharing", "social", "newsletter", "subscribe", "signup",
-                   "login", "related", "recommended", "widget", "pagination"}
+                   "login", "related", "recommended", "widget", "pagination", "site-header", "site-footer", "site-navigation",
+                   "main-navigation", "cookie-banner", "cookie-notice", "related-posts", "share-buttons", "comments-area"}
+ARTICLES = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
@@ -53,18 +58,18 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
-NAME_PARTS = re.compile(r"[^a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "silent", "hash", "digest")
+    __slots__ = ("tag", "silent", "furniture", "has_article", "hash", "digest")
 
-    def __init__(self, tag: str, silent: bool):
-        self.tag, self.silent, self.hash, self.digest = tag, silent, xxhash.xxh64(tag), 0
+    def __init__(self, tag: str, silent: bool, furniture: bool):
+        self.tag, self.silent, self.furniture, self.has_article = tag, silent, furniture, False
+        self.hash, self.digest = xxhash.xxh64(tag), 0
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in SILENT or tag in FURNITURE or tag == "header" and not in_article:
+    if tag in FURNITURE or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body"):
         return False
@@ -72,7 +77,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in FURNITURE_ROLES:
             return True
-        if name in ("class", "id") and FURNITURE_NAMES.intersection(NAME_PARTS.split(value)):
+        if name in ("class", "id") and FURNITURE_NAMES.intersection(value.split()):
             return True
     return False
 
@@ -82,6 +87,7 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
     found: list[tuple[str, list[Element]]] = []
     stack: list[Element] = []
     text: list[str] = []
+    free_article = False  # an article or main element outside all furniture
 
     def end_block() -> None:
         if text:
@@ -96,8 +102,10 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
         while len(stack) > depth:
             element = stack.pop()
             element.digest = element.hash.intdigest() - (1 << 63)
-            if stack:
-                stack[-1].hash.update(element.digest.to_bytes(8, "little", signed=True))
+            if stack:  # furniture that changes from page to page doesn't tell the elements around it apart
+                own = element.tag.encode() if element.furniture and not element.has_article else \
+                    element.digest.to_bytes(8, "little", signed=True)
+                stack[-1].hash.update(own)
 
     def last(tags: set[str], within: set[str] = frozenset()) -> int:
         for depth in range(len(stack) - 1, -1, -1):
@@ -132,10 +140,10 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
             elif tag not in INLINE:
                 end_block()
             continue
-        silent = bool(stack and stack[-1].silent) or _is_furniture(tag, attributes, last({"article", "main"}) >= 0)
-        if tag in INLINE and not silent:
-            continue
-        if tag in INLINE and stack and stack[-1].silent:
+        within = bool(stack and stack[-1].silent)
+        silent = within or tag in SILENT
+        furniture = not silent and _is_furniture(tag, attributes, last(ARTICLES) >= 0)
+        if tag in INLINE and (within or not furniture):
             continue
         end_block()
         if tag in ("script", "style", "textarea", "title"):  # their content is no markup
@@ -146,11 +154,16 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
             if depth >= 0:
                 close(depth)
         if not attributes.endswith("/") or tag not in ("svg", "math"):
-            stack.append(Element(tag, silent))
+            stack.append(Element(tag, silent, furniture))
+            if tag in ARTICLES and not silent:
+                free_article = free_article or not any(e.furniture for e in stack)
+                for element in stack:
+                    element.has_article = True
     end_block()
     close(0)
     return [(words, [e.digest for e in around if e.tag not in ("html", "body")])
-            for words, around in found if not any(e.silent for e in around)]
+            for words, around in found
+            if not any(e.furniture and (free_article or not e.has_article) for e in around)]
 
 
 BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))

@@ -112,6 +112,14 @@ def test_main_text_drops_what_recurs_on_a_host(spark):
     assert found[3] == "T3\nOwn & long text 3\nMore 3" and found[9] == found[0] and found[7] == "" and found[8] == "plain"
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article>Own text</article></div>", "<article class='post comments-open'>Own text</article>",
+    "<form><div class=widget><main>Own text<span class=ad>Buy</span></main></div><div class=share>Share</div></form>",
+    "<main>Own text</main><div class='x related'><article>A teaser</article></div><aside><article>Another</article></aside>"])
+def test_main_text_keeps_the_article_whatever_stands_around_it(page):
+    assert [text for text, _ in main_text.blocks_of(f"<body><nav>Home</nav>{page}</body>")] == ["Own text"]
+
+
 def test_fingerprints_follow_edits(spark, documents, odd_rows):
     words = [f"term{i}" for i in range(300)]
     rows = [*odd_rows, (20, " ".join(words)), (21, " ".join(words[:290] + ["new"] * 10)), (22, " ".join(f"other{i}" for i in range(300)))]
