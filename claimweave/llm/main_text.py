@@ -2,7 +2,11 @@
 
 Each page is parsed once into text blocks, every block with the hashes of the
 elements around it.  Spark counts on how many different articles of a host an
-element occurs; one that occurs on most of them is template, and its blocks go.
+element occurs; one that occurs on many of them is template, and its blocks go.
+Many means ``MANY_ARTICLES``, whatever the size of the host, or most articles of a
+small host.  Texts below ``TELLING_WORDS`` recur by chance ("Yes."): beside the
+article they count like any other, but within it, or on a page that marks no
+article, they must stand on most of the host's articles.
 Copies of one article count once (pages are told apart by their two longest blocks),
 so an article published under many addresses isn't mistaken for a template.
 Elements that are page furniture by their tag, role or a whole class name give no
@@ -10,9 +14,8 @@ text.  If all of a page's article and main elements stand in furniture (a form
 around the whole page, a class that only sounds like it), the elements around
 them are no furniture; beside another article they are teasers or comments.
 
-The recurring elements of a host are few by construction: each stands on at
-least ``MIN_SHARE`` of the pages, so there are at most (elements per page /
-``MIN_SHARE``) of them.  They are joined to the pages by host.
+Recurring elements are joined to the pages by host and element, so a host may have
+any number of them.
 
 Null, empty and tag-free pages are parsed like any other; a page without text
 yields an empty string.  Pages without a host have no template.  Repeated rows
@@ -34,6 +37,8 @@ from claimweave.llm.shared import read_table, text_or_empty, written
 
 MIN_PAGES = 4
 MIN_SHARE = 0.7
+MANY_ARTICLES = 10
+TELLING_WORDS = 5
 
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas",
           "head", "title", "textarea"}
@@ -61,11 +66,11 @@ ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\
 
 
 class Element:
-    __slots__ = ("tag", "silent", "furniture", "has_article", "hash", "digest")
+    __slots__ = ("tag", "silent", "furniture", "has_article", "in_article", "words", "hash", "digest")
 
     def __init__(self, tag: str, silent: bool, furniture: bool):
         self.tag, self.silent, self.furniture, self.has_article = tag, silent, furniture, False
-        self.hash, self.digest = xxhash.xxh64(tag), 0
+        self.in_article, self.words, self.hash, self.digest = False, 0, xxhash.xxh64(tag), 0
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -83,7 +88,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def blocks_of(page: str) -> list[tuple[str, list[int]]]:
-    """Text blocks of a page in order, each with the hashes of the elements around it."""
+    """Text blocks of a page in order, each with the marked hashes of the elements around it."""
     found: list[tuple[str, list[Element]]] = []
     stack: list[Element] = []
     text: list[str] = []
@@ -97,6 +102,7 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
                 found.append((words, list(stack)))
                 if stack:
                     stack[-1].hash.update(words)
+                    stack[-1].words += words.count(" ") + 1
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -106,6 +112,7 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
                 own = element.tag.encode() if element.furniture and not element.has_article else \
                     element.digest.to_bytes(8, "little", signed=True)
                 stack[-1].hash.update(own)
+                stack[-1].words += element.words
 
     def last(tags: set[str], within: set[str] = frozenset()) -> int:
         for depth in range(len(stack) - 1, -1, -1):
@@ -155,13 +162,20 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
                 close(depth)
         if not attributes.endswith("/") or tag not in ("svg", "math"):
             stack.append(Element(tag, silent, furniture))
+            stack[-1].in_article = last(ARTICLES) >= 0
             if tag in ARTICLES and not silent:
                 free_article = free_article or not any(e.furniture for e in stack)
                 for element in stack:
                     element.has_article = True
     end_block()
     close(0)
-    return [(words, [e.digest for e in around if e.tag not in ("html", "body")])
+
+    def marked(element: Element) -> int:
+        """The hash; its lowest bit tells whether a number of articles alone makes the element template."""
+        telling = element.words >= TELLING_WORDS or free_article and not element.in_article
+        return element.digest & ~1 | telling
+
+    return [(words, [marked(e) for e in around if e.tag not in ("html", "body")])
             for words, around in found
             if not any(e.furniture and (free_article or not e.has_article) for e in around)]
 
@@ -180,25 +194,27 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def template_elements(parsed: DataFrame) -> DataFrame:
-    """``host`` and ``template``: hashes of the elements that recur on most of its articles."""
+    """``host`` and ``element``: the elements that recur on many of its articles."""
     known = parsed.where(F.col("host") != "")
     articles = known.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n_articles"))
     elements = known.select("host", "article", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
     counted = elements.distinct().groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
-    return counted.join(articles, "host").where(F.col("n") >= MIN_SHARE * F.col("n_articles")).groupBy("host").agg(
-        F.collect_set("element").alias("template"))
+    many = (F.col("n") >= MANY_ARTICLES) & (F.col("element").bitwiseAND(F.lit(1)) == 1)
+    return counted.join(articles, "host").where(many | (F.col("n") >= MIN_SHARE * F.col("n_articles"))).select("host", "element")
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page."""
     raw = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
     blocks = "array<struct<text: string, around: array<bigint>>>"
-    parsed = written(raw.mapInArrow(_parse, f"page_id long, url string, article long, blocks {blocks}").withColumn(
-        "host", F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))),
-        "page-blocks")
-    # Once written, the templates have a known size: Spark broadcasts them if they are small and
-    # moves the texts to their hosts only if they aren't.
-    joined = parsed.join(written(template_elements(parsed), "page-templates"), "host", "left")
+    parsed = written(raw.mapInArrow(_parse, f"page_id long, url string, article long, blocks {blocks}").withColumns({
+        "host": F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")),
+        "row": F.monotonically_increasing_id()}), "page-blocks")
+    # Once written, the templates have a known size: Spark broadcasts them if they are small.
+    elements = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
+    found = elements.join(written(template_elements(parsed), "page-templates"), ["host", "element"]).groupBy("row").agg(
+        F.collect_list("element").alias("template"))  # at most the elements of one page
+    joined = parsed.join(found, "row", "left")
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("template")), F.lit(False)))
     return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
 

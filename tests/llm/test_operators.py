@@ -112,6 +112,14 @@ def test_main_text_drops_what_recurs_on_a_host(spark):
     assert found[3] == "T3\nOwn & long text 3\nMore 3" and found[9] == found[0] and found[7] == "" and found[8] == "plain"
 
 
+def test_main_text_drops_what_recurs_in_one_section_of_a_large_host(spark):
+    notice = "<div><p>Our summer offer ends on Sunday</p></div>"
+    rows = [(i, f"http://h.example/{i}", f"<body><article><p>Own text {i}</p>{notice * (i < 12)}<p>Yes.</p></article>"
+             if i < 40 else f"<body><article><p>Own text {i}</p></article>") for i in range(80)]
+    found = {r["page_id"]: r["text"] for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Own text {i}" + "\nYes." * (i < 40) for i in range(80)}
+
+
 @pytest.mark.parametrize("page", [
     "<div class='content has-sidebar'><article>Own text</article></div>", "<article class='post comments-open'>Own text</article>",
     "<form><div class=widget><main>Own text<span class=ad>Buy</span></main></div><div class=share>Share</div></form>",
