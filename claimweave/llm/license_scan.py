@@ -1,15 +1,18 @@
-"""Licence notices in documents: a trained line classifier, confirmed by templates.
+"""Licence notices in documents: a trained classifier, confirmed by templates.
 
-Each line that holds a legal term is scored by a logistic regression over word
+A notice stands on one line or is wrapped over lines of its paragraph.  Each line
+that holds a legal term, and each run of lines around it that a wrapped notice can
+fill, is a passage.  Passages are scored by a logistic regression over word
 unigrams and bigrams.  It is trained on variants of the notices below (words
 dropped at random) and on an "unknown" class: lines of the corpus, and
 sentences that use the same words without granting one of these licences.  The
 probability that a family must reach is calibrated on variants kept out of
-training, so that at most ``FALSE_SHARE`` of the unknown ones pass.  A line that
+training, so that at most ``FALSE_SHARE`` of the unknown ones pass.  A passage that
 passes is confirmed if it holds at least ``CONFIRMED_SHARE`` of the words of one
-of the family's notices.
+of the family's notices.  Of passages that overlap, the one that ends first counts,
+and of those the shortest.
 
-Every notice holds a legal term, so a line without any could not be confirmed
+Every notice holds a legal term, so a passage without any could not be confirmed
 and isn't scored.  All lines of all texts are looked at.  The only sample is
 that of corpus lines for the unknown class: about ``CORPUS_LINES``.
 
@@ -63,14 +66,16 @@ OTHER_SENTENCES = (
     "This product is licensed, not sold.", "The apache helicopter was released in 1984.",
     "A fishing license is required in this state.", "The general public may use the library without a license.",
 )
-#: A line without any of these cannot be one of the notices.
-LEGAL_TERMS = ("licenc", "licens", "copyright", "copyleft", "permission", "permitted", "redistribut", "public domain", "spdx", "gnu ",
+#: Every notice has one of these on one of its lines, wherever it is wrapped.
+LEGAL_TERMS = ("licenc", "licens", "copyright", "copyleft", "permission", "permitted", "redistribut", "domain", "spdx", "gnu ",
                "creative commons", "cc by", "cc-by", "cc0")
 VARIANTS = 60
 CORPUS_LINES = 3_000
 FEATURES = 1 << 14
 FALSE_SHARE = 0.01
 CONFIRMED_SHARE = 0.6
+#: No notice has more words.
+NOTICE_WORDS = max(len(text.split()) for texts in NOTICES.values() for text in texts) + 5
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -92,12 +97,50 @@ def _features(lines: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams).drop("grams")
 
 
-def notice_lines(docs: DataFrame) -> DataFrame:
-    """The lines that hold a legal term, with their document."""
+def passages(docs: DataFrame) -> DataFrame:
+    """Lines with a legal term, alone and with the lines around them: ``position``, ``last`` and ``words``.
+
+    A notice leaves fewer than ``NOTICE_WORDS`` words to the lines between its first and
+    last one, and to either of these.  A line without words ends the paragraph.
+    """
     texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("version"), text_or_empty().alias("text"))
-    return texts.where(has_legal_term(F.col("text"))).select(
-        "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("position", "line")).where(
-        has_legal_term(F.col("line")))
+    lines = texts.where(has_legal_term(F.col("text"))).select("doc_id", "version", F.split("text", "\n").alias("lines"))
+    spots = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: has_legal_term(F.get("lines", i)))
+    first = lambda i: F.greatest(i - NOTICE_WORDS, F.lit(0))
+    around = lines.select("doc_id", "version", F.inline(F.transform(spots, lambda i: F.struct(
+        i.alias("spot"), first(i).alias("offset"), F.slice("lines", first(i) + 1, i - first(i) + 1 + NOTICE_WORDS).alias("near")))))
+    worded = written(around.select("doc_id", "version", "offset", (F.col("spot") - F.col("offset")).alias("at"),
+                                   F.transform("near", _words).alias("near")), "licence-surroundings")
+
+    def fits(i: Column, j: Column) -> Column:
+        """Whether a notice can reach from line i to line j."""
+        part = F.slice("near", i + 1, j - i + 1)
+        inner = F.flatten(F.slice("near", i + 2, F.greatest(j - i - 1, F.lit(0))))
+        return F.forall(part, lambda line: F.size(line) > 0) & (F.size(inner) < NOTICE_WORDS)
+
+    at = F.col("at")
+    reach = worded.withColumns({
+        "starts": F.filter(F.sequence(F.lit(0), at), lambda i: fits(i, at)),
+        "ends": F.filter(F.sequence(at, F.size("near") - 1), lambda j: fits(at, j))})
+    runs = reach.select("doc_id", "version", "offset", "near", F.explode("starts").alias("i"), "ends").select(
+        "doc_id", "version", "offset", "near", "i", F.explode("ends").alias("j")).where(fits(F.col("i"), F.col("j")))
+    i, j = F.col("i"), F.col("j")
+    head, tail = F.get("near", i), F.get("near", j)
+    wrapped = F.concat(F.slice(head, F.greatest(F.size(head) - NOTICE_WORDS + 1, F.lit(1)), F.lit(NOTICE_WORDS)),
+                       F.flatten(F.slice("near", i + 2, F.greatest(j - i - 1, F.lit(0)))), F.slice(tail, 1, NOTICE_WORDS))
+    return runs.select("doc_id", "version", (F.col("offset") + i).alias("position"), (F.col("offset") + j).alias("last"),
+                       F.when(i == j, head).otherwise(wrapped).alias("words"))
+
+
+def separate(found: DataFrame) -> DataFrame:
+    """Of a family's overlapping passages in a text, the one that ends first, and of those the shortest."""
+    ordered = F.array_sort(F.collect_set(F.struct("last", (-F.col("position")).alias("back"), "probability")))
+    grouped = found.groupBy("doc_id", "version", "family").agg(ordered.alias("found"))
+    nothing = F.struct(F.lit(-1).alias("end"), F.filter("found", lambda p: F.lit(False)).alias("kept"))
+    picked = F.aggregate("found", nothing, lambda done, p: F.when(-p["back"] > done["end"], F.struct(
+        p["last"].alias("end"), F.concat(done["kept"], F.array(p)).alias("kept"))).otherwise(done), lambda done: done["kept"])
+    return grouped.select("doc_id", "version", "family", F.inline(picked)).select(
+        "doc_id", "version", (-F.col("back")).alias("position"), "family", "probability")
 
 
 def training_rows(docs: DataFrame) -> DataFrame:
@@ -119,7 +162,7 @@ def training_rows(docs: DataFrame) -> DataFrame:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Confirmed notices: ``doc_id``, ``version``, ``position`` (line number), ``family``, ``probability``."""
+    """Confirmed notices: ``doc_id``, ``version``, ``position`` (first line's number), ``family``, ``probability``."""
     spark, names = docs.sparkSession, [*NOTICES, UNKNOWN]
     # a few thousand rows whatever the corpus: in one partition, each pass of the fit is one task
     rows = written(_features(training_rows(docs)), "licence-training").coalesce(1)
@@ -138,11 +181,10 @@ def scan(docs: DataFrame) -> DataFrame:
         [(name, text) for name in NOTICES for text in NOTICES[name]], "family string, notice string").select(
         "family", F.array_distinct(_words(F.col("notice"))).alias("notice")))
     # written, because a filter on the model's output repeats the expressions below it, once per word
-    lines = notice_lines(docs).select("doc_id", "version", "position", _words(F.col("line")).alias("words"))
-    likely = best(model.transform(_features(written(lines, "licence-lines")))).where(F.col("probability") > min(cut, 0.9))
+    likely = best(model.transform(_features(written(passages(docs), "licence-passages")))).where(F.col("probability") > min(cut, 0.9))
     share = F.size(F.array_intersect("words", "notice")) / F.size("notice")
-    return likely.join(templates, "family").where(share >= CONFIRMED_SHARE).groupBy(
-        "doc_id", "version", "position", "family").agg(F.max("probability").alias("probability"))
+    return separate(likely.join(templates, "family").where(share >= CONFIRMED_SHARE).groupBy(
+        "doc_id", "version", "position", "last", "family").agg(F.max("probability").alias("probability")))
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,3 +165,12 @@ def test_license_lines(spark, documents, odd_rows):
             (32, "Licensed under the Apache License, Version 2.0.")]
     found = {r["doc_id"]: r["family"] for r in license_scan.scan(documents(rows)).collect()}
     assert found == {30: "MIT", 32: "Apache"}
+
+
+def test_license_notices_wrapped_over_lines(documents):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+           "following conditions are met:")
+    rows = [(1, f"# A tool\n#\n{bsd}\n#\n# 1. Keep this list."), (2, "This is free and unencumbered software released into the public\ndomain."),
+            (3, "Released under the MIT License.\nReleased under the MIT License."), (4, "Redistribution and use in source\n\nare permitted")]
+    found = sorted((r["doc_id"], r["position"], r["family"]) for r in license_scan.scan(documents(rows)).collect())
+    assert found == [(1, 2, "BSD"), (2, 0, "CC0"), (3, 0, "MIT"), (3, 1, "MIT")]
