@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.llm import line_dedup, mixing, near_duplicates, pieces, quality_rules
-from claimweave.llm.shared import read_table, rows_where, text_or_empty, written
+from claimweave.llm.shared import read_table, rows_where, written
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,17 +29,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
+    """The first row of each group of near copies, by document id; rows without an id come last.
 
-    Of rows that share that id, the one whose text has the smallest hash stays.
+    Rows are told apart by a written number, so different texts under one id, or
+    without any, all stay.
     """
-    found = near_duplicates.near_duplicates(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(
-        F.min("bits").alias("any_bits")).select(F.col("doc_id").alias("first_id"))
-    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(
-        first, F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
-    best = kept.groupBy("id").agg(F.min_by("row", F.xxhash64(text_or_empty("row.text"))).alias("row"))
-    return best.select("row.*")
+    rows = written(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    found = near_duplicates.near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text")).select(
+        F.col("doc_id").alias("number"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    first = rows.select("number", "row.doc_id").join(found, "number").groupBy("component_id").agg(F.min(place).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from claimweave.llm import (chat_format, document_fingerprints, hidden_markov, license_scan, line_dedup, main_text, mixing,
                             near_duplicates, pieces, quality_rules)
 
@@ -76,6 +77,13 @@ def test_near_duplicates_of_odd_rows(documents, odd_rows):
     assert near_duplicates.near_duplicates(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays_with_or_without_ids(spark, documents):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (4, texts[3]), (None, texts[2])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(rows), "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([rows[0], rows[1], rows[2], rows[4]])
+
+
 @pytest.fixture(scope="module")
 def encoder():
     return pieces.PieceEncoder(pieces.read_model())
