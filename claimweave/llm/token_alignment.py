@@ -5,7 +5,7 @@ begins with a space starts at the same byte, the text is cut: the cuts divide
 both token sequences into short windows, mostly one word each.  Within a window,
 every byte offset at which a token of both sides ends closes a group, and the
 tokens of a group are linked, each with each.  Windows recur all the time, so a
-worker remembers the alignment of each pair of id tuples.
+worker remembers the alignment of each pair of id sequences.
 
 Spark then counts in how many documents each pair of ids is linked, and scores
 every document by these counts.  The most frequent pairs, of bounded number, are
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -40,7 +41,12 @@ PIECE_FILE = "piece_bpe_32k.model"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Windows kept for reuse by one worker, and the most tokens that one of them may have.
 REMEMBERED = 300_000
-REMEMBERED_TOKENS = 16
+REMEMBERED_TOKENS = 20
+#: Parts the ids of a window.
+BETWEEN = -1
+ROWS_AT_ONCE = 250
+#: Links that a group may list one by one; those of larger groups are counted.
+FEW_LINKS = 64
 #: Pairs of ids whose counts are sent to every executor (about 20 bytes each).
 FREQUENT_PAIRS = 1 << 20
 
@@ -72,83 +78,87 @@ def piece_tokenizer(model: bytes) -> tuple[SentencePieceProcessor, list[bytes]]:
                      else library.id_to_piece(i).replace("▁", " ").encode() for i in ids]
 
 
-class Side:
-    """The byte offsets of one tokenizer's tokens."""
-
-    def __init__(self, token_bytes: list[bytes]):
-        self.bytes = token_bytes
-        self.sizes = np.array(list(map(len, token_bytes)), np.int64)
-        self.spaced = np.array([token.startswith(b" ") for token in token_bytes])
-
-    def keeps(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.bytes.__getitem__, ids)) == text
-
-    def starts(self, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Where each token begins, and where those with a space do."""
-        numbers = np.array(ids, np.int64)
-        sizes = self.sizes[numbers]
-        starts = np.cumsum(sizes) - sizes
-        return starts, starts[self.spaced[numbers]]
-
-
 class Aligner(dict):
-    """Maps a window (two id tuples) to its groups as text, their number, its pairs and how often each is linked."""
+    """Maps a window to its groups as text, their number and its links.
+
+    A window is the packed ids of both sides with ``BETWEEN`` in the middle.  Links
+    are packed pairs of ids, one by one; those of a large group are counted instead.
+    """
 
     def __init__(self, vocabulary: bytes, model: bytes):
         super().__init__()
-        self.byte_level, token_bytes = byte_tokenizer(vocabulary)
-        self.pieces, piece_bytes = piece_tokenizer(model)
-        self.left, self.right = Side(token_bytes), Side(piece_bytes)
-
-    def groups(self, a: tuple[int, ...], b: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], tuple[int, ...]]]:
-        """Cuts a window at each offset where tokens of both sides end."""
-        sizes_a, sizes_b = self.left.sizes[list(a)].tolist(), self.right.sizes[list(b)].tolist()
-        i = j = from_a = from_b = 0
-        end_a = end_b = 0
-        while i < len(a):
-            if end_a <= end_b:
-                end_a, i = end_a + sizes_a[i], i + 1
+        self.byte_level, left = byte_tokenizer(vocabulary)
+        self.pieces, self.piece_bytes = piece_tokenizer(model)
+        self.size_of = [list(map(len, side)) for side in (left, self.piece_bytes)]
+        self.sizes = [np.array(sizes) for sizes in self.size_of]
+        self.spaced = [np.array([token.startswith(b" ") for token in side]) for side in (left, self.piece_bytes)]
+        self.names = [str(i) for i in range(max(len(left), len(self.piece_bytes)))]
+
+    def __missing__(self, window: bytes) -> tuple[str, int, bytes, list[tuple[int, int]]]:
+        ids = array("i", window).tolist()
+        middle = ids.index(BETWEEN)
+        a, b = ids[:middle], ids[middle + 1:]
+        (sizes_a, sizes_b), names = self.size_of, self.names
+        text, links, counted = [], array("q"), []
+        i = j = from_a = from_b = end_a = end_b = 0
+        for x in a:
+            end_a += sizes_a[x]
+            i += 1
             while end_b < end_a:
-                end_b, j = end_b + sizes_b[j], j + 1
-            if end_a == end_b:
-                yield a[from_a:i], b[from_b:j]
-                from_a, from_b = i, j
-
-    def __missing__(self, window: tuple[tuple[int, ...], tuple[int, ...]]):
-        text, links = [], Counter()
-        for a, b in self.groups(*window):
-            text.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            if len(a) == len(b) == 1:
-                links[a[0] << 32 | b[0]] += 1
+                end_b += sizes_b[b[j]]
+                j += 1
+            if end_a != end_b:
+                continue
+            if i - from_a == j - from_b == 1:  # both sides end here: a group is complete
+                text.append(f"{names[x]}|{names[b[from_b]]}")
+                links.append(x << 32 | b[from_b])
             else:
-                times = Counter(b).items()
-                for x, n in Counter(a).items():
-                    for y, m in times:
-                        links[x << 32 | y] += n * m
-        found = ";".join(text), len(text), tuple(links), tuple(links.values())
-        if len(window[0]) + len(window[1]) <= REMEMBERED_TOKENS:
+                left, right = a[from_a:i], b[from_b:j]
+                text.append(",".join([names[x] for x in left]) + "|" + ",".join([names[y] for y in right]))
+                if len(left) * len(right) <= FEW_LINKS:
+                    links.extend([x << 32 | y for x in left for y in right])
+                else:
+                    many = Counter(right).items()
+                    counted += [(x << 32 | y, n * m) for x, n in Counter(left).items() for y, m in many]
+            from_a, from_b = i, j
+        found = ";".join(text), len(text), links.tobytes(), counted
+        if len(ids) <= REMEMBERED_TOKENS:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[window] = found
         return found
 
+    def windows(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
+        """Cuts two token sequences of one text where tokens with a space begin at the same byte."""
+        starts, spaced = [], []
+        for ids, sizes, marks in zip((a, b), self.sizes, self.spaced):
+            size = sizes[ids]
+            starts.append(np.cumsum(size) - size)
+            spaced.append(starts[-1][marks[ids]])
+        anchors = np.intersect1d(*spaced, assume_unique=True)  # the first is 0: both sides begin with a space
+        cuts_a, cuts_b = (np.append(np.searchsorted(at, anchors), len(at)) for at in starts)
+        # One array holds window after window: a's ids, BETWEEN, b's ids.
+        number = np.arange(len(anchors))
+        packed = np.full(len(a) + len(b) + len(anchors), BETWEEN, np.int32)
+        packed[np.arange(len(a)) + np.repeat(cuts_b[:-1] + number, np.diff(cuts_a))] = a
+        packed[np.arange(len(b)) + np.repeat(cuts_a[1:] + number + 1, np.diff(cuts_b))] = b
+        ends = (4 * (cuts_a[1:] + cuts_b[1:] + number + 1)).tolist()
+        whole = packed.tobytes()
+        return [whole[i:j] for i, j in zip([0, *ends], ends)]
+
     def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of either side, number of groups, the groups, distinct pairs and how often each is linked."""
-        none = 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not text:
-            return none
-        a, b = tuple(self.byte_level.encode_ordinary(" " + text)), tuple(self.pieces.encode(text))
-        whole = b" " + text.encode()
-        if not (self.left.keeps(a, whole) and self.right.keeps(b, whole)):
-            return none
-        (starts_a, spaced_a), (starts_b, spaced_b) = self.left.starts(a), self.right.starts(b)
-        anchors = np.intersect1d(spaced_a, spaced_b, assume_unique=True)  # the first is 0: both sides begin with a space
-        cuts_a = [*np.searchsorted(starts_a, anchors).tolist(), len(a)]
-        cuts_b = [*np.searchsorted(starts_b, anchors).tolist(), len(b)]
-        found = [self[a[i:j], b[k:m]] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        groups, n_groups, pairs, times = zip(*found)
-        pairs, place = np.unique(np.fromiter(chain.from_iterable(pairs), np.int64), return_inverse=True)
-        times = np.bincount(place, np.fromiter(chain.from_iterable(times), np.int64)).astype(np.int64)
+        ids = self.pieces.encode(text) if text else []
+        # The byte-level side always keeps every byte.
+        if not ids or b"".join([self.piece_bytes[i] for i in ids]) != b" " + text.encode():
+            return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
+        a, b = np.array(self.byte_level.encode_ordinary(" " + text)), np.array(ids)
+        groups, n_groups, links, counted = zip(*[self[window] for window in self.windows(a, b)])
+        pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
+        if any(counted):
+            more = np.array(list(chain.from_iterable(counted)))
+            pairs, place = np.unique(np.concatenate([pairs, more[:, 0]]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, more[:, 1]])).astype(np.int64)
         return len(a), len(b), sum(n_groups), ";".join(groups), pairs, times
 
 
@@ -176,8 +186,9 @@ def align_documents(docs: DataFrame, vocabulary: bytes, model: bytes) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(vocabulary, model).align
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):  # the result is several times as large as the texts
+                batch = whole.slice(at, ROWS_AT_ONCE)
                 n_a, n_b, n_groups, groups, pairs, times = zip(*(align(text.as_py()) for text in batch.column(1)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), *(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)), pa.array(groups, pa.string()),

@@ -23,12 +23,12 @@ def slow_groups(tool, text: str):
     """Groups of tokens by comparing all end offsets."""
     a, b = tool.byte_level.encode_ordinary(" " + text), tool.pieces.encode(text)
     whole = (" " + text).encode()
-    if not text or b"".join(tool.right.bytes[i] for i in b) != whole:
+    if not text or b"".join(tool.piece_bytes[i] for i in b) != whole:
         return [], [], []
     ends = [], []
-    for found, ids, token_bytes in ((ends[0], a, tool.left.bytes), (ends[1], b, tool.right.bytes)):
+    for found, ids, size in zip(ends, (a, b), (lambda i: len(tool.byte_level.decode_single_token_bytes(i)), lambda i: len(tool.piece_bytes[i]))):
         for i in ids:
-            found.append((found[-1] if found else 0) + len(token_bytes[i]))
+            found.append((found[-1] if found else 0) + size(i))
     groups, before = [], 0
     for end in sorted(set(ends[0]) & set(ends[1])):
         groups.append([[i for i, e in zip(ids, found) if before < e <= end] for ids, found in zip((a, b), ends)])
