@@ -41,6 +41,12 @@ class StudyParams:
     def therapy_ndcs(self) -> tuple[str, ...]:
         return self.incumbent_ndcs + self.new_ndcs
 
+    def one_month_earlier(self) -> "StudyParams":
+        """The parameters of the refresh a month before: cutoff and rolling windows move, fixed dates stay."""
+        earlier = lambda first: (first - dt.timedelta(days=1)).replace(day=1)
+        return dataclasses.replace(self, as_of=self.as_of.replace(day=1) - dt.timedelta(days=1),
+                                   history_start=earlier(self.history_start), recent_tx_start=earlier(self.recent_tx_start))
+
     def with_cutoff(self, cutoff: dt.date) -> "StudyParams":
         return dataclasses.replace(self, as_of=cutoff)
 

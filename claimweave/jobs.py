@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
 from claimweave.plans import (attribution, changes, claims, cohort, comorbidity, kpi, master,
-                              matching, patient, payer, quality)
+                              matching, patient, payer, quality, records)
 from claimweave.plans.workspace import Workspace
 from claimweave.session import output_dir, table_dir
 from claimweave.sources import sinks
@@ -404,6 +404,12 @@ def cluster_profiles(spark, base, k: int = 4):
 
 
 # -- payer ------------------------------------------------------------------
+def cluster_silhouettes(spark, base):
+    """Exact silhouette of every patient's comorbidity cluster for two to six clusters."""
+    ws = _ws(spark, base)
+    return comorbidity.cluster_silhouettes(spark, _matrix(ws), comorbidity.condition_list(ws.t.code_map))
+
+
 def payer_canonicalize(spark, base):
     return payer.payer_canonicalize(Tables(spark, base).plans)
 
@@ -648,6 +654,13 @@ def weighted_match(spark, base):
     return changes.weighted_match(ws.t.change_requests, ws.t.providers, _territory(ws))
 
 
+def match_score_log(spark, base):
+    """Score the candidates of all change requests and add them to the match log."""
+    ws = _ws(spark, base)
+    points = changes.match_points(ws.t.change_requests, ws.t.providers, _territory(ws))
+    return changes.run_match_log(changes.score_matches(points), os.path.join(table_dir(spark, "match_score", base), "match_log"))
+
+
 def match_decision(spark, base):
     ws = _ws(spark, base)
     scored = changes.weighted_match(ws.t.change_requests, ws.t.providers, _territory(ws))
@@ -735,3 +748,47 @@ def provider_reference_file(spark, base):
 def account_360(spark, base):
     ws = _ws(spark, base)
     return master.account_360(ws.t.providers, ws.t.affiliations, _territory(ws), ws.base, ws.p)
+
+
+# -- records from outside the directory --------------------------------------
+def affiliation_history(spark, base):
+    return records.affiliation_history(Tables(spark, base).affiliations)
+
+
+def registry_directory_audit(spark, base):
+    t = Tables(spark, base)
+    return records.run_registry_audit(t.registry_records, t.providers, table_dir(spark, "registry_audit", base))
+
+
+def run_hcp_reference_file(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Build the provider-level reference file and make it the current one."""
+    ws = _lazy(spark, base)
+    found = records.hcp_reference_file(ws.t.providers, ws.t.affiliations, ws.t.provider_records, ws.t.zip_territory,
+                                       ws.base, ws.p)
+    return spark.read.parquet(sinks.write_snapshot(found, os.path.join(out_dir, "hcp_reference")))
+
+
+def hcp_reference_file(spark, base):
+    return run_hcp_reference_file(spark, base, table_dir(spark, "hcp_reference", base))
+
+
+# -- monthly comparisons -----------------------------------------------------
+def cohort_refresh_delta(spark, base):
+    """This month's cohort and primary providers against last month's, from one scan of the claims."""
+    ws = _ws(spark, base)
+
+    def refresh(p: StudyParams) -> DataFrame:
+        events = ws.study_events.where(F.col("event_date") <= F.lit(p.as_of))
+        found = cohort.tiered_cohort(events, p)
+        primary = attribution.primary_provider(events.where(F.col("event_date") >= F.lit(p.history_start)), found, ws.t.providers)
+        return found.join(primary.select("patient_id", "npi"), "patient_id", "left")
+
+    # The earlier window begins before the usual history, which the study period includes.
+    return cohort.refresh_delta(refresh(ws.p.one_month_earlier()), refresh(ws.p))
+
+
+def organization_patient_360(spark, base):
+    ws = _ws(spark, base)
+    orders = kpi.organization_orders(ws.t.shipments, matching.canonical_lookup(ws.t.shipments, _names(ws)), ws.p)
+    return attribution.organization_patient_360(ws.cohort, ws.primary, ws.t.providers,
+                                                patient.current_therapy(ws.study_events, ws.cohort_claims, ws.p), ws.demographics, orders)

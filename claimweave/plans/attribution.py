@@ -454,6 +454,29 @@ def provider_display(providers: DataFrame) -> DataFrame:
                             F.col("hco_primary_npi").alias("hco_npi"))
 
 
+def organization_patient_360(cohort: DataFrame, primary: DataFrame, providers: DataFrame, therapy: DataFrame,
+                             demographics: DataFrame, orders: DataFrame, child_age: int = 17) -> DataFrame:
+    """Cohort patients of each organisation by therapy and age, beside the units it ordered.
+
+    A patient belongs to the main organisation of its primary provider; patients
+    without one form the group whose ``hco_npi`` is null.
+    """
+    homes = providers.select("npi", blank_to_null("hco_primary_npi").alias("hco_npi"))
+    people = (cohort.select("patient_id").join(primary.select("patient_id", "npi"), "patient_id", "left")
+              .join(homes, "npi", "left").join(therapy.select("patient_id", "current"), "patient_id", "left")
+              .join(demographics.select("patient_id", "age"), "patient_id", "left"))
+    child = F.coalesce(F.col("age") < child_age, F.lit(False))
+    on = lambda name: F.coalesce(F.col("current") == name, F.lit(False))
+    counted = people.groupBy("hco_npi").agg(
+        F.count("*").alias("patients"), F.count_if(on("NEW")).alias("new_patients"),
+        F.count_if(on("INCUMBENT")).alias("incumbent_patients"), F.count_if(child).alias("under_17"),
+        F.count_if(child & on("NEW")).alias("new_under_17"), F.count_if(child & on("INCUMBENT")).alias("incumbent_under_17"))
+    units = ("units_to_date", "units_ytd", "units_mtd")
+    return counted.join(orders.withColumnRenamed("npi", "hco_npi"), "hco_npi", "left").select(
+        *counted.columns, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in units],
+        F.coalesce("has_ordered", F.lit(False)).alias("has_ordered"))
+
+
 def patient_provider_long(primary: DataFrame, first_last: DataFrame,
                           providers: DataFrame) -> DataFrame:
     """One row per cohort patient and provider role with display name and organisation."""

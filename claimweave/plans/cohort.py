@@ -101,6 +101,23 @@ def cohort_compare(old: DataFrame, new: DataFrame) -> DataFrame:
         .alias("status"))
 
 
+def refresh_delta(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changed between two refreshes of the cohort, patient by patient.
+
+    Both frames hold ``patient_id``, ``tier`` and ``npi`` (the primary provider, or
+    null).  A changed provider counts before a changed tier, and two missing
+    providers are the same.
+    """
+    side = lambda frame, name: frame.select("patient_id", F.struct("tier", "npi").alias(name))
+    both = side(before, "before").join(side(after, "after"), "patient_id", "full")
+    same = lambda field: F.col(f"before.{field}").eqNullSafe(F.col(f"after.{field}"))
+    return both.select(
+        "patient_id", F.col("before.tier").alias("tier_before"), F.col("after.tier").alias("tier_after"),
+        F.col("before.npi").alias("npi_before"), F.col("after.npi").alias("npi_after"),
+        F.when(F.col("before").isNull(), "ADDED").when(F.col("after").isNull(), "DROPPED")
+        .when(~same("npi"), "PROVIDER_CHANGED").when(~same("tier"), "TIER_CHANGED").otherwise("UNCHANGED").alias("change"))
+
+
 def evidence_segments(events: DataFrame, demographics: DataFrame) -> DataFrame:
     """Segment diagnosed patients by sex and age and test their evidence threshold.
 

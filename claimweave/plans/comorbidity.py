@@ -10,6 +10,8 @@ per patient.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark import StorageLevel
@@ -201,16 +203,20 @@ def _vectors(matrix: DataFrame, conditions: list[str]) -> DataFrame:
     return matrix.where(F.col("total") >= 1).select("patient_id", arr.alias("x"))
 
 
-def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
-    """Nearest center (squared Euclidean, lowest index on ties) of every point, and its distance."""
+def _nearest(centers: list[list[float]]) -> Column:
+    """Index ``i`` of the nearest center (squared Euclidean, lowest index on ties) and its distance ``d``."""
     dists = []
     for i, c in enumerate(centers):
         d = F.aggregate(F.zip_with("x", F.array(*[F.lit(v) for v in c]),
                                    lambda a, b: (a - b) * (a - b)),
                         F.lit(0.0), lambda acc, v: acc + v)
         dists.append(F.struct(d.alias("d"), F.lit(i).alias("i")))
-    nearest = F.least(*dists) if len(dists) > 1 else dists[0]
-    return points.withColumn("nearest", nearest).select(
+    return F.least(*dists) if len(dists) > 1 else dists[0]
+
+
+def _assign(points: DataFrame, centers: list[list[float]]) -> DataFrame:
+    """The cluster of every point and its distance to the center."""
+    return points.withColumn("nearest", _nearest(centers)).select(
         *points.columns, F.col("nearest.i").cast("int").alias("cluster"), F.col("nearest.d").alias("distance"))
 
 
@@ -228,22 +234,14 @@ def _next_centers(assigned: DataFrame, centers: list[list[float]]) -> list[list[
     return moved
 
 
-def kmeans_assign(spark: SparkSession, matrix: DataFrame, conditions: list[str], k: int,
-                  seed: int = 42) -> DataFrame:
-    """K-means cluster of every patient with at least one condition.
+def settled_centers(vectors: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """Centers of a k-means clustering of distinct vectors ``x`` that stand for ``n`` patients each.
 
-    Equal condition vectors are merged with their number of patients.  MLlib
-    k-means (k-means|| start, seed) finds the clustering; refinement passes then
-    run until no center moves, so every patient is nearest to its own cluster's
-    mean and no cluster is empty while there are enough distinct vectors.  Each
-    pass moves only k x d center values through the Spark driver.
+    MLlib k-means (k-means|| start, seed) finds the clustering; refinement passes
+    then run until no center moves, so every patient is nearest to its own
+    cluster's mean and no cluster is empty while there are enough distinct
+    vectors.  Each pass moves only k x d center values through the Spark driver.
     """
-    shared_dir(spark)
-    points = _vectors(matrix, conditions).persist(StorageLevel.MEMORY_AND_DISK)
-    if not conditions or points.isEmpty():
-        points.unpersist()
-        return matrix.where(F.lit(False)).select("patient_id", F.lit(0).alias("cluster"))
-    vectors = points.groupBy("x").agg(F.count("*").cast("double").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     few = vectors.select("x").orderBy("x").limit(k + 1).collect()
     if len(few) <= k:  # each distinct vector is a cluster
         centers = [list(r["x"]) for r in few]
@@ -257,13 +255,83 @@ def kmeans_assign(spark: SparkSession, matrix: DataFrame, conditions: list[str],
         settled = all(abs(a - b) < 1e-9 for old, new in zip(centers, moved) for a, b in zip(old, new))
         centers = moved
         if settled:
-            break
-    result = _assign(points, centers).select("patient_id", "cluster").checkpoint()
+            return centers
+
+
+def _weighted_vectors(points: DataFrame) -> DataFrame:
+    return points.groupBy("x").agg(F.count("*").cast("double").alias("n"))
+
+
+def kmeans_assign(spark: SparkSession, matrix: DataFrame, conditions: list[str], k: int,
+                  seed: int = 42) -> DataFrame:
+    """K-means cluster of every patient with at least one condition."""
+    shared_dir(spark)
+    points = _vectors(matrix, conditions).persist(StorageLevel.MEMORY_AND_DISK)
+    if not conditions or points.isEmpty():
+        points.unpersist()
+        return matrix.where(F.lit(False)).select("patient_id", F.lit(0).alias("cluster"))
+    vectors = _weighted_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
+    result = _assign(points, settled_centers(vectors, k, seed)).select("patient_id", "cluster").checkpoint()
     vectors.unpersist()
     points.unpersist()
     return result
 
 
+def _silhouette(sizes: dict[int, float], members: dict[int, list[float]], cluster: Column) -> Column:
+    """Exact silhouette of a zero-one vector ``x`` in ``cluster``.
+
+    Two patients are as far apart as the number of conditions in which they
+    differ.  Of a cluster's ``n`` patients, ``m`` have a condition: a patient who
+    has it too differs from ``n - m`` of them there, any other from ``m``.  The
+    distances to a whole cluster therefore add up to a sum over the conditions.
+    """
+    own, others = F.lit(None).cast("double"), []
+    for c, size in sizes.items():
+        step = F.array(*[F.lit(size - 2 * m) for m in members[c]])
+        total = F.aggregate(F.zip_with("x", step, lambda x, s: x * s), F.lit(float(sum(members[c]))), lambda t, v: t + v)
+        if size > 1:
+            own = F.when(cluster == c, total / (size - 1)).otherwise(own)
+        others.append(F.when(cluster != c, total / size))
+    nearest = F.array_min(F.array(*others))  # nulls are skipped
+    return F.coalesce(F.try_divide(nearest - own, F.greatest(own, nearest)), F.lit(0.0))
+
+
+def cluster_silhouettes(spark: SparkSession, matrix: DataFrame, conditions: list[str], ks: Iterable[int] = range(2, 7),
+                        seed: int = 42) -> DataFrame:
+    """Cluster and exact silhouette of every patient for each number of clusters, and the mean for each.
+
+    No pair of patients is formed: sizes and condition counts of the clusters (one
+    small row each) give every distance sum, and patients with equal conditions
+    are clustered and averaged as one weighted vector.
+    """
+    shared_dir(spark)
+    points = _vectors(matrix, conditions).persist(StorageLevel.MEMORY_AND_DISK)
+    if not conditions or points.isEmpty():
+        points.unpersist()
+        return matrix.where(F.lit(False)).select(
+            F.lit(0).alias("k"), "patient_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("silhouette"),
+            F.lit(0.0).alias("mean_silhouette"))
+    vectors = _weighted_vectors(points).persist(StorageLevel.MEMORY_AND_DISK)
+    clusters = {k: _nearest(settled_centers(vectors, k, seed))["i"].cast("int") for k in ks}
+    placed = vectors.select("x", "n", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("k"), c.alias("cluster")) for k, c in clusters.items()])))
+    counts = placed.groupBy("k", "cluster").agg(F.sum("n").alias("size"), F.array(*[
+        F.sum(F.col("x")[j] * F.col("n")) for j in range(len(conditions))]).alias("members")).collect()  # one row a cluster
+    scores = []
+    for k, cluster in clusters.items():
+        own = [r for r in counts if r["k"] == k]
+        score = _silhouette({r["cluster"]: r["size"] for r in own}, {r["cluster"]: r["members"] for r in own}, F.col(f"c{k}"))
+        scores.append(F.struct(F.lit(k).alias("k"), F.col(f"c{k}").alias("cluster"), score.alias("silhouette")))
+    scored = vectors.select("*", *[c.alias(f"c{k}") for k, c in clusters.items()]) \
+        .select("x", "n", F.explode(F.array(*scores)).alias("s")).select("x", "n", "s.*").persist(StorageLevel.MEMORY_AND_DISK)
+    means = scored.groupBy("k").agg((F.sum(F.col("silhouette") * F.col("n")) / F.sum("n")).alias("mean_silhouette"))
+    result = points.join(scored.drop("n"), "x").join(F.broadcast(means), "k").select(  # one mean for each k
+        "k", "patient_id", "cluster", "silhouette", "mean_silhouette").checkpoint()
+    for frame in (scored, vectors, points):
+        frame.unpersist()
+    return result
+
+
 def cluster_profiles(assignment: DataFrame, matrix: DataFrame, conditions: list[str],
                      threshold: float = 50.0) -> DataFrame:
     """Cluster size, percent with each condition and a threshold-rule label."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimweave.functions.params import StudyParams
-from claimweave.functions.text import zip5
+from claimweave.functions.text import normalize_text, zip5
 from claimweave.operators.ordered import previous_value
 from claimweave.operators.picks import first_per_group
 from claimweave.plans.claims import TX_KINDS, TX_NEW
@@ -56,6 +56,20 @@ def account_order_windows(shipments: DataFrame, p: StudyParams) -> DataFrame:
         units(sat - dt.timedelta(days=89)).alias("units_90d"))
 
 
+def organization_orders(shipments: DataFrame, matches: DataFrame, p: StudyParams) -> DataFrame:
+    """Net units that each directory organisation ordered: to date, this year and this month.
+
+    ``matches`` (``name_norm``, ``npi``) names one organisation for a facility name at most,
+    so no invoice counts twice.
+    """
+    orders = latest_invoices(shipments).where(F.col("order_date") <= F.lit(p.as_of)).select(
+        normalize_text(F.col("facility_name")).alias("name_norm"), "order_date", "quantity_shipped")
+    since = lambda start: F.sum(F.when(F.col("order_date") >= F.lit(start), F.col("quantity_shipped")))
+    return orders.join(matches.select("name_norm", "npi"), "name_norm").groupBy("npi").agg(
+        F.sum("quantity_shipped").alias("units_to_date"), since(p.as_of.replace(month=1, day=1)).alias("units_ytd"),
+        since(p.as_of.replace(day=1)).alias("units_mtd"), F.lit(True).alias("has_ordered"))
+
+
 def first_order_accounts(shipments: DataFrame, p: StudyParams) -> DataFrame:
     """New ordering accounts per month and account type, on their first order date."""
     orders = (latest_invoices(shipments)

@@ -64,6 +64,19 @@ SCHEMAS: dict[str, T.StructType] = {
     "change_lines": _schema(
         ("id", S), ("name", S), ("request_id", S), ("field_name", S), ("old_value", S),
         ("new_value", S), ("status", S), ("resolution_note", S), ("modified_date", TS)),
+    "provider_records": _schema(
+        ("record_id", L), ("entity_id", L), ("record_kind", S), ("entity_npi", S), ("entity_type", S),
+        ("address_line_1", S), ("city", S), ("postal_code", S), ("address_status", S),
+        ("verification_status", S), ("modified_date", TS), ("license_type", S), ("license_number", S),
+        ("license_status", S), ("expiration_date", D), ("created_date", TS), ("status_update_time", TS),
+        ("record_state", S), ("is_displayed", B)),
+    "registry_records": _schema(("npi", S), ("record", S), ("fetched_at", TS)),
+    "survey_answers": _schema(
+        ("answer_id", L), ("target_id", L), ("account_npi", S), ("survey_name", S), ("status", S),
+        ("question_order", T.IntegerType()), ("question_text", S), ("number_value", DB),
+        ("response_value", S), ("text_value", S), ("modified_date", TS)),
+    "crm_calls": _schema(("call_id", L), ("account_npi", S), ("attendee_type", S), ("call_date", D),
+                         ("status", S), ("product", S)),
     "events": _schema(("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S),
                       ("value", DB), ("props", S)),
 }
@@ -141,6 +154,22 @@ class Tables:
     def change_lines(self) -> DataFrame:
         return self.read("change_lines")
 
+    @cached_property
+    def provider_records(self) -> DataFrame:
+        return self.read("provider_records")
+
+    @cached_property
+    def registry_records(self) -> DataFrame:
+        return self.read("registry_records")
+
+    @cached_property
+    def survey_answers(self) -> DataFrame:
+        return self.read("survey_answers")
+
+    @cached_property
+    def crm_calls(self) -> DataFrame:
+        return self.read("crm_calls")
+
     @cached_property
     def events(self) -> DataFrame:
         return self.read("events")
