@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
-from claimweave.plans import (attribution, changes, claims, cohort, comorbidity, kpi, master,
-                              matching, patient, payer, quality, records)
+from claimweave.plans import (attribution, changes, claims, cohort, comorbidity, distributions, kpi,
+                              master, matching, patient, payer, quality, records)
 from claimweave.plans.workspace import Workspace
 from claimweave.session import output_dir, table_dir
 from claimweave.sources import sinks
 from claimweave.sources.tables import file_columns, Tables
 
 
+# Claims outside these dates go to quarantine.
+VALID_FROM, VALID_TO = dt.date(2019, 1, 1), dt.date(2024, 4, 15)
+
+
 def _ws(spark: SparkSession, base: str) -> Workspace:
     """Workspace of a composite report: shared intermediates are written once."""
     return Workspace(spark, base, materialize=True)
@@ -112,8 +116,7 @@ def select_claims(spark, base):
 
 
 def run_claims_ingest(spark: SparkSession, base: str, out_dir: str,
-                      valid_from: dt.date = dt.date(2019, 1, 1),
-                      valid_to: dt.date = dt.date(2024, 4, 15)) -> DataFrame:
+                      valid_from: dt.date = VALID_FROM, valid_to: dt.date = VALID_TO) -> DataFrame:
     """Validate both feeds, quarantine bad rows and write one clean claims table.
 
     Clean claims are written partitioned by event month as a new snapshot
@@ -760,11 +763,14 @@ def registry_directory_audit(spark, base):
     return records.run_registry_audit(t.registry_records, t.providers, table_dir(spark, "registry_audit", base))
 
 
+def _reference(ws: Workspace) -> DataFrame:
+    return ws.once("hcp_reference", lambda: records.hcp_reference_file(
+        ws.t.providers, ws.t.affiliations, ws.t.provider_records, ws.t.zip_territory, ws.base, ws.p))
+
+
 def run_hcp_reference_file(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Build the provider-level reference file and make it the current one."""
-    ws = _lazy(spark, base)
-    found = records.hcp_reference_file(ws.t.providers, ws.t.affiliations, ws.t.provider_records, ws.t.zip_territory,
-                                       ws.base, ws.p)
+    found = _reference(_lazy(spark, base))
     return spark.read.parquet(sinks.write_snapshot(found, os.path.join(out_dir, "hcp_reference")))
 
 
@@ -772,6 +778,18 @@ def hcp_reference_file(spark, base):
     return run_hcp_reference_file(spark, base, table_dir(spark, "hcp_reference", base))
 
 
+def account_engagement_profile(spark, base):
+    ws = _lazy(spark, base)
+    return records.account_engagement_profile(ws.t.providers, _reference(ws), ws.t.provider_records, ws.t.registry_records,
+                                              ws.t.survey_answers, ws.t.crm_calls, ws.p)
+
+
+def account_patient_triangulation(spark, base):
+    ws = _ws(spark, base)
+    counts = attribution.attributed_patients(ws.primary, ws.t.providers)
+    return records.account_patient_triangulation(ws.t.providers, _reference(ws), ws.t.survey_answers, counts)
+
+
 # -- monthly comparisons -----------------------------------------------------
 def cohort_refresh_delta(spark, base):
     """This month's cohort and primary providers against last month's, from one scan of the claims."""
@@ -792,3 +810,11 @@ def organization_patient_360(spark, base):
     orders = kpi.organization_orders(ws.t.shipments, matching.canonical_lookup(ws.t.shipments, _names(ws)), ws.p)
     return attribution.organization_patient_360(ws.cohort, ws.primary, ws.t.providers,
                                                 patient.current_therapy(ws.study_events, ws.cohort_claims, ws.p), ws.demographics, orders)
+
+
+def distribution_drift(spark, base):
+    """Log how claims and orders are distributed by month, and compare each month with the one before."""
+    ws = _lazy(spark, base)
+    clean, _ = claims.validate_claims(ws.t.medical, ws.t.pharmacy, VALID_FROM, VALID_TO)
+    return distributions.run_distribution_log(clean, ws.demographics, ws.t.shipments,
+                                              os.path.join(table_dir(spark, "distributions", base), "log"))

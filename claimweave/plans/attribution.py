@@ -379,6 +379,13 @@ def code_volume(medical: DataFrame, code_map: DataFrame, p: StudyParams) -> Data
             .select("procedure_code", desc.alias("description"), "patients", "claims"))
 
 
+def attributed_patients(primary: DataFrame, providers: DataFrame) -> DataFrame:
+    """Patients of each organisation, by the main organisation of their primary provider."""
+    homes = providers.select("npi", blank_to_null("hco_primary_npi").alias("hco_npi"))
+    return primary.select("patient_id", "npi").join(homes, "npi").where(F.col("hco_npi").isNotNull()) \
+        .groupBy("hco_npi").agg(F.count_distinct("patient_id").alias("attributed_patients"))
+
+
 def account_patient_counts(base: DataFrame, events_hist: DataFrame, cohort: DataFrame,
                            primary: DataFrame, providers: DataFrame, p: StudyParams) -> DataFrame:
     """Diagnosed, treated and all cohort patients per billing organisation.
@@ -401,12 +408,7 @@ def account_patient_counts(base: DataFrame, events_hist: DataFrame, cohort: Data
         F.count_distinct(F.when(dx_tok, F.col("patient_id"))).alias("dx_patients"),
         F.count_distinct(F.when(F.col("is_tx"), F.col("patient_id"))).alias("tx_patients"),
         F.count_distinct("patient_id").alias("all_patients"))
-    hco_of = providers.select("npi", blank_to_null("hco_primary_npi").alias("hco_npi"))
-    attributed = (primary.select("patient_id", "npi").join(hco_of, "npi")
-                  .where(F.col("hco_npi").isNotNull())
-                  .groupBy("hco_npi").agg(F.count_distinct("patient_id")
-                                          .alias("attributed_patients")))
-    out = contact.join(attributed, "hco_npi", "full")
+    out = contact.join(attributed_patients(primary, providers), "hco_npi", "full")
     cols = ["dx_patients", "tx_patients", "all_patients", "attributed_patients"]
     out = out.select("hco_npi", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                   for c in cols])
