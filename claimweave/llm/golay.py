@@ -15,6 +15,8 @@ import numpy as np
 LENGTH = 23
 #: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 GENERATOR = 0b101011100011
+#: A word's upper and lower part, looked up one by one: a remainder is linear.
+LOW_BITS = 12
 
 
 def _remainder(word: int) -> int:
@@ -25,15 +27,20 @@ def _remainder(word: int) -> int:
 
 
 @lru_cache(maxsize=1)
-def nearest_codeword() -> np.ndarray:
-    """Index of the nearest codeword for each of the 2^23 words."""
-    correction = np.zeros(1 << 11, np.uint32)
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The error that each remainder stands for, and the remainders of a word's lower and upper part."""
+    errors = np.zeros(1 << 11, np.uint32)
     for weight in (1, 2, 3):
         for bits in combinations(range(LENGTH), weight):
             error = sum(1 << b for b in bits)
-            correction[_remainder(error)] = error
-    syndromes = np.zeros(1, np.uint16)
-    for bit in range(LENGTH):
-        syndromes = np.concatenate([syndromes, syndromes ^ np.uint16(_remainder(1 << bit))])
-    words = np.arange(1 << LENGTH, dtype=np.uint32)
-    return ((words ^ correction[syndromes]) >> 11).astype(np.uint16)
+            errors[_remainder(error)] = error
+    low = np.array([_remainder(word) for word in range(1 << LOW_BITS)], np.uint16)
+    high = np.array([_remainder(word << LOW_BITS) for word in range(1 << LENGTH - LOW_BITS)], np.uint16)
+    return errors, low, high
+
+
+def nearest_codeword(words: np.ndarray) -> np.ndarray:
+    """Index of the codeword nearest to each 23-bit word."""
+    errors, low, high = _tables()
+    remainders = low[words & (1 << LOW_BITS) - 1] ^ high[words >> LOW_BITS]
+    return (words ^ errors[remainders]) >> 11

@@ -1,12 +1,13 @@
 """Main text of web pages: elements that recur across a host's pages are its template.
 
-Each page is parsed once into text blocks, every block with the hashes of the
-elements around it.  Spark counts on how many different articles of a host an
-element occurs; one that occurs on many of them is template, and its blocks go.
-Many means ``MANY_ARTICLES``, whatever the size of the host, or most articles of a
-small host.  Texts below ``TELLING_WORDS`` recur by chance ("Yes."): beside the
-article they count like any other, but within it, or on a page that marks no
-article, they must stand on most of the host's articles.
+Each page is parsed once into text blocks and the elements around them, each with
+a hash of its content and the blocks that it covers.  Spark counts on how many
+different articles of a host an element occurs; one that occurs on many of them is
+template, and its blocks go.  Many means ``MANY_ARTICLES``, whatever the size of the
+host, or most articles of a small host.  Texts below ``TELLING_WORDS`` recur by
+chance ("Yes."), and articles quote the same paragraphs: within an article only
+containers (``CONTAINERS``) go by number, while a short text, paragraph, heading or
+list item must stand on most of the host's articles.
 Copies of one article count once (pages are told apart by their two longest blocks),
 so an article published under many addresses isn't mistaken for a template.
 Elements that are page furniture by their tag, role or a whole class name give no
@@ -14,6 +15,10 @@ text.  If all of a page's article and main elements stand in furniture (a form
 around the whole page, a class that only sounds like it), the elements around
 them are no furniture; beside another article they are teasers or comments.
 
+Tags are read as browsers do: a quote opens a value only after ``=``, and a tag or
+value that never ends takes the rest of the page.  Parsing is linear in the page's
+length, however long it is or deeply its elements are nested.
+
 Recurring elements are joined to the pages by host and element, so a host may have
 any number of them.
 
@@ -26,7 +31,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -61,16 +68,25 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+#: Elements of an article that are template if enough articles share them.
+CONTAINERS = {"div", "section", "aside"}
+
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)
+    ((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)""", re.S | re.X)
+ATTRIBUTE = re.compile(r"""([^\s/=>]++)(?:\s*+=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s>]*+)))?+""")
 
 
 class Element:
-    __slots__ = ("tag", "silent", "furniture", "has_article", "in_article", "words", "hash", "digest")
+    """An open or closed element; the flags of its parent are handed down when it opens."""
+
+    __slots__ = ("tag", "parent", "silent", "furniture", "in_furniture", "has_article", "in_article", "words", "hash",
+                 "digest", "first", "last", "left_out")
 
-    def __init__(self, tag: str, silent: bool, furniture: bool):
-        self.tag, self.silent, self.furniture, self.has_article = tag, silent, furniture, False
-        self.in_article, self.words, self.hash, self.digest = False, 0, xxhash.xxh64(tag), 0
+    def __init__(self, tag: str, parent: Element | None, silent: bool, furniture: bool, first: int):
+        self.tag, self.parent, self.silent, self.furniture, self.has_article = tag, parent, silent, furniture, False
+        self.in_furniture = furniture or parent is not None and parent.in_furniture
+        self.in_article = tag in ARTICLES or parent is not None and parent.in_article
+        self.words, self.hash, self.digest, self.first, self.last, self.left_out = 0, xxhash.xxh64(tag), 0, first, first, False
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -87,10 +103,12 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def blocks_of(page: str) -> list[tuple[str, list[int]]]:
-    """Text blocks of a page in order, each with the marked hashes of the elements around it."""
-    found: list[tuple[str, list[Element]]] = []
+def parse_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """Text blocks of a page in order, and its elements: marked hash, first and last block."""
+    found: list[tuple[str, Element | None]] = []
+    elements: list[Element] = []  # in order of their opening tags, so parents come first
     stack: list[Element] = []
+    open_tags: Counter[str] = Counter()
     text: list[str] = []
     free_article = False  # an article or main element outside all furniture
 
@@ -99,7 +117,7 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
             words = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if words:
-                found.append((words, list(stack)))
+                found.append((words, stack[-1] if stack else None))
                 if stack:
                     stack[-1].hash.update(words)
                     stack[-1].words += words.count(" ") + 1
@@ -107,6 +125,8 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
     def close(depth: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
+            open_tags[element.tag] -= 1
+            element.last = len(found)
             element.digest = element.hash.intdigest() - (1 << 63)
             if stack:  # furniture that changes from page to page doesn't tell the elements around it apart
                 own = element.tag.encode() if element.furniture and not element.has_article else \
@@ -115,11 +135,12 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
                 stack[-1].words += element.words
 
     def last(tags: set[str], within: set[str] = frozenset()) -> int:
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth].tag in tags:
-                return depth
-            if stack[depth].tag in within:
-                break
+        if any(open_tags[tag] for tag in tags):
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth].tag in tags:
+                    return depth
+                if stack[depth].tag in within:
+                    break
         return -1
 
     at, size = 0, len(page)
@@ -147,9 +168,10 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
             elif tag not in INLINE:
                 end_block()
             continue
-        within = bool(stack and stack[-1].silent)
+        above = stack[-1] if stack else None
+        within = above is not None and above.silent
         silent = within or tag in SILENT
-        furniture = not silent and _is_furniture(tag, attributes, last(ARTICLES) >= 0)
+        furniture = not silent and _is_furniture(tag, attributes, above is not None and above.in_article)
         if tag in INLINE and (within or not furniture):
             continue
         end_block()
@@ -161,62 +183,78 @@ def blocks_of(page: str) -> list[tuple[str, list[int]]]:
             if depth >= 0:
                 close(depth)
         if not attributes.endswith("/") or tag not in ("svg", "math"):
-            stack.append(Element(tag, silent, furniture))
-            stack[-1].in_article = last(ARTICLES) >= 0
+            element = Element(tag, stack[-1] if stack else None, silent, furniture, len(found))
+            stack.append(element)
+            elements.append(element)
+            open_tags[tag] += 1
             if tag in ARTICLES and not silent:
-                free_article = free_article or not any(e.furniture for e in stack)
-                for element in stack:
-                    element.has_article = True
+                free_article = free_article or not element.in_furniture
+                while element and not element.has_article:
+                    element.has_article, element = True, element.parent
     end_block()
     close(0)
 
+    for element in elements:
+        element.left_out = element.furniture and (free_article or not element.has_article) \
+            or element.parent is not None and element.parent.left_out
+    kept = [around is None or not around.left_out for _, around in found]
+    number = list(accumulate(kept, initial=0))  # how many kept blocks stand before each block
+
     def marked(element: Element) -> int:
         """The hash; its lowest bit tells whether a number of articles alone makes the element template."""
-        telling = element.words >= TELLING_WORDS or free_article and not element.in_article
+        telling = element.words >= TELLING_WORDS and element.tag in CONTAINERS if element.in_article else \
+            free_article or element.words >= TELLING_WORDS
         return element.digest & ~1 | telling
 
-    return [(words, [marked(e) for e in around if e.tag not in ("html", "body")])
-            for words, around in found
-            if not any(e.furniture and (free_article or not e.has_article) for e in around)]
+    return [words for (words, _), keep in zip(found, kept) if keep], [
+        (marked(e), number[e.first], number[e.last] - 1) for e in elements
+        if e.tag not in ("html", "body") and number[e.first] < number[e.last]]
 
 
-BLOCKS = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
+ELEMENTS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
+PARSED = ("page_id long, url string, article long, blocks array<string>, "
+          "elements array<struct<hash: long, first: int, last: int>>")
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = [blocks_of(page.as_py()) for page in batch.column(2)]
-        longest = (sorted((b[0] for b in page), key=len)[-2:] for page in pages)
+        pages = [parse_page(page.as_py()) for page in batch.column(2)]
+        longest = (sorted(blocks, key=len)[-2:] for blocks, _ in pages)
         article = [xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63) for texts in longest]
-        blocks = pa.array([[{"text": t, "around": a} for t, a in p] for p in pages], BLOCKS)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(article, pa.int64()), blocks],
-                                         names=["page_id", "url", "article", "blocks"])
+        elements = pa.array([[dict(zip(("hash", "first", "last"), e)) for e in found] for _, found in pages], ELEMENTS)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(article, pa.int64()), pa.array([b for b, _ in pages], pa.list_(pa.string())),
+             elements], names=["page_id", "url", "article", "blocks", "elements"])
 
 
 def template_elements(parsed: DataFrame) -> DataFrame:
-    """``host`` and ``element``: the elements that recur on many of its articles."""
+    """``host`` and ``hash``: the elements that recur on many of its articles."""
     known = parsed.where(F.col("host") != "")
     articles = known.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n_articles"))
-    elements = known.select("host", "article", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
-    counted = elements.distinct().groupBy("host", "element").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
-    many = (F.col("n") >= MANY_ARTICLES) & (F.col("element").bitwiseAND(F.lit(1)) == 1)
-    return counted.join(articles, "host").where(many | (F.col("n") >= MIN_SHARE * F.col("n_articles"))).select("host", "element")
+    elements = known.select("host", "article", F.explode(F.array_distinct("elements.hash")).alias("hash"))
+    counted = elements.distinct().groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
+    many = (F.col("n") >= MANY_ARTICLES) & (F.col("hash").bitwiseAND(F.lit(1)) == 1)
+    return counted.join(articles, "host").where(many | (F.col("n") >= MIN_SHARE * F.col("n_articles"))).select("host", "hash")
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of each page."""
+    """``page_id``, ``url`` and the main ``text`` of each page.
+
+    Hashes never travel with the texts: the template elements of a page reach it
+    as the numbers of the blocks that they cover.
+    """
     raw = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
-    blocks = "array<struct<text: string, around: array<bigint>>>"
-    parsed = written(raw.mapInArrow(_parse, f"page_id long, url string, article long, blocks {blocks}").withColumns({
+    parsed = written(raw.mapInArrow(_parse, PARSED).withColumns({
         "host": F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")),
-        "row": F.monotonically_increasing_id()}), "page-blocks")
+        "row": F.monotonically_increasing_id()}), "page-blocks", compression="zstd")
     # Once written, the templates have a known size: Spark broadcasts them if they are small.
-    elements = parsed.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("element"))
-    found = elements.join(written(template_elements(parsed), "page-templates"), ["host", "element"]).groupBy("row").agg(
-        F.collect_list("element").alias("template"))  # at most the elements of one page
-    joined = parsed.join(found, "row", "left")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["around"], F.col("template")), F.lit(False)))
-    return joined.select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
+    elements = parsed.select("row", "host", F.inline("elements"))
+    found = elements.join(written(template_elements(parsed), "page-templates"), ["host", "hash"]).groupBy("row").agg(
+        F.sort_array(F.collect_set(F.struct("first", (-F.col("last")).alias("last")))).alias("cuts"))  # outer elements first
+    joined = parsed.select("row", "page_id", "url", "blocks").join(found, "row", "left")
+    kept = F.filter("blocks", lambda _, i: ~F.exists("cuts", lambda cut: (cut["first"] <= i) & (i <= -cut["last"])))
+    return joined.select("page_id", "url", F.array_join(
+        F.when(F.col("cuts").isNull(), F.col("blocks")).otherwise(kept), "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

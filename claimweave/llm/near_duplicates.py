@@ -82,11 +82,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 def fuzzy_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each fingerprint: positions in ``bits`` and keys, without repeats."""
-    table, near = nearest_codeword(), []
+    near = []
     for low, width in SEGMENTS:
         part = (bits >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.uint32)
         flips = np.concatenate([[0], 1 << np.arange(width)]).astype(np.uint32)
-        near.append(table[part[:, None] ^ flips].astype(np.int32))
+        near.append(nearest_codeword(part[:, None] ^ flips).astype(np.int32))
     rows, keys = [], []
     for number, (a, b) in enumerate(((0, 1), (0, 2), (1, 2))):
         pairs = np.concatenate([near[a] << 12 | near[b][:, :1], near[a][:, :1] << 12 | near[b]], axis=1)

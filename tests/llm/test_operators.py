@@ -133,7 +133,7 @@ def test_main_text_drops_what_recurs_in_one_section_of_a_large_host(spark):
     "<form><div class=widget><main>Own text<span class=ad>Buy</span></main></div><div class=share>Share</div></form>",
     "<main>Own text</main><div class='x related'><article>A teaser</article></div><aside><article>Another</article></aside>"])
 def test_main_text_keeps_the_article_whatever_stands_around_it(page):
-    assert [text for text, _ in main_text.blocks_of(f"<body><nav>Home</nav>{page}</body>")] == ["Own text"]
+    assert main_text.parse_page(f"<body><nav>Home</nav>{page}</body>")[0] == ["Own text"]
 
 
 def test_fingerprints_follow_edits(spark, documents, odd_rows):
