@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -212,7 +213,7 @@ def parse_page(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
 
 
 ELEMENTS = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
-PARSED = ("page_id long, url string, article long, blocks array<string>, "
+PARSED = ("page_id long, url string, article long, blocks binary, "
           "elements array<struct<hash: long, first: int, last: int>>")
 
 
@@ -222,14 +223,30 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest = (sorted(blocks, key=len)[-2:] for blocks, _ in pages)
         article = [xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63) for texts in longest]
         elements = pa.array([[dict(zip(("hash", "first", "last"), e)) for e in found] for _, found in pages], ELEMENTS)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(article, pa.int64()), pa.array([b for b, _ in pages], pa.list_(pa.string())),
-             elements], names=["page_id", "url", "article", "blocks", "elements"])
+        packed = pa.array([zlib.compress("\n".join(blocks).encode(), 1) for blocks, _ in pages], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(article, pa.int64()), packed, elements],
+                                         names=["page_id", "url", "article", "blocks", "elements"])
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpacks each page's blocks (a block holds no line break) and leaves out the ranges of its template elements."""
+    for batch in batches:
+        texts = []
+        for packed, cuts in zip(batch.column(2), batch.column(3).to_pylist()):
+            text = zlib.decompress(packed.as_py()).decode()
+            if cuts:
+                blocks, kept, at = text.split("\n"), [], 0
+                for cut in cuts:  # in order of their first blocks
+                    kept += blocks[at:cut["first"]]
+                    at = max(at, cut["last"] + 1)
+                text = "\n".join(kept + blocks[at:])
+            texts.append(text)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
 def template_elements(parsed: DataFrame) -> DataFrame:
-    """``host`` and ``hash``: the elements that recur on many of its articles."""
-    known = parsed.where(F.col("host") != "")
+    """``host`` (its hash) and ``hash``: the elements that recur on many of its articles."""
+    known = parsed.where(F.col("host").isNotNull())
     articles = known.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n_articles"))
     elements = known.select("host", "article", F.explode(F.array_distinct("elements.hash")).alias("hash"))
     counted = elements.distinct().groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES)
@@ -240,21 +257,19 @@ def template_elements(parsed: DataFrame) -> DataFrame:
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of each page.
 
-    Hashes never travel with the texts: the template elements of a page reach it
-    as the numbers of the blocks that they cover.
+    Texts are shuffled once, packed, and without hashes: the template elements of a
+    page reach it as the numbers of the blocks that they cover.
     """
     raw = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
+    host = F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
     parsed = written(raw.mapInArrow(_parse, PARSED).withColumns({
-        "host": F.coalesce(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")),
-        "row": F.monotonically_increasing_id()}), "page-blocks", compression="zstd")
+        "host": F.when(host != "", F.xxhash64(host)), "row": F.monotonically_increasing_id()}), "page-blocks")
     # Once written, the templates have a known size: Spark broadcasts them if they are small.
     elements = parsed.select("row", "host", F.inline("elements"))
     found = elements.join(written(template_elements(parsed), "page-templates"), ["host", "hash"]).groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct("first", (-F.col("last")).alias("last")))).alias("cuts"))  # outer elements first
-    joined = parsed.select("row", "page_id", "url", "blocks").join(found, "row", "left")
-    kept = F.filter("blocks", lambda _, i: ~F.exists("cuts", lambda cut: (cut["first"] <= i) & (i <= -cut["last"])))
-    return joined.select("page_id", "url", F.array_join(
-        F.when(F.col("cuts").isNull(), F.col("blocks")).otherwise(kept), "\n").alias("text"))
+        F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts"))  # at most the elements of one page
+    return parsed.select("row", "page_id", "url", "blocks").join(found, "row", "left").select(
+        "page_id", "url", "blocks", "cuts").mapInArrow(_join_blocks, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
