@@ -39,6 +39,8 @@ DOMAINS = ("clean", "toxic", "poor")
 #: Token weight of each domain in the mixture.
 TARGET_WEIGHTS = {"clean": 0.98, "toxic": 0.01, "poor": 0.01}
 TOLERANCE = 1e-9
+#: Posterior of the first domain above which a document is always drawn.
+CERTAINLY_CLEAN = 0.9
 
 
 def domain_of(quality: Column, toxic: Column) -> Column:
@@ -134,11 +136,13 @@ def mixing_rates(docs: DataFrame, labels: DataFrame,
 def drawn(rates: DataFrame) -> DataFrame:
     """The documents to keep: each at most once, with its rate as probability.
 
-    Documents that are most likely clean have rates near 1 and always stay.
-    The draw is a hash of the document, so a repeated run draws the same.
+    Documents that are clean beyond doubt (``CERTAINLY_CLEAN``) have rates near 1
+    and always stay; all others, likely clean ones too, are drawn by their rate, so
+    the drawn tokens keep to the targets.  The draw is a hash of the document: a
+    repeated run draws the same.
     """
     point = F.pmod(F.xxhash64("version", "doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
-    clean = F.coalesce(F.col("posterior")[0] > 0.5, F.lit(False))
+    clean = F.coalesce(F.col("posterior")[0] > CERTAINLY_CLEAN, F.lit(False))
     return rates.where(clean | (point < F.col("rate")))
 
 

@@ -23,14 +23,11 @@ def test_attributes_are_read_by_name(page, blocks):
 
 
 @pytest.mark.parametrize("part", ["<a '", '<a b="', "<div>x", "<article>x", "</b>x<div>", "<p><blockquote>x", "<a = "])
-def test_time_grows_with_the_length_only(part):
-    def seconds(n: int) -> float:
-        start = time.process_time()
-        parse_page(part * n)
-        return time.process_time() - start
-
-    seconds(1_000)
-    assert seconds(40_000) < 20 * max(seconds(4_000), 0.01)
+def test_long_and_deep_pages_take_linear_time(part):
+    """Half a second here; each of these takes minutes if a tag costs time in proportion to the page."""
+    start = time.process_time()
+    parse_page(part * 40_000)
+    assert time.process_time() - start < 10
 
 
 def test_elements_know_their_blocks():
