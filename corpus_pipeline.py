@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.llm import line_dedup, mixing, near_duplicates, pieces, quality_rules
-from claimweave.llm.shared import read_table, rows_where, written
+from claimweave.llm.shared import read_table, rows_where, text_or_empty, written
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,9 +44,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents drawn at the rates that meet the target weights, each at most once."""
-    drawn = mixing.drawn(mixing.mixing_rates(docs, read_table(spark, folder, "labels"))).select("doc_id")
-    return docs.join(drawn.distinct().withColumnRenamed("doc_id", "drawn_id"),
-                     F.col("doc_id").eqNullSafe(F.col("drawn_id")), "left_semi")
+    drawn = mixing.drawn(mixing.mixing_rates(docs, read_table(spark, folder, "labels"))).select(
+        F.col("doc_id").alias("drawn_id"), F.col("version").alias("drawn_version"))
+    # Different texts under one id are drawn one by one.
+    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id"))
+                     & (F.xxhash64(text_or_empty()) == F.col("drawn_version")), "left_semi")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
