@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from claimweave.llm.shared import read_table, text_or_empty, words_of, written
 
 TRAINING_ROWS = 12_000
+#: Tasks of a training pass over these few rows; each sends the driver a dense gradient of all features.
+TRAINING_PARTS = 1
 FEATURES = 1 << 16
 #: Domains in the order of the classifier's classes.
 DOMAINS = ("clean", "toxic", "poor")
@@ -79,7 +81,7 @@ def posteriors(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING
         posterior = F.array(*[F.lit(float(k == only)) for k in range(len(DOMAINS))])
         return _features(rows).select("doc_id", "version", "n_tokens", posterior.alias("posterior"))
     model = LogisticRegression(family="multinomial", regParam=0.00003, maxIter=40, standardization=False) \
-        .fit(training)
+        .fit(training.coalesce(TRAINING_PARTS))
     scored = model.transform(_features(rows))
     probability = vector_to_array("probability")
     padded = F.array(*[F.coalesce(F.get(probability, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))])
