@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimweave.functions.params import DEFAULT_PARAMS, StudyParams
 from claimweave.plans import (attribution, changes, claims, cohort, comorbidity, distributions, kpi,
-                              master, matching, patient, payer, quality, records)
+                              master, matching, overviews, patient, payer, quality, records)
 from claimweave.plans.workspace import Workspace
 from claimweave.session import output_dir, table_dir
 from claimweave.sources import sinks
@@ -537,16 +537,16 @@ def match_shortlist(spark, base):
     return matching.match_shortlist(_names(_ws(spark, base)))
 
 
-def run_token_match_blocked(spark: SparkSession, base: str, export_path: str) -> DataFrame:
-    """Match accounts to organisations within a ZIP and export accepted matches as CSV."""
-    matches = matching.token_match_blocked(_names(_ws(spark, base)))
-    sinks.export_csv(matches, export_path)
-    return spark.read.option("header", True).schema(matches.schema).csv(export_path)
+def run_token_match_blocked(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Match accounts to organisations within a ZIP; write the accepted matches and export them as CSV beside the table."""
+    written = sinks.write_snapshot(matching.token_match_blocked(_names(_ws(spark, base))), os.path.join(out_dir, "matches"))
+    matches = spark.read.parquet(written)
+    sinks.export_csv(matches, os.path.join(out_dir, "matches.csv"))
+    return matches
 
 
 def token_match_blocked(spark, base):
-    return run_token_match_blocked(spark, base,
-                                   os.path.join(output_dir(spark, "token_match"), "matches.csv"))
+    return run_token_match_blocked(spark, base, output_dir(spark, "token_match"))
 
 
 def token_match_rerank(spark, base):
@@ -742,17 +742,6 @@ def patient_360_mart(spark, base):
     return run_patient_360_mart(spark, base, table_dir(spark, "patient_360", base))
 
 
-def provider_reference_file(spark, base):
-    ws = _ws(spark, base)
-    return master.provider_reference_file(ws.t.providers, ws.t.affiliations, _territory(ws),
-                                          ws.base, ws.t.change_requests, ws.p)
-
-
-def account_360(spark, base):
-    ws = _ws(spark, base)
-    return master.account_360(ws.t.providers, ws.t.affiliations, _territory(ws), ws.base, ws.p)
-
-
 # -- records from outside the directory --------------------------------------
 def affiliation_history(spark, base):
     return records.affiliation_history(Tables(spark, base).affiliations)
@@ -778,18 +767,64 @@ def hcp_reference_file(spark, base):
     return run_hcp_reference_file(spark, base, table_dir(spark, "hcp_reference", base))
 
 
-def account_engagement_profile(spark, base):
-    ws = _lazy(spark, base)
+def _engagement(ws: Workspace) -> DataFrame:
     return records.account_engagement_profile(ws.t.providers, _reference(ws), ws.t.provider_records, ws.t.registry_records,
                                               ws.t.survey_answers, ws.t.crm_calls, ws.p)
 
 
-def account_patient_triangulation(spark, base):
-    ws = _ws(spark, base)
+def account_engagement_profile(spark, base):
+    return _engagement(_lazy(spark, base))
+
+
+def _reported(ws: Workspace) -> DataFrame:
     counts = attribution.attributed_patients(ws.primary, ws.t.providers)
     return records.account_patient_triangulation(ws.t.providers, _reference(ws), ws.t.survey_answers, counts)
 
 
+def account_patient_triangulation(spark, base):
+    return _reported(_ws(spark, base))
+
+
+def _targets(ws: Workspace) -> DataFrame:
+    return master.expand_children(ws.t.providers, ws.base, ws.p)
+
+
+def provider_reference_file(spark, base):
+    ws = _ws(spark, base)
+    return overviews.provider_reference_file(ws.t.providers, _reference(ws), ws.t.provider_records, _territory(ws), _targets(ws),
+                                             ws.base, ws.t.change_requests, ws.p)
+
+
+def account_360(spark, base):
+    ws = _ws(spark, base)
+    return overviews.account_360(ws.t.providers, _territory(ws), _reference(ws), _engagement(ws), _reported(ws), _targets(ws), ws.events)
+
+
+# -- overviews ----------------------------------------------------------------
+def run_cohort_claims_extract(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Write the claims extract of the cohort as a new snapshot and return it."""
+    ws = _ws(spark, base)
+    clean = ws.base.where(claims.quarantine_reason(VALID_FROM, VALID_TO).isNull())
+    extract = overviews.cohort_claims_extract(clean, ws.cohort, ws.t.providers, _territory(ws), payer.payer_canonicalize(ws.t.plans),
+                                              ws.demographics, ws.p)
+    return spark.read.parquet(sinks.write_snapshot(extract, os.path.join(out_dir, "cohort_claims")))
+
+
+def cohort_claims_extract(spark, base):
+    return run_cohort_claims_extract(spark, base, table_dir(spark, "cohort_claims_extract", base))
+
+
+def patient_therapy_360(spark, base):
+    ws = _ws(spark, base)
+    return overviews.patient_therapy_360(ws.study_events, ws.cohort)
+
+
+def territory_overview(spark, base):
+    ws = _ws(spark, base)
+    therapy = patient.current_therapy(ws.study_events, ws.cohort_claims, ws.p)
+    return overviews.territory_overview(_patient_level(ws), therapy, ws.t.shipments, ws.t.zip_territory, ws.p)
+
+
 # -- monthly comparisons -----------------------------------------------------
 def cohort_refresh_delta(spark, base):
     """This month's cohort and primary providers against last month's, from one scan of the claims."""

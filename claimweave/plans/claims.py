@@ -52,8 +52,9 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame,
 
     ``tx_npi`` is the treating (rendering) npi used by treatment events;
     referring and billing npis (blanks as NULL), billing confidence and
-    place of service are NULL on pharmacy rows.  Blank patient ids are
-    dropped; repeated rows stay.
+    place of service are NULL on pharmacy rows.  ``account_npi`` is the
+    organisation that bills or dispenses.  Blank patient ids are dropped;
+    repeated rows stay.
     """
     if not keep_blank_patients:
         medical = medical.where(blank_to_null("patient_id").isNotNull())
@@ -74,6 +75,7 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame,
         blank_to_null("billing_npi").alias("billing_npi"),
         F.col("billing_npi_confidence"),
         F.col("place_of_service"),
+        blank_to_null("billing_npi").alias("account_npi"),
     )
     rx = pharmacy.select(
         F.lit(PHARMACY).alias("source"),
@@ -92,6 +94,7 @@ def claims_base(medical: DataFrame, pharmacy: DataFrame,
         F.lit(None).cast("string").alias("billing_npi"),
         F.lit(None).cast("string").alias("billing_npi_confidence"),
         F.lit(None).cast("string").alias("place_of_service"),
+        blank_to_null("pharmacy_npi").alias("account_npi"),
     )
     return med.unionByName(rx)
 
@@ -193,14 +196,14 @@ def select_claims(base: DataFrame, p: StudyParams, start: dt.date | None = None,
             .select("patient_id", "npi", "event_date", "kind", "source").distinct())
 
 
-def classify_claims(base: DataFrame, p: StudyParams) -> DataFrame:
-    """Therapy class of every claim and how it was recognised.
+def therapy_class(claims: DataFrame, p: StudyParams) -> tuple[F.Column, F.Column]:
+    """Therapy class of a unified claim and how it was recognised, as two columns.
 
     NEW (new-therapy NDC, or the generic procedure on or after launch), else
-    INCUMBENT, else OTHER; code_type is BOTH, DRUG or PROCEDURE for the chosen
-    therapy and null for OTHER.  Repeats stay; paid status is ignored.
+    INCUMBENT, else OTHER; the second is BOTH, DRUG or PROCEDURE for the chosen
+    therapy and null for OTHER.
     """
-    inc_ndc, inc_proc, new_ndc, new_proc = therapy_flags(base, p)
+    inc_ndc, inc_proc, new_ndc, new_proc = therapy_flags(claims, p)
 
     def code_type(by_ndc: F.Column, by_proc: F.Column) -> F.Column:
         return (F.when(by_ndc & by_proc, "BOTH").when(by_ndc, "DRUG")
@@ -208,12 +211,15 @@ def classify_claims(base: DataFrame, p: StudyParams) -> DataFrame:
 
     is_new = new_ndc | new_proc
     is_inc = inc_ndc | inc_proc
-    return base.select(
-        "source", "claim_id", "patient_id", "event_date",
-        F.when(is_new, "NEW").when(is_inc, "INCUMBENT").otherwise("OTHER").alias("therapy"),
-        F.when(is_new, code_type(new_ndc, new_proc))
-        .when(is_inc, code_type(inc_ndc, inc_proc)).alias("code_type"),
-    )
+    return (F.when(is_new, "NEW").when(is_inc, "INCUMBENT").otherwise("OTHER"),
+            F.when(is_new, code_type(new_ndc, new_proc)).when(is_inc, code_type(inc_ndc, inc_proc)))
+
+
+def classify_claims(base: DataFrame, p: StudyParams) -> DataFrame:
+    """Therapy class of every claim; repeats stay and paid status is ignored."""
+    therapy, code_type = therapy_class(base, p)
+    return base.select("source", "claim_id", "patient_id", "event_date",
+                       therapy.alias("therapy"), code_type.alias("code_type"))
 
 
 # DuckDB statement of the claim timeline and event rules, used by tests to

@@ -288,39 +288,6 @@ def source_overlap(medical: DataFrame, pharmacy: DataFrame, providers: DataFrame
                     F.coalesce("claim_rows", F.lit(0)).cast("bigint").alias("claim_rows"))
 
 
-def account_360(providers: DataFrame, affiliations: DataFrame, territory: DataFrame,
-                base: DataFrame, p) -> DataFrame:
-    """One row per organisation: parent, territory, affiliated individuals and patients.
-
-    Patient counts come from medical claims billed by the organisation and
-    from claims of its affiliated individuals, each reduced to distinct
-    (organisation, patient) pairs before counting.
-    """
-    orgs = organizations(providers).select(
-        "npi", F.trim("organization_name").alias("organization_name"),
-        F.col("primary_specialty").alias("hco_type"))
-    parent = resolve_parent(providers)
-    links = current_links(affiliations).select(
-        F.col("parent_hco_npi").alias("npi"), F.col("entity_npi").alias("hcp_npi")).distinct()
-    hcps = links.groupBy("npi").agg(F.count("*").alias("affiliated_hcps"))
-    window = base.where(F.col("event_date").between(F.lit(p.history_start), F.lit(p.as_of)))
-    billed = (window.where(F.col("billing_npi").isNotNull())
-              .select(F.col("billing_npi").alias("npi"), "patient_id").distinct())
-    via_hcp = (window.where(F.col("npi").isNotNull())
-               .select(F.col("npi").alias("hcp_npi"), "patient_id").distinct()
-               .join(links, "hcp_npi").select("npi", "patient_id").distinct())
-    billed_n = billed.groupBy("npi").agg(F.count("*").alias("billed_patients"))
-    hcp_n = via_hcp.groupBy("npi").agg(F.count("*").alias("affiliated_patients"))
-    out = (orgs.join(parent, "npi", "left")
-           .join(territory.select("npi", "zip5", "territory_id", "region_id"), "npi", "left")
-           .join(hcps, "npi", "left").join(billed_n, "npi", "left").join(hcp_n, "npi", "left"))
-    return out.select("npi", "organization_name", "hco_type", "parent_npi", "parent_level",
-                      "parent_name", "zip5", "territory_id", "region_id",
-                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-                        ("affiliated_hcps", "billed_patients", "affiliated_patients")],
-                      (F.coalesce("billed_patients", F.lit(0)) > 0).alias("is_treating_site"))
-
-
 # DuckDB statement of ZIP and territory assignment.
 _ZIP5 = ("CASE WHEN regexp_full_match(trim(split_part(trim({c}), '-', 1)), '[0-9]{{1,5}}') "
          "THEN lpad(trim(split_part(trim({c}), '-', 1)), 5, '0') END")
@@ -521,52 +488,6 @@ def flatten_registry(records: DataFrame) -> DataFrame:
         F.coalesce(F.size(addrs), F.lit(0)).alias("address_count"))
 
 
-def provider_reference_file(providers: DataFrame, affiliations: DataFrame,
-                            territory: DataFrame, base: DataFrame,
-                            change_requests: DataFrame, p) -> DataFrame:
-    """Provider reference table of organisations.
-
-    Directory organisations are kept; organisations that claims bill but the
-    directory lacks are backfilled; every row carries its reporting parent
-    (ids remapped to the parent), a treating-site target flag, the sources
-    that know it and its territory.
-    """
-    orgs = organizations(providers).select(
-        "npi", F.trim("organization_name").alias("name"), F.lit(True).alias("in_directory"))
-    dir_ids = providers.select("npi")
-    window = base.where(F.col("event_date").between(F.lit(p.history_start), F.lit(p.as_of)))
-    billed = (window.where(F.col("billing_npi").isNotNull())
-              .select(F.col("billing_npi").alias("npi")).distinct()
-              .withColumn("in_claims", F.lit(True)))
-    backfill = (billed.join(dir_ids, "npi", "left_anti")
-                .select("npi", F.lit(None).cast("string").alias("name"),
-                        F.lit(False).alias("in_directory")))
-    rows = orgs.unionByName(backfill)
-    crm = (change_requests.where(F.col("object_type") == "OTX-0000-HCO")
-           .select(blank_to_null("entity_npi").alias("npi")).where(F.col("npi").isNotNull())
-           .distinct().withColumn("in_crm", F.lit(True)))
-    linked = (current_links(affiliations).select(F.col("parent_hco_npi").alias("npi"))
-              .distinct().withColumn("in_affiliations", F.lit(True)))
-    targets = (tag_events(base, p, p.history_start, p.as_of)
-               .where((F.col("source") == MEDICAL) & F.col("kind").isin(*TX_KINDS))
-               .select(F.col("billing_npi").alias("npi")).where(F.col("npi").isNotNull())
-               .distinct().withColumn("is_target", F.lit(True)))
-    parents = resolve_parent(providers).select("npi", "parent_npi", "parent_level")
-    j = (rows.join(billed, "npi", "left").join(crm, "npi", "left")
-         .join(linked, "npi", "left").join(targets, "npi", "left")
-         .join(parents, "npi", "left")
-         .join(territory.select("npi", "zip5", "territory_id", "region_id"), "npi", "left"))
-    flags = {"DIRECTORY": "in_directory", "CLAIMS": "in_claims", "CRM": "in_crm",
-             "AFFILIATIONS": "in_affiliations"}
-    sources = F.concat_ws(",", *[F.when(F.coalesce(F.col(c), F.lit(False)), F.lit(k))
-                                 for k, c in flags.items()])
-    return j.select(
-        "npi", "name", F.coalesce("parent_npi", "npi").alias("reference_npi"),
-        F.coalesce("parent_level", F.lit("SELF")).alias("parent_level"),
-        *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in flags.values()],
-        F.coalesce("is_target", F.lit(False)).alias("is_target"), sources.alias("sources"),
-        "zip5", "territory_id", "region_id")
-
 # DuckDB statement of provider ids found in claims, the directory or both.
 _B = "CASE WHEN upper(trim({c})) IN ('', '-', 'UNKNOWN') THEN NULL ELSE trim({c}) END"
 SOURCE_OVERLAP_SQL = f"""

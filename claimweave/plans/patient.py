@@ -70,7 +70,8 @@ def patient_demographics(profiles: DataFrame, geography: DataFrame, p: StudyPara
                     F.coalesce("scr", F.lit(False)).alias("screening_state")))
 
 
-def _months(a: str, b: str) -> Column:
+def months_between_dates(a: str, b: str) -> Column:
+    """Whole months of 30.4375 days from date ``a`` to date ``b``, rounded half up."""
     return F.round(F.datediff(b, a) / F.lit(30.4375), 0).cast("int")
 
 
@@ -91,8 +92,8 @@ def journey_milestones(events: DataFrame, cohort: DataFrame) -> DataFrame:
     out = pts.join(firsts, "patient_id", "left").join(after, "patient_id", "left")
     return out.select(
         "patient_id", "first_dx_date", "first_tx_date", "first_tx_after_dx", "latest_tx_date",
-        _months("first_dx_date", "first_tx_after_dx").alias("months_to_tx"),
-        _months("first_tx_date", "latest_tx_date").alias("months_on_tx"),
+        months_between_dates("first_dx_date", "first_tx_after_dx").alias("months_to_tx"),
+        months_between_dates("first_tx_date", "latest_tx_date").alias("months_on_tx"),
         F.coalesce("tx_dates", F.lit(0)).cast("bigint").alias("tx_dates"))
 
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -98,15 +100,27 @@ def append_rows(df: DataFrame, table_dir: str) -> None:
     df.write.mode("append").parquet(table_dir)
 
 
+# Marks a null in CSV files; a text that begins with a backslash gets a second one, so it never looks like the mark.
+CSV_NULL = "\\N"
+CSV_OPTIONS = {"header": True, "nullValue": CSV_NULL, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
+def _each_text(df: DataFrame, schema: T.StructType, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    return df.select(*[change(df[f.name]).alias(f.name) if isinstance(f.dataType, T.StringType) else df[f.name] for f in schema])
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """Header CSV export, one folder of part files; outer spaces are kept."""
-    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    """Header CSV export, one folder of part files; ``import_csv`` reads every value back as it was."""
+    marked = _each_text(df, df.schema, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Header CSV import with a declared schema."""
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+    """Read an export with its declared schema; texts may hold line breaks and quotes."""
+    raw = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return _each_text(raw, schema, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2 ** 31 - 1)).otherwise(c))
 
 
 RUN_LOG_SCHEMA = T.StructType([
