@@ -11,7 +11,8 @@ Counting is spread out in three ways.  The ``LISTED`` most frequent words
 travel to the executors with their counts; all other words are joined to the
 count table, so a frequent word never becomes a hot join key and no word is
 left out.  In each Baum-Welch pass a task returns expected counts per class,
-which Spark adds up.  The driver only sees totals per class and state.
+which Spark adds up.  The driver only sees totals per class and state.  Every
+training text takes part in every cycle of training.
 
 Texts are lower-cased (A-Z only) and split at ASCII white space, and end in an
 end token.  A null text is an empty one: just the end token.  Repeated rows are
@@ -21,7 +22,7 @@ every word is unknown and the states are uniform.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,8 +43,10 @@ ENDING_BYTES = 3
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 PADDING = CLASSES
 SEGMENT = 128
-#: Passes over a bounded first sample, to tell the states apart, and over the whole corpus.
-SAMPLE_SEGMENTS, SAMPLE_PASSES, PASSES = 2_000, 25, 3
+#: Parts of the corpus, each followed by a new model.
+PARTS = 16
+#: Training ends once a cycle over all parts raises the log10 likelihood of a token by less.
+SETTLED = 0.02
 PRIOR = 20.0
 
 
@@ -93,8 +96,20 @@ class Vocabulary:
         return ending_class(word) if own is None else own
 
 
+def frequent_words(counts: DataFrame, most: int) -> dict[str, int]:
+    """The most frequent words, ``most`` at most: all above one count, so that nothing is sorted and no more is collected."""
+    size = F.floor(F.log2("n") * 16)
+    kept, least = 0, None
+    for r in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        kept += r["words"]
+        if kept > most:
+            break
+        least = r["size"]
+    return {} if least is None else {r["word"]: r["n"] for r in counts.where(size >= least).select("word", "n").collect()}
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    top = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()]
+    top = sorted(frequent_words(counts, LISTED).items(), key=lambda item: (-item[1], item[0]))
     classes = {word: i for i, (word, _) in enumerate(top[:OWN_CLASSES])}
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,8 +168,8 @@ class Model:
     emit: np.ndarray  # a row for each class, then one of ones for padding
 
 
-def expected_counts(model: Model, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over segments of equal length: expected starts, moves and emissions."""
+def expected_counts(model: Model, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Forward-backward over segments of equal length: expected starts, moves and emissions, and the log10 likelihood."""
     seen = model.emit[segments]
     n, length, k = seen.shape
     alpha, scale = np.empty_like(seen), np.empty((n, length, 1), seen.dtype)
@@ -174,7 +189,7 @@ def expected_counts(model: Model, segments: np.ndarray) -> tuple[np.ndarray, np.
         states[:, t] = alpha[:, t] * beta
     flat = segments.ravel()
     emitted = np.stack([np.bincount(flat, states[..., s].ravel(), CLASSES + 1)[:CLASSES] for s in range(k)], axis=1)
-    return states[:, 0].sum(axis=0), moves * model.move, emitted
+    return states[:, 0].sum(axis=0), moves * model.move, emitted, float(np.log10(scale, dtype=np.float64).sum())
 
 
 def segments_of(classes: list[bytes]) -> np.ndarray:
@@ -194,32 +209,55 @@ def maximised(start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> Mode
                  emit.astype(np.float32))
 
 
-def train(encoded: DataFrame, states: int = STATES) -> Model:
-    texts = encoded.where("not held_out").select("classes")
-    random = np.random.default_rng(7)
-    sample = segments_of([r["classes"] for r in texts.limit(SAMPLE_SEGMENTS // 4).collect()])[:SAMPLE_SEGMENTS]
-    model = maximised(np.ones(states), np.eye(states) * 50, random.gamma(1.0, size=(CLASSES, states)))
-    for _ in range(SAMPLE_PASSES if len(sample) else 0):
-        model = maximised(*expected_counts(model, sample))
-    for _ in range(PASSES):
-        def run(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((1 + states + CLASSES, states))
-            for batch in batches:
-                segments = segments_of(batch.column(0).to_pylist())
-                for at in range(0, len(segments), 2048):
-                    total += np.vstack(expected_counts(model, segments[at:at + 2048]))
-            used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, s]) for s in range(states))],
-                                             names=["line", *(f"s{s}" for s in range(states))])
-
-        columns = [f"s{s}" for s in range(states)]
-        added = texts.mapInArrow(run, "line long, " + ", ".join(f"{c} double" for c in columns)).groupBy("line").agg(
-            *[F.sum(c).alias(c) for c in columns]).collect()
-        total = np.zeros((1 + states + CLASSES, states))
-        for r in added:
-            total[r["line"]] = r[1:]
-        model = maximised(total[0], total[1:1 + states], total[1 + states:])
-    return model
+def summed(texts: DataFrame, lines: int, width: int, add: Callable[[np.ndarray, list[bytes]], None]) -> np.ndarray:
+    """A ``lines`` x ``width`` table to which ``add`` adds each batch of texts: one per task, added up by Spark."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((lines, width))
+        for batch in batches:
+            add(total, batch.column(0).to_pylist())
+        used = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, i]) for i in range(width))],
+                                         names=["line", *names])
+
+    names = [f"s{i}" for i in range(width)]
+    added = texts.mapInArrow(run, "line long, " + ", ".join(f"{c} double" for c in names)).groupBy("line").agg(
+        *[F.sum(c).alias(c) for c in names])
+    total = np.zeros((lines, width))
+    for r in added.collect():
+        total[r["line"]] = r[1:]
+    return total
+
+
+def train(encoded: DataFrame, states: int = STATES, settled: float = SETTLED) -> Model:
+    """Incremental Baum-Welch over all training texts until their likelihood settles.
+
+    Each part of the corpus replaces its own expected counts in the sum that
+    the next model is made of; in the first cycle, while the states still
+    take shape, the latest part stands alone.
+    """
+    texts = encoded.where("not held_out")
+    size = 2 + states + CLASSES
+    model = maximised(np.ones(states), np.eye(states) * 50, np.random.default_rng(7).gamma(1.0, size=(CLASSES, states)))
+    parts, before = np.zeros((PARTS, size, states)), None
+    while True:
+        for part in range(PARTS):
+            def add(total: np.ndarray, classes: list[bytes], model: Model = model) -> None:
+                segments = segments_of(classes)
+                for at in range(0, len(segments), 1024):
+                    start, moves, emitted, likelihood = expected_counts(model, segments[at:at + 1024])
+                    total[:-1] += np.vstack([start, moves, emitted])
+                    total[-1, :2] += likelihood, (segments[at:at + 1024] != PADDING).sum()
+
+            parts[part] = summed(texts.where(F.col("part") == part).select("classes"), size, states, add)
+            total = parts[part] if before is None else parts.sum(axis=0)
+            if total[-1, 1]:
+                model = maximised(total[0], total[1:1 + states], total[1 + states:-1])
+        if not parts.any():
+            return maximised(np.zeros(states), np.zeros((states, states)), np.zeros((CLASSES, states)))
+        likelihood = parts[:, -1, 0].sum() / parts[:, -1, 1].sum()
+        if before is not None and likelihood - before < settled:
+            return model
+        before = likelihood
 
 
 def forward(model: Model, classes: list[bytes]) -> np.ndarray:
@@ -247,7 +285,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                        text_or_empty().alias("text"))
     counts = word_counts(rows.where("not held_out").select("text"))
     vocab = vocabulary(counts)
-    encoded = written(encode(rows, vocab).withColumn("row", F.monotonically_increasing_id()), "word-classes")
+    numbered = encode(rows, vocab).withColumn("row", F.monotonically_increasing_id())
+    encoded = written(numbered.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(PARTS)).cast("int")), "word-classes", "part")
     model = train(encoded)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +296,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counts"))
-    scored = encoded.drop("classes", "rare").join(
+    scored = encoded.drop("classes", "rare", "part").join(
         encoded.select("row", "classes").mapInArrow(run, "row long, log_classes double"), "row").join(rare, "row", "left")
     log_counts = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0.0))
     spread = float(np.log10(vocab.total + 1 * (vocab.distinct + 1)))

@@ -18,15 +18,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """``df`` written once under the cluster's shared folder and read back.
 
     The written table cuts lineage: a lost executor costs a re-read, not a
     recomputation, and values such as row numbers stay as they were written.
+    The last columns can be named as ``folders``, one for each value.
     """
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

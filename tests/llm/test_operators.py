@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from claimweave.llm import (chat_format, document_fingerprints, hidden_markov, license_scan, line_dedup, main_text, mixing,
@@ -182,3 +183,20 @@ def test_license_notices_wrapped_over_lines(documents):
             (3, "Released under the MIT License.\nReleased under the MIT License."), (4, "Redistribution and use in source\n\nare permitted")]
     found = sorted((r["doc_id"], r["position"], r["family"]) for r in license_scan.scan(documents(rows)).collect())
     assert found == [(1, 2, "BSD"), (2, 0, "CC0"), (3, 0, "MIT"), (3, 1, "MIT")]
+
+
+def test_training_counts_every_text_and_settles(spark):
+    texts = [("a b " * 40, False), ("x y z " * 30, False), ("", False), (None, False), ("a x " * 20, True)] * 9
+    rows = spark.createDataFrame([(i, t, h) for i, (t, h) in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    found = hidden_markov.score(rows, F.col("held_out")).toPandas().set_index("doc_id")
+    assert (found.train_tokens == 9 * (81 + 91 + 1 + 1)).all()
+    assert found.score.notna().all() and found.loc[2, "score"] == found.loc[3, "score"] > found.loc[0, "score"]
+    nothing = hidden_markov.score(rows.where("held_out"), F.col("held_out")).toPandas()
+    assert len(nothing) == 9 and (nothing.n_known == 0).all() and nothing.score.nunique() == 1
+    assert hidden_markov.score(rows.limit(0), F.col("held_out")).collect() == []
+
+
+def test_frequent_words_are_those_above_one_count(spark):
+    counts = spark.createDataFrame([("a", 90), ("b", 7), ("c", 7), ("d", 1), ("e", 1)], "word string, n long")
+    assert hidden_markov.frequent_words(counts, 4) == {"a": 90, "b": 7, "c": 7}
+    assert hidden_markov.frequent_words(counts, 2) == {"a": 90} and hidden_markov.frequent_words(counts.limit(0), 2) == {}
