@@ -44,7 +44,7 @@ CLASSES = OWN_CLASSES + ENDING_CLASSES
 PADDING = CLASSES
 SEGMENT = 128
 #: Parts of the corpus, each followed by a new model.
-PARTS = 16
+PARTS = 8
 #: Training ends once a cycle over all parts raises the log10 likelihood of a token by less.
 SETTLED = 0.02
 PRIOR = 20.0
