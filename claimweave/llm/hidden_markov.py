@@ -43,6 +43,8 @@ ENDING_BYTES = 3
 CLASSES = OWN_CLASSES + ENDING_CLASSES
 PADDING = CLASSES
 SEGMENT = 128
+#: Bytes of text that a task splits into words at a time: the words take many times as much memory.
+TEXT_AT_ONCE = 4 << 20
 #: Parts of the corpus, each followed by a new model.
 PARTS = 8
 #: Training ends once a cycle over all parts raises the log10 likelihood of a token by less.
@@ -50,9 +52,22 @@ SETTLED = 0.02
 PRIOR = 20.0
 
 
+def stretches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXT_AT_ONCE`` bytes in a text column; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, before + TEXT_AT_ONCE, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Row and word number of each token (end tokens last in each row), and the distinct words."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
+    # Lower-cased before the cast: Arrow loses the texts of a slice the other way round.
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts).cast(pa.large_string()))
     rows = pc.list_parent_indices(split).to_numpy()
     flat = pc.list_flatten(split)
     real = pc.greater(pc.binary_length(flat), 0)
@@ -65,11 +80,10 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            _, codes, words = tokens(batch.column(0))
-            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(np.bincount(codes, minlength=len(words)))],
-                                             names=["word", "n"])
+    for batch in stretches(batches, 0):
+        _, codes, words = tokens(batch.column(0))
+        yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(np.bincount(codes, minlength=len(words)))],
+                                         names=["word", "n"])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -135,9 +149,7 @@ ENCODED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_count
 def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Each text as word classes, with the sums over its listed words and the list of its other words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in stretches(batches, 2):
             rows, codes, words = tokens(batch.column(2))
             names = words.to_pylist()
             count = np.fromiter((vocab.counts.get(w, 0) for w in names), np.int64, len(names))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,6 +199,23 @@ def test_training_counts_every_text_and_settles(spark):
     assert hidden_markov.score(rows.limit(0), F.col("held_out")).collect() == []
 
 
+def test_a_task_splits_a_bounded_stretch_of_text_at_a_time():
+    texts = [None, "", "Über alles a", *["some words of a text " * 10_000] * 80, "long " * 900_000, None, "a b"]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array([False] * len(texts)), pa.array(texts)], ["doc_id", "held_out", "text"])
+    vocab = hidden_markov.Vocabulary({"a": 3, "Über": 1}, {"a": 0}, np.zeros(hidden_markov.CLASSES), 4, 2)
+    tracemalloc.start()
+    try:
+        parts = list(hidden_markov.encode(SimpleNamespace(mapInArrow=lambda run, schema: run(iter([batch]))), vocab))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = pa.Table.from_batches(parts)
+    assert found["doc_id"].to_pylist() == list(range(len(texts)))
+    assert found["n_tokens"].to_pylist() == [len((t or "").split()) + 1 for t in texts]
+    assert found["rare"][2].as_py() == ["alles", "\n"] and found["n_known"].to_pylist()[:4] == [0, 0, 2, 10_000]
+    assert peak < 25 * hidden_markov.TEXT_AT_ONCE
+
+
 def test_frequent_words_are_those_above_one_count(spark):
     counts = spark.createDataFrame([("a", 90), ("b", 7), ("c", 7), ("d", 1), ("e", 1)], "word string, n long")
     assert hidden_markov.frequent_words(counts, 4) == {"a": 90, "b": 7, "c": 7}
