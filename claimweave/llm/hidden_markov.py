@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm.shared import read_table, text_or_empty, written
+from claimweave.llm.shared import read_table, stretches, text_or_empty, written
 
 END = "\n"  # no word holds white space
 STATES = 8
@@ -52,18 +52,6 @@ SETTLED = 0.02
 PRIOR = 20.0
 
 
-def stretches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``TEXT_AT_ONCE`` bytes in a text column; a longer text comes alone."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        at = 0
-        while at < batch.num_rows:
-            before = ends[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(ends, before + TEXT_AT_ONCE, side="right")))
-            yield batch.slice(at, end - at)
-            at = end
-
-
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Row and word number of each token (end tokens last in each row), and the distinct words."""
     # Lower-cased before the cast: Arrow loses the texts of a slice the other way round.
@@ -80,7 +68,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in stretches(batches, 0):
+    for batch in stretches(batches, 0, TEXT_AT_ONCE):
         _, codes, words = tokens(batch.column(0))
         yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(np.bincount(codes, minlength=len(words)))],
                                          names=["word", "n"])
@@ -149,7 +137,7 @@ ENCODED = "doc_id long, held_out boolean, n_tokens long, n_known long, log_count
 def encode(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Each text as word classes, with the sums over its listed words and the list of its other words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stretches(batches, 2):
+        for batch in stretches(batches, 2, TEXT_AT_ONCE):
             rows, codes, words = tokens(batch.column(2))
             names = words.to_pylist()
             count = np.fromiter((vocab.counts.get(w, 0) for w in names), np.int64, len(names))

@@ -1,50 +1,42 @@
 """Which tokens of two tokenizers cover the same characters, over a whole corpus.
 
-Each text is tokenised in full by both.  Where a token of either side that
-begins with a space starts at the same byte, the text is cut: the cuts divide
-both token sequences into short windows, mostly one word each.  Within a window,
-every byte offset at which a token of both sides ends closes a group, and the
-tokens of a group are linked, each with each.  Windows recur all the time, so a
-worker remembers the alignment of each pair of id sequences.
+Each text is tokenised in full by both.  Every byte offset at which a token of
+both sides ends closes a group, and the tokens of a group are linked, each with
+each.  Both sides spell the same bytes, so many texts are aligned in one go, as
+if they were a single one: their ends are such offsets too.
 
 Spark then counts in how many documents each pair of ids is linked, and scores
 every document by these counts.  The most frequent pairs, of bounded number, are
 sent to all executors; only the others are joined by a shuffle.
 
 A text that is null or empty, or that a tokenizer doesn't keep byte for byte,
-has no tokens.  Repeated rows count as documents of their own.  A text without
-any space is a single window.
+has no tokens.  Repeated rows count as documents of their own.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from claimweave.llm.shared import read_table, text_or_empty, written
+from claimweave.llm.shared import read_table, stretches, text_or_empty, written
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: How byte-level vocabularies cut a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Windows kept for reuse by one worker, and the most tokens that one of them may have.
-REMEMBERED = 300_000
-REMEMBERED_TOKENS = 20
-#: Parts the ids of a window.
-BETWEEN = -1
-ROWS_AT_ONCE = 250
+#: Bytes of text that a task aligns at a time: tokens, links and results take many times as much memory.
+TEXT_AT_ONCE = 1 << 20
 #: Links that a group may list one by one; those of larger groups are counted.
 FEW_LINKS = 64
 #: Pairs of ids whose counts are sent to every executor (about 20 bytes each).
@@ -78,88 +70,87 @@ def piece_tokenizer(model: bytes) -> tuple[SentencePieceProcessor, list[bytes]]:
                      else library.id_to_piece(i).replace("▁", " ").encode() for i in ids]
 
 
-class Aligner(dict):
-    """Maps a window to its groups as text, their number and its links.
+def flat(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in one array, and where each part begins in it; the last offset is its end."""
+    return np.concatenate([*parts, np.zeros(0, np.int64)]), np.cumsum([0, *map(len, parts)])
 
-    A window is the packed ids of both sides with ``BETWEEN`` in the middle.  Links
-    are packed pairs of ids, one by one; those of a large group are counted instead.
-    """
+
+def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def joined(names: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The names of the ids of each part, with nothing between them."""
+    return pc.binary_join(lists(names.take(pa.array(ids)), offsets), pa.scalar(b"", names.type))
+
+
+class Aligner:
+    """Two tokenizers and the groups of their tokens."""
 
     def __init__(self, vocabulary: bytes, model: bytes):
-        super().__init__()
         self.byte_level, left = byte_tokenizer(vocabulary)
         self.pieces, self.piece_bytes = piece_tokenizer(model)
-        self.size_of = [list(map(len, side)) for side in (left, self.piece_bytes)]
-        self.sizes = [np.array(sizes) for sizes in self.size_of]
-        self.spaced = [np.array([token.startswith(b" ") for token in side]) for side in (left, self.piece_bytes)]
-        self.names = [str(i) for i in range(max(len(left), len(self.piece_bytes)))]
-
-    def __missing__(self, window: bytes) -> tuple[str, int, bytes, list[tuple[int, int]]]:
-        ids = array("i", window).tolist()
-        middle = ids.index(BETWEEN)
-        a, b = ids[:middle], ids[middle + 1:]
-        (sizes_a, sizes_b), names = self.size_of, self.names
-        text, links, counted = [], array("q"), []
-        i = j = from_a = from_b = end_a = end_b = 0
-        for x in a:
-            end_a += sizes_a[x]
-            i += 1
-            while end_b < end_a:
-                end_b += sizes_b[b[j]]
-                j += 1
-            if end_a != end_b:
-                continue
-            if i - from_a == j - from_b == 1:  # both sides end here: a group is complete
-                text.append(f"{names[x]}|{names[b[from_b]]}")
-                links.append(x << 32 | b[from_b])
-            else:
-                left, right = a[from_a:i], b[from_b:j]
-                text.append(",".join([names[x] for x in left]) + "|" + ",".join([names[y] for y in right]))
-                if len(left) * len(right) <= FEW_LINKS:
-                    links.extend([x << 32 | y for x in left for y in right])
-                else:
-                    many = Counter(right).items()
-                    counted += [(x << 32 | y, n * m) for x, n in Counter(left).items() for y, m in many]
-            from_a, from_b = i, j
-        found = ";".join(text), len(text), links.tobytes(), counted
-        if len(ids) <= REMEMBERED_TOKENS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[window] = found
-        return found
-
-    def windows(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
-        """Cuts two token sequences of one text where tokens with a space begin at the same byte."""
-        starts, spaced = [], []
-        for ids, sizes, marks in zip((a, b), self.sizes, self.spaced):
-            size = sizes[ids]
-            starts.append(np.cumsum(size) - size)
-            spaced.append(starts[-1][marks[ids]])
-        anchors = np.intersect1d(*spaced, assume_unique=True)  # the first is 0: both sides begin with a space
-        cuts_a, cuts_b = (np.append(np.searchsorted(at, anchors), len(at)) for at in starts)
-        # One array holds window after window: a's ids, BETWEEN, b's ids.
-        number = np.arange(len(anchors))
-        packed = np.full(len(a) + len(b) + len(anchors), BETWEEN, np.int32)
-        packed[np.arange(len(a)) + np.repeat(cuts_b[:-1] + number, np.diff(cuts_a))] = a
-        packed[np.arange(len(b)) + np.repeat(cuts_a[1:] + number + 1, np.diff(cuts_b))] = b
-        ends = (4 * (cuts_a[1:] + cuts_b[1:] + number + 1)).tolist()
-        whole = packed.tobytes()
-        return [whole[i:j] for i, j in zip([0, *ends], ends)]
-
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
-        """Tokens of either side, number of groups, the groups, distinct pairs and how often each is linked."""
-        ids = self.pieces.encode(text) if text else []
-        # The byte-level side always keeps every byte.
-        if not ids or b"".join([self.piece_bytes[i] for i in ids]) != b" " + text.encode():
-            return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        a, b = np.array(self.byte_level.encode_ordinary(" " + text)), np.array(ids)
-        groups, n_groups, links, counted = zip(*[self[window] for window in self.windows(a, b)])
-        pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-        if any(counted):
-            more = np.array(list(chain.from_iterable(counted)))
-            pairs, place = np.unique(np.concatenate([pairs, more[:, 0]]), return_inverse=True)
-            times = np.bincount(place, np.concatenate([times, more[:, 1]])).astype(np.int64)
-        return len(a), len(b), sum(n_groups), ";".join(groups), pairs, times
+        self.sizes = [np.array(list(map(len, side))) for side in (left, self.piece_bytes)]
+        self.spelled = pa.array(self.piece_bytes, pa.binary())
+        self.n_names = max(len(left), len(self.piece_bytes))
+        #: The ids as text: within a side, at the end of the first side, at the end of the group.
+        self.names = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.n_names)], pa.string())
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of either side for each text; none if the pieces don't keep every byte, as the byte-level side does."""
+        none = np.zeros(0, np.int64)
+        b = [np.array(self.pieces.encode(text), np.int64) if text else none for text in texts]
+        spelled = joined(self.spelled, *flat(b)).to_pylist()
+        kept = [whole == b" " + text.encode() for whole, text in zip(spelled, texts)]
+        return ([np.array(self.byte_level.encode_ordinary(" " + text), np.int64) if keep else none for text, keep in zip(texts, kept)],
+                [ids if keep else none for ids, keep in zip(b, kept)])
+
+    def align(self, texts: list[str]) -> list[pa.Array]:
+        """For each text: tokens of either side, number of groups, the groups, distinct pairs and how often each is linked."""
+        (a, texts_a), (b, texts_b) = map(flat, self.encode(texts))
+        bytes_a, bytes_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        ends_here = np.zeros(bytes_a[-1] + 1 if len(a) else 0, bool)
+        ends_here[bytes_a] = True
+        # Group k ends before token until_a[k] of one side and until_b[k] of the other.
+        until_b = np.flatnonzero(ends_here[bytes_b]) + 1
+        until_a = np.searchsorted(bytes_a, bytes_b[until_b - 1]) + 1
+        groups = np.searchsorted(until_b, texts_b, side="right")
+        linked = list(self.links(a, b, until_a, until_b, texts_a))
+        return [*map(pa.array, map(np.diff, (texts_a, texts_b, groups))), self.written_groups(a, b, until_a, until_b, texts_a + texts_b),
+                *(lists(*flat([found[k] for found in linked])) for k in (0, 1))]
+
+    def written_groups(self, a: np.ndarray, b: np.ndarray, until_a: np.ndarray, until_b: np.ndarray, texts: np.ndarray) -> pa.Array:
+        """The groups of each text as "a1,a2|b1;a3|b2,b3"."""
+        size_a, size_b = np.diff(until_a, prepend=0), np.diff(until_b, prepend=0)
+        shown = np.empty(len(a) + len(b), np.int64)
+        for ids, until, before, mark in ((a, until_a, np.repeat(until_b - size_b, size_a), 1), (b, until_b, np.repeat(until_a, size_b), 2)):
+            names = ids.copy()
+            names[until - 1] += mark * self.n_names
+            shown[np.arange(len(ids)) + before] = names
+        return pc.ascii_rtrim(joined(self.names, shown, texts), ";")
+
+    def links(self, a: np.ndarray, b: np.ndarray, until_a: np.ndarray, until_b: np.ndarray,
+              texts_a: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Distinct pairs of linked ids in each text, and how often each is linked."""
+        size_a, size_b = np.diff(until_a, prepend=0), np.diff(until_b, prepend=0)
+        large = size_a * size_b > FEW_LINKS
+        partners = np.repeat(np.where(large, 0, size_b), size_a)  # of each token of a
+        until = np.cumsum(partners)
+        partner = np.arange(partners.sum()) + np.repeat(np.repeat(until_b - size_b, size_a) - until + partners, partners)
+        single = np.repeat(a, partners) << 32 | b[partner]
+        counted = defaultdict(list)  # by text: the pairs of its large groups
+        for k in np.flatnonzero(large):
+            (x, n), (y, m) = (np.unique(ids[end - size:end], return_counts=True)
+                              for ids, end, size in ((a, until_a[k], size_a[k]), (b, until_b[k], size_b[k])))
+            counted[int(np.searchsorted(texts_a, until_a[k])) - 1].append(((x[:, None] << 32 | y).ravel(), np.outer(n, m).ravel()))
+        bounds = np.append(0, until)[texts_a].tolist()
+        for row, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            pairs, times = np.unique(single[start:end], return_counts=True)
+            if row in counted:
+                more, how_often = map(np.concatenate, zip((pairs, times), *counted[row]))
+                pairs, place = np.unique(more, return_inverse=True)
+                times = np.bincount(place, how_often).astype(np.int64)
+            yield pairs, times
 
 
 @lru_cache(maxsize=2)
@@ -180,20 +171,11 @@ def align_documents(docs: DataFrame, vocabulary: bytes, model: bytes) -> DataFra
 
     A pair holds the first tokenizer's id in its upper 32 bits and the second one's below.
     """
-    def lists(parts: list[np.ndarray]) -> pa.Array:
-        ends = np.concatenate([[0], np.cumsum(list(map(len, parts)))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*parts, np.zeros(0, np.int64)])))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(vocabulary, model).align
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):  # the result is several times as large as the texts
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                n_a, n_b, n_groups, groups, pairs, times = zip(*(align(text.as_py()) for text in batch.column(1)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)), pa.array(groups, pa.string()),
-                     lists(pairs), lists(times)],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
+        for batch in stretches(batches, 1, TEXT_AT_ONCE):
+            yield pa.RecordBatch.from_arrays([batch.column(0), *align(batch.column(1).to_pylist())],
+                                             names=["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
 
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(
         run, "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,3 +72,33 @@ def test_ids_of_the_byte_level_file(files, tmp_path):
 
 def test_no_rows(documents, files):
     assert token_alignment.align_documents(documents([]), *files).collect() == []
+
+
+def aligned_here(files, texts: list[str]) -> pa.Table:
+    """The rows that a task makes of one batch, without a task."""
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["doc_id", "text"])
+    docs = SimpleNamespace(select=lambda *columns: SimpleNamespace(mapInArrow=lambda run, schema: run(iter([batch]))))
+    return pa.Table.from_batches(token_alignment.align_documents(docs, *files))
+
+
+def test_words_are_not_aligned_one_by_one(spark, files):
+    """The interpreter makes as many calls for a long text of ever new words as for a short one."""
+    def calls(text: str) -> int:
+        seen = []
+        sys.setprofile(lambda frame, event, value: seen.append(event) if event.endswith("call") else None)
+        try:
+            aligned_here(files, [text])
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    aligned_here(files, ["loads the tokenizers"])
+    short, long = (" ".join(f"w{i}x{i * 7}" for i in range(n)) for n in (5, 5_000))
+    assert calls(long) < calls(short) + 50
+
+
+def test_texts_aligned_together_or_alone(spark, files, monkeypatch):
+    texts = [*TEXTS, "", *TEXTS, "ﬁ is not kept", ""]
+    together = aligned_here(files, texts).to_pylist()
+    monkeypatch.setattr(token_alignment, "TEXT_AT_ONCE", 1)
+    assert aligned_here(files, texts).to_pylist() == together and len(together) == len(texts)
