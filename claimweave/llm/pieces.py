@@ -1,11 +1,12 @@
 """SentencePiece encoding of merge-type (BPE) models by backtracking, and decoding.
 
-The text is tiled greedily with the longest pieces, found by one Aho-Corasick
-pass.  A piece may follow another only if merging their joined text yields
-exactly those two pieces again; the tiling whose neighbours all pass is the one
-that the merge order would have produced.  If no piece fits, the last one is
-taken back and its start is marked as failed, so no position is tried twice
-and the work stays linear in the length of the text.
+The text is tiled greedily with the longest pieces, found in a trie where the
+last one ended.  A piece may follow another only if merging their joined text
+yields exactly those two pieces again; the tiling whose neighbours all pass is
+the one that the merge order would have produced.  If a piece does not fit, the
+next shorter one is tried.  If none fits, the last one is taken back and the
+position is marked as failed, so no position is tried twice and the work stays
+linear in the length of the text.
 
 No piece holds a space mark after another character, so a text is encoded in
 chunks that begin at a space; repeated chunks are looked up.  Models with
@@ -33,8 +34,9 @@ from claimweave.llm.shared import read_table, text_or_empty
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Chunks kept for reuse by one worker; longer chunks are encoded each time.
-REMEMBERED = 400_000
+#: Chunks that one worker collects before it forgets those it has not used since
+#: the last time, so it keeps up to twice as many; longer chunks are encoded each time.
+REMEMBERED = 200_000
 REMEMBERED_CHARS = 40
 NO_MERGE = float("-inf")
 
@@ -45,6 +47,18 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+class Followers(dict):
+    """Maps a piece to whether it may follow ``left``, found out when it is first asked for."""
+
+    def __init__(self, encoder: PieceEncoder, left: int):
+        super().__init__()
+        self.encoder, self.left = encoder, left
+
+    def __missing__(self, right: int) -> bool:
+        fits = self[right] = self.encoder.compatible(self.left, right)
+        return fits
+
+
 class PieceEncoder(dict):
     """Maps a chunk to its ids, encoding it when it is first asked for."""
 
@@ -60,13 +74,23 @@ class PieceEncoder(dict):
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.byte_fallback = self.library.is_byte(self.bytes[0])
         self.unknown = self.library.unk_id()
-        self.automaton = ahocorasick.Automaton()
+        self.size = {i: len(piece) for piece, i in self.pieces.items()} | {-1: 1}
+        self.reach = max(map(len, self.pieces))
+        self.trie = ahocorasick.Automaton()
         for piece, i in self.pieces.items():
-            self.automaton.add_word(piece, (len(piece), i))
-        self.automaton.make_automaton()
+            self.trie.add_word(piece, i)
+        #: The longest piece that a path of the trie begins with, and the next shorter one that a piece begins with;
+        #: -1 stands for a character that no piece covers, None for no other choice.
+        self.longest, self.shorter = {"": -1}, {-1: None}
+        for path in sorted({piece[:n] for piece in self.pieces for n in range(1, len(piece) + 1)}, key=len):
+            before = self.longest[path[:-1]]
+            found = self.longest[path] = self.pieces.get(path, before)
+            if found != before:
+                self.shorter[found] = before if len(path) > 1 else None
         split = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
         self.chunks = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if split else r"(?s).+").findall
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.followers = {i: Followers(self, i) for i in self.size}
+        self.earlier: dict[str, tuple[tuple[int, ...], str]] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by its merges: best score first, then leftmost."""
@@ -84,58 +108,56 @@ class PieceEncoder(dict):
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``right`` may follow ``left``; -1 stands for the chunk's start or an unknown character."""
-        known = self.fits.get((left, right))
-        if known is None:
-            parts = [self.text[i] for i in (left, right) if i >= 0]
-            known = "".join(parts) not in self.pieces or len(parts) == 1
-            known = known and self.merged("".join(parts)) == parts
-            self.fits[left, right] = known
-        return known
-
-    def tile(self, chunk: str) -> list[tuple[int, int]]:
-        """(start, id) of the chunk's pieces; id -1 for a character that no piece covers."""
-        size = len(chunk)
-        options: list[list[tuple[int, int]]] = [[] for _ in range(size)]
-        for end, match in self.automaton.iter(chunk):
-            options[end + 1 - match[0]].append(match)  # shortest first, so pop() takes the longest
-        for at, found in enumerate(options):
-            if not found or found[0][0] > 1:
-                found.insert(0, (1, -1))
-        failed = 0  # bit i: no tiling of the rest begins at position i
-        at, last, tiled = 0, -1, []
-        fits = self.fits
-        while at < size:
-            found = options[at]
-            while found:
-                length, piece = found.pop()
-                if failed >> (at + length) & 1:
-                    continue
-                if piece < 0 or fits.get((last, piece)) or (last, piece) not in fits and self.compatible(last, piece):
-                    tiled.append((at, piece))
-                    at, last = at + length, piece
-                    break
-            else:
-                failed |= 1 << at
-                at, _ = tiled.pop()
-                last = tiled[-1][1] if tiled else -1
+        if right < 0:
+            return True
+        parts = [self.text[i] for i in (left, right) if i >= 0]
+        return ("".join(parts) not in self.pieces or len(parts) == 1) and self.merged("".join(parts)) == parts
+
+    def tile(self, chunk: str) -> list[int]:
+        """The chunk's pieces; -1 for a character that no piece covers."""
+        path_length, longest, shorter = self.trie.longest_prefix, self.longest, self.shorter
+        reach, size, followers = self.reach, self.size, self.followers
+        at, end, fits = 0, len(chunk), followers[-1]
+        tiled: list[int] = []
+        failed: set[int] = set()  # no tiling of the rest begins at these positions
+        while at < end:
+            ahead = chunk[at:at + reach]
+            piece = longest[ahead[:path_length(ahead)]]
+            while piece is None or not fits[piece] or at + size[piece] in failed:
+                if piece is None:
+                    failed.add(at)
+                    piece = tiled.pop()
+                    at -= size[piece]
+                    fits = followers[tiled[-1] if tiled else -1]
+                piece = shorter[piece]
+            tiled.append(piece)
+            at += size[piece]
+            fits = followers[piece]
         return tiled
 
     def encode_chunk(self, chunk: str) -> list[int]:
-        ids = []
-        for at, piece in self.tile(chunk):
+        tiled = self.tile(chunk)
+        if -1 not in tiled:
+            return tiled
+        at, ids = 0, []
+        for piece in tiled:
             if piece >= 0:
                 ids.append(piece)
             elif self.byte_fallback:
                 ids += [self.bytes[b] for b in chunk[at].encode()]
             elif not ids or ids[-1] != self.unknown:
                 ids.append(self.unknown)
+            at += self.size[piece]
         return ids
 
     def __missing__(self, chunk: str) -> tuple[tuple[int, ...], str]:
-        ids = tuple(self.encode_chunk(chunk))  # tuples of numbers cost the garbage collector nothing
-        found = ids, ",".join(map(str, ids))
+        found = self.earlier.get(chunk)
+        if not found:
+            ids = tuple(self.encode_chunk(chunk))  # tuples of numbers cost the garbage collector nothing
+            found = ids, ",".join(map(str, ids))
         if len(chunk) <= REMEMBERED_CHARS:
             if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
                 self.clear()
             self[chunk] = found
         return found

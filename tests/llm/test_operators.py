@@ -102,6 +102,16 @@ def test_pieces_equal_the_librarys(encoder):
     assert encoder.encode("a" * 50_000)[0] == encoder.library.encode("a" * 50_000)
 
 
+def test_frequent_words_are_encoded_once_among_many_rare_ones(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 100)
+    encoder, encoded = pieces.PieceEncoder(pieces.read_model()), Counter()
+    encode_chunk = encoder.encode_chunk
+    monkeypatch.setattr(encoder, "encode_chunk", lambda chunk: encoded.update([chunk]) or encode_chunk(chunk))
+    text = " ".join(f"the rare{i}" for i in range(1_000))
+    assert encoder.encode(text)[0] == encoder.library.encode(text)
+    assert encoded["▁the"] == 1 and len(encoder) + len(encoder.earlier) <= 200
+
+
 def test_chat_spans_read_back_hostile_texts():
     draw = random.Random(2)
     parts = [*chat_format.CONTROL, "<", "[", "\\", "|end|>", "/s>", "ok", "\n", "", ""]
